@@ -29,7 +29,7 @@ def parse_date(c: Column | str, patterns: Sequence[str] = ("dd.MM.yyyy", "yyyy-M
     expr = None
     for pattern in patterns:
         shape = DATE_LAYOUTS.get(pattern)
-        parsed = F.try_to_date(x, F.lit(pattern)) if hasattr(F, "try_to_date") else F.to_date(x, pattern)
+        parsed = F.try_to_date(x, pattern)
         guarded = F.when(x.rlike(shape), parsed) if shape else parsed
         expr = guarded if expr is None else F.coalesce(expr, guarded)
     return expr

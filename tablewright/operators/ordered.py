@@ -96,24 +96,32 @@ def table_running_sums(df: DataFrame, cols: dict[str, str], order: Sequence[Colu
 
 
 def table_fill_down(df: DataFrame, cols: Sequence[str], order: Sequence[Column | str],
-                    n_blocks: int | None = None) -> DataFrame:
-    """Replace NULL by the nearest earlier non-NULL value over the whole table in ``order``.
-
-    Values before the first non-NULL stay NULL. Each block fills locally; a leading gap
-    takes the last non-NULL value of the earlier blocks from a one-row-per-block summary.
+                    by: Sequence[str] = (), n_blocks: int | None = None) -> DataFrame:
+    """Replace NULL by the nearest earlier non-NULL value in ``order``.
+
+    Without ``by`` the fill runs through the whole table; with ``by`` it stays within
+    each key (``order`` must then start with the key columns). Values before the first
+    non-NULL stay NULL. Each range block fills locally; a leading gap takes the last
+    non-NULL value of the earlier blocks from a summary with one row per block (and
+    key), so neither the table nor one large key has to fit a single task.
     """
     blocks = _frozen_blocks(df, order, n_blocks)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    summary = blocks.groupBy("_block").agg(*[
+    keys = list(by)
+    summary = blocks.groupBy("_block", *keys).agg(*[
         F.max(F.when(F.col(c).isNotNull(), F.struct(*[oc.alias(f"_o{i}") for i, oc in enumerate(order_cols)],
                                                     F.col(c).alias("_v"))))["_v"].alias(f"_b_{c}")
         for c in cols])
-    prior = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select("_block", *[F.last(f"_b_{c}", ignorenulls=True).over(prior).alias(f"_c_{c}")
-                                       for c in cols])
-    w = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding,
-                                                                 Window.currentRow)
-    scanned = blocks.join(F.broadcast(carry), "_block", "inner")
+    prior = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select("_block", *keys,
+                           *[F.last(f"_b_{c}", ignorenulls=True).over(prior).alias(f"_c_{c}")
+                             for c in cols])
+    w = Window.partitionBy("_block", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding,
+                                                                         Window.currentRow)
+    # Without keys the carry table has one row per block (bounded by the block count)
+    # and is broadcast; with keys it grows with the key count and is joined normally.
+    side = F.broadcast(carry) if not keys else carry
+    scanned = blocks.join(side, ["_block", *keys], "inner")
     for c in cols:
         scanned = scanned.withColumn(c, F.coalesce(F.last(c, ignorenulls=True).over(w), F.col(f"_c_{c}")))
     return scanned.drop("_block", *[f"_c_{c}" for c in cols])

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.clean import cast_columns
-from tablewright.session import read_table, shared_path
+from tablewright.session import job_path, read_table
 from tablewright.sources.sinks import write_table
 
 CATALOG_COLUMNS = ["id", "category_id", "rate", "title", "author", "dt"]
@@ -26,7 +26,7 @@ def load_catalog(spark: SparkSession, folder: str, at: str | None = None,
     and return the table. A rerun with the same ``at`` gives the same table."""
     stamp = (F.lit(at).cast("timestamp") if at is not None else F.current_timestamp())
     rows = read_table(spark, folder, "catalog_rows")
-    target = out or shared_path(spark, "tables", "catalog")
+    target = out or job_path(spark, folder, "catalog")
     write_table(_typed(rows.where(F.col("origin") == "base"), stamp), target, "overwrite")
     news = rows.where((F.col("origin") == "sheet") & (F.col("title") == NEWS_TITLE))
     write_table(_typed(news, stamp), target, "append")

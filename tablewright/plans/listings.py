@@ -13,7 +13,7 @@ from tablewright.operators.clean import dedup_by, fill_median, missing_count
 from tablewright.operators.profile import (box_stats, describe, histogram, missing_cells,
                                            missing_distribution, missing_map, missing_percent,
                                            top_groups)
-from tablewright.session import read_table, shared_path
+from tablewright.session import job_path, read_table
 from tablewright.sources.files import read_csv
 from tablewright.sources.sinks import replace_table
 
@@ -45,7 +45,7 @@ def clean(raw: DataFrame) -> DataFrame:
 def clean_listings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The cleaned listings, written to the cleaned-listings table."""
     return replace_table(clean(listings(spark, folder)),
-                         out or shared_path(spark, "tables", "listings_clean"))
+                         out or job_path(spark, folder, "listings_clean"))
 
 
 def listing_sparse_rows(spark: SparkSession, folder: str) -> DataFrame:

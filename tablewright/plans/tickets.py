@@ -17,7 +17,7 @@ from tablewright.functions.text import recode
 from tablewright.operators.ordered import number_within
 from tablewright.operators.timeline import (DEFAULT_CHUNK_SECONDS, history_text,
                                             state_timeline, time_in_state)
-from tablewright.session import shared_path, table_path
+from tablewright.session import job_path, table_path
 from tablewright.sources.sinks import replace_table
 
 CHANGES_SCHEMA = T.StructType([
@@ -106,7 +106,7 @@ def ticket_log_load(spark: SparkSession, folder: str, out: str | None = None) ->
         reason = (F.when(F.col(c).isNull(), F.lit(f"null {c}")) if reason is None
                   else reason.when(F.col(c).isNull(), F.lit(f"null {c}")))
     tagged = changes.withColumn("_reason", reason)
-    target = out or shared_path(spark, "tables", "ticket_change_log")
+    target = out or job_path(spark, folder, "ticket_change_log")
     replace_table(tagged.where(F.col("_reason").isNotNull())
                   .withColumnRenamed("_reason", "reason"), target + "_quarantine")
     clean = tagged.where(F.col("_reason").isNull()).drop("_reason").dropDuplicates(["change_id"])
@@ -116,7 +116,7 @@ def ticket_log_load(spark: SparkSession, folder: str, out: str | None = None) ->
 def ticket_timeline(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Per-ticket state timeline, written to the timeline table."""
     timeline = timeline_of(read_changes(spark, folder))
-    return replace_table(timeline, out or shared_path(spark, "tables", "ticket_timeline"))
+    return replace_table(timeline, out or job_path(spark, folder, "ticket_timeline"))
 
 
 def ticket_timeline_blank_start(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +127,7 @@ def ticket_timeline_blank_start(spark: SparkSession, folder: str) -> DataFrame:
 def ticket_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """One readable history text per ticket, written to the history table."""
     internal = timeline_of(read_changes(spark, folder), keep_seconds=True)
-    return replace_table(histories(internal), out or shared_path(spark, "tables", "ticket_history"))
+    return replace_table(histories(internal), out or job_path(spark, folder, "ticket_history"))
 
 
 def ticket_history_compact(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,7 +212,7 @@ def ticket_status_group_outer(spark: SparkSession, folder: str) -> DataFrame:
 def ticket_lifecycle(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The whole ticket job: one read of the export; timeline, histories and mean time per
     status written (each replacing the previous run); returns the mean-time rows."""
-    base = out or shared_path(spark, "tables", "ticket_lifecycle")
+    base = out or job_path(spark, folder, "ticket_lifecycle")
     internal = timeline_of(read_changes(spark, folder), keep_seconds=True).checkpoint(eager=True)
     replace_table(internal.select(*TIMELINE_COLUMNS), f"{base}/timeline")
     replace_table(histories(internal), f"{base}/history")

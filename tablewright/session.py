@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -60,6 +62,24 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([base, "tablewright", *parts])
 
 
+def job_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where a job over the input tables in ``folder`` keeps its table ``name``.
+
+    Outputs are namespaced by the input folder, so appends and reruns over one data set
+    never mix with those over another.
+    """
+    tag = hashlib.sha1(os.path.abspath(folder).encode("utf-8")).hexdigest()[:12]
+    return shared_path(spark, "tables", tag, name)
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when there is none yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 

@@ -18,6 +18,7 @@ from tablewright.operators.ordered import number_within
 from tablewright.operators.timeline import (DEFAULT_CHUNK_SECONDS, history_text,
                                             state_timeline, time_in_state)
 from tablewright.session import job_path, table_path
+from tablewright.sources.jdbc import read_jdbc, write_jdbc
 from tablewright.sources.sinks import replace_table
 
 CHANGES_SCHEMA = T.StructType([
@@ -219,6 +220,32 @@ def ticket_lifecycle(spark: SparkSession, folder: str, out: str | None = None) -
     return replace_table(status_means(internal), f"{base}/mean_time_per_state")
 
 
+# Declared database column types of the timeline table (text stays the dialect's
+# default large-text type, which accepts NULL and any length).
+TIMELINE_DB_TYPES = "objectid BIGINT, restime TIMESTAMP, hours DOUBLE, assigned INTEGER"
+
+
+def jdbc_roundtrip(spark: SparkSession, folder: str, url: str | None = None,
+                   partitions: int = 4) -> DataFrame:
+    """Write the timeline to a database table with declared types (replacing any earlier
+    table) and read it back in parallel objectid ranges.
+
+    Without ``url`` an embedded database private to this process is created below the
+    shared folder.
+    """
+    if url is None:
+        url = "jdbc:derby:" + job_path(spark, folder, "embedded_db") + ";create=true"
+    timeline = timeline_of(read_changes(spark, folder)).checkpoint(eager=True)
+    write_jdbc(timeline, url, "TICKET_TIMELINE", "overwrite", column_types=TIMELINE_DB_TYPES,
+               properties={"pushDownPredicate": "false"})
+    low, high = timeline.agg(F.min("objectid"), F.max("objectid")).first()
+    back = read_jdbc(spark, url, "TICKET_TIMELINE", partition_column="OBJECTID",
+                     lower=int(low or 0), upper=int(high or 0) + 1, partitions=partitions,
+                     properties={"pushDownPredicate": "false"})
+    names = {c: c.lower() for c in back.columns}
+    return back.withColumnsRenamed(names).select(*TIMELINE_COLUMNS)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables registered as views under their names).
 

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BOM = "\ufeff"
+# Reader setting for unquoted empty fields. The parser reports an unquoted empty field
+# as this marker (which Spark turns into NULL) and a quoted empty field ("") as empty
+# text, so NULL and '' survive a round trip as different values.
+UNQUOTED_EMPTY = "\u0000"
 
 
 def read_csv(spark: SparkSession, path: str, *, sep: str = ",", quote: str = '"',
@@ -25,7 +29,7 @@ def read_csv(spark: SparkSession, path: str, *, sep: str = ",", quote: str = '"'
     """
     reader = (spark.read.option("header", header).option("sep", sep).option("quote", quote)
               .option("escape", escape).option("multiLine", multiline)
-              .option("encoding", "UTF-8"))
+              .option("encoding", "UTF-8").option("nullValue", UNQUOTED_EMPTY))
     if failfast:
         reader = reader.option("mode", "FAILFAST")
     if schema is not None:

@@ -9,7 +9,7 @@ time.tzset()
 
 
 def data_root() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""
+    """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR, no default)."""
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -23,6 +23,11 @@ def spark():
     yield s
 
 
+@pytest.fixture()
+def scratch():
+    return tempfile.mkdtemp(prefix="tw-case-")
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(data_root(), "sf0.001")
@@ -35,5 +40,4 @@ def mid_dir():
 
 @pytest.fixture(scope="session")
 def odd_dir():
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    return os.path.join(data_root(), "odd")

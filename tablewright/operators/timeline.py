@@ -43,6 +43,9 @@ def per_second_values(log: DataFrame, fields: Mapping[str, str], *, entity: str
     kept = (log.select(entity, time, tiebreak, key.alias("_field"), value)
             .where(F.col("_field").isin(list(set(names.values()))))
             .withColumn("_chunk", _chunk(time, chunk_seconds))
+            # Stated here so that every branch below reads the same filtered input and
+            # the (entity, chunk) shuffle is computed once and reused.
+            .where(F.col(entity).isNotNull() & F.col("_chunk").isNotNull())
             # One exchange for everything below: the aggregate, the windows and the
             # chunk summary all reuse (entity, chunk) hash partitioning.
             .repartition(entity, "_chunk"))

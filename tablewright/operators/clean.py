@@ -94,3 +94,31 @@ def fill_group_mean(df: DataFrame, col: str, by: str, out: str, mean_out: str |
     if mean_out:
         return result.withColumnRenamed("_mean", mean_out)
     return result.drop("_mean")
+
+
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Select the schema's columns by name and cast each to its declared type (unreadable
+    values become NULL), ready to load into a table declared with that schema."""
+    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def select_kind(df: DataFrame, kind: str = "numeric", first: int | None = None) -> DataFrame:
+    """Keep the numeric columns (``kind='numeric'``) or the others (``'other'``), optionally
+    only the first ``first`` of them."""
+    numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
+    names = numeric if kind == "numeric" else [c for c in df.columns if c not in numeric]
+    return df.select(*(names[:first] if first is not None else names))
+
+
+def drop_sparse(df: DataFrame, max_missing: int, cols: Sequence[str] | None = None) -> DataFrame:
+    """Drop rows missing (NULL or NaN) more than ``max_missing`` values."""
+    return df.where(missing_count(df, cols) <= max_missing)
+
+
+def flag_missing(df: DataFrame, suffix: str = "_ismissing") -> DataFrame:
+    """Add ``<col><suffix>`` for every column missing somewhere, and the row total
+    ``num_missing``. One aggregate (one boolean per column) picks the columns."""
+    seen = df.agg(*[F.max(is_missing(df, c).cast("int")).alias(c) for c in df.columns]).first()
+    flagged = [c for c in df.columns if seen and seen[c]]
+    return df.withColumns({f"{c}{suffix}": is_missing(df, c) for c in flagged}).withColumn(
+        "num_missing", missing_count(df))

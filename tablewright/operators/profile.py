@@ -149,3 +149,22 @@ def shape(df: DataFrame, name: str) -> DataFrame:
 def frequencies(df: DataFrame, by: Column | str, count_name: str = "n") -> DataFrame:
     """Rows per value of ``by``, the NULL value included."""
     return df.groupBy(by).agg(F.count(F.lit(1)).alias(count_name))
+
+
+def key_counts(df: DataFrame, keys: Sequence[str], id_col: str | None = None) -> DataFrame:
+    """Rows (or non-NULL ``id_col`` values) per key combination, NULL keys grouped together."""
+    counted = F.count(id_col) if id_col else F.count(F.lit(1))
+    return df.groupBy(*keys).agg(counted.alias("n"))
+
+
+def check_key(df: DataFrame, keys: Sequence[str], nullable: bool = False) -> DataFrame:
+    """Rows breaking a primary key (``nullable=False``: no NULL part, no repeats) or a unique
+    index (``nullable=True``: repeats allowed when a key part is NULL): the offending key
+    values with their row count and the reason."""
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    has_null = F.lit(False)
+    for k in keys:
+        has_null = has_null | F.col(k).isNull()
+    repeated = (F.col("n") > 1) & (~has_null if nullable else F.lit(True))
+    reason = F.when(~F.lit(nullable) & has_null, F.lit("null key")).when(repeated, F.lit("repeated key"))
+    return counts.withColumn("reason", reason).where(F.col("reason").isNotNull())

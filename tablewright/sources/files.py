@@ -74,3 +74,11 @@ def write_csv(df: DataFrame, path: str, *, sep: str = ";", quote: str = '"', bom
 def read_payloads(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Landed JSON documents, one per line, with a declared schema."""
     return spark.read.schema(schema).json(path)
+
+
+def with_position(df: DataFrame, file_col: str = "source_file", pos_col: str = "source_pos") -> DataFrame:
+    """Record where each row was read: its file (``_metadata`` of the file scan) and a
+    position that increases in read order within each split. Take it right at the
+    scan, before any shuffle changes the order."""
+    return df.select("*", F.col("_metadata.file_path").alias(file_col),
+                     F.monotonically_increasing_id().alias(pos_col))

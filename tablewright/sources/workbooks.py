@@ -99,16 +99,27 @@ def sheet_rows(data: bytes, sheets: Sequence[str] | None = None
                 row.clear()
 
 
+def parse_range(cell_range: str) -> tuple[int, int, int, int]:
+    """'A1:F361' -> (first column, first row, last column, last row), columns from 0."""
+    a, b = cell_range.upper().split(":")
+    ma, mb = _CELL_REF.match(a), _CELL_REF.match(b)
+    return column_index(ma.group(1)), int(ma.group(2)), column_index(mb.group(1)), int(mb.group(2))
+
+
 def read_workbooks(spark: SparkSession, path: str, columns: Sequence[str],
-                   sheets: Sequence[str] | None = None, header_row: int = 1,
-                   glob: str = "*.xlsx") -> DataFrame:
+                   sheets: Sequence[str] | None = None, header_row: int | None = None,
+                   glob: str = "*.xlsx", cell_range: str | None = None) -> DataFrame:
     """Read every workbook under ``path`` into one table of text cells.
 
     Output: ``file_name`` (the workbook's name), ``sheet``, ``row_pos`` (1 for the row
     after the header) and one string column per name in ``columns``, matched against
     each sheet's header row; a blank cell or a missing column gives NULL. Only the
-    named ``sheets`` are read when given.
+    named ``sheets`` are read when given; ``cell_range`` (e.g. ``'A1:F361'``) skips
+    cells outside the range, its first row being the header.
     """
+    first_col, first_row, last_col, last_row = (parse_range(cell_range) if cell_range
+                                                else (0, 1, 1 << 30, 1 << 62))
+    header_row = header_row if header_row is not None else first_row
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(path).select("path", "content"))
     spread = files.repartition(spark.sparkContext.defaultParallelism, "path")
@@ -123,6 +134,9 @@ def read_workbooks(spark: SparkSession, path: str, columns: Sequence[str],
                 out: list[list] = []
                 positions: dict[str, dict[str, int]] = {}
                 for sheet, r, cells in sheet_rows(content, wanted_sheets):
+                    if r > last_row:
+                        continue
+                    cells = {k: v for k, v in cells.items() if first_col <= k <= last_col}
                     if r == header_row:
                         positions[sheet] = {v: k for k, v in cells.items()}
                         continue

@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewright.operators.clean import (dedup_by, fill_group_mean, fill_median, missing_count)
 from tablewright.operators.incremental import audit, batch_status, key_violations, new_rows
@@ -99,3 +100,46 @@ def test_dirty_batches(spark):
     assert bad == [(1, None, 1), (2, 5, 2)]
     status = {r.b: r.status for r in batch_status(staged, "k", "b", ["k", "v"]).collect()}
     assert status == {1: "rejected", 2: "rejected", 3: "loaded"}
+
+
+def test_stack_with_label_and_decompose_law(spark):
+    from tablewright.operators.reshape import decompose, stack
+    a = spark.createDataFrame([(1, "x")], "id int, v string")
+    b = spark.createDataFrame([(2,)], "id int")
+    got = sorted(tuple(r) for r in stack({"a": a, "b": b}, "src").collect())
+    assert got == [(1, "x", "a"), (2, None, "b")]
+    flat = spark.createDataFrame([("e1", "Ann", "j1", "Job", 7, "City"), ("e1", "Ann", "j2", "Other", 7, "City"),
+                                  ("e1", "Ann", "j2", "Other", 7, "City")],
+                                 "employee_id string, name string, job_code string, job string, city_code int, home_city string")
+    parts = decompose(flat, {"employee": ["employee_id", "name", "home_city"],
+                             "city": ["home_city", "city_code"],
+                             "employee_job": ["employee_id", "job_code", "job"]})
+    emp = parts.where("output = 'employee'").select("employee_id", "name", "home_city")
+    city = parts.where("output = 'city'").select("home_city", "city_code")
+    jobs = parts.where("output = 'employee_job'").select("employee_id", "job_code", "job")
+    back = emp.join(city, "home_city").join(jobs, "employee_id").select(*flat.columns)
+    assert sorted(back.collect()) == sorted(flat.distinct().collect())
+
+
+def test_missing_flags_sparse_and_keys(spark):
+    from tablewright.operators.clean import conform, drop_sparse, flag_missing, select_kind
+    from tablewright.operators.profile import check_key, key_counts
+    df = spark.createDataFrame([(1, None, 1.0), (1, "a", float("nan")), (None, "b", 2.0)],
+                               "id long, s string, d double")
+    flagged = flag_missing(df)
+    assert flagged.columns == ["id", "s", "d", "id_ismissing", "s_ismissing", "d_ismissing", "num_missing"]
+    assert drop_sparse(df, 0).count() == 0 and drop_sparse(df, 1).count() == 3
+    bad = {(r.id, r.reason) for r in check_key(df, ["id"]).collect()}
+    assert bad == {(None, "null key"), (1, "repeated key")}
+    assert check_key(df.where("id is null"), ["id"], nullable=True).count() == 0
+    assert {(r.id, r.n) for r in key_counts(df, ["id"]).collect()} == {(None, 1), (1, 2)}
+    assert select_kind(df).columns == ["id", "d"] and select_kind(df, "other").columns == ["s"]
+    schema = T.StructType([T.StructField("n", T.IntegerType()), T.StructField("t", T.StringType())])
+    typed = conform(spark.createDataFrame([("5", "x"), ("no", "y")], "n string, t string"), schema)
+    assert [tuple(r) for r in typed.collect()] == [(5, "x"), (None, "y")]
+
+
+def test_isin_ignore_case(spark):
+    from tablewright.functions.text import isin_ignore_case
+    df = spark.createDataFrame([("GName2",), ("status ",), ("STATUS",)], "f string")
+    assert [r[0] for r in df.select(isin_ignore_case("f", ["gname2", "status"])).collect()] == [True, False, True]

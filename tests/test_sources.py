@@ -88,3 +88,20 @@ def test_jdbc_round_trip_embedded(spark, scratch):
     assert back.rdd.getNumPartitions() == 3
     got = sorted(tuple(r) for r in back.select(F.col("ID"), F.col("S"), F.col("V")).collect())
     assert got == [(1, "Решен", None), (2, None, 1.5), (3, "x", 2.0)]
+
+
+def test_workbook_cell_range(spark, scratch):
+    header = '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c><c r="C1" t="s"><v>2</v></c></row>'
+    body = ''.join(f'<row r="{r}"><c r="A{r}" t="s"><v>3</v></c><c r="C{r}"><v>{r}</v></c></row>' for r in range(2, 6))
+    _xlsx(os.path.join(scratch, "r.xlsx"), {"S": header + body})
+    got = read_workbooks(spark, scratch, ["code", "qty"], cell_range="A1:B3")
+    assert sorted((r.row_pos, r.code, r.qty) for r in got.collect()) == [(1, "ЛИТ-1", None), (2, "ЛИТ-1", None)]
+
+
+def test_scan_positions(spark, scratch):
+    from tablewright.sources.files import with_position
+    path = os.path.join(scratch, "p")
+    spark.range(5).coalesce(1).write.parquet(path)
+    rows = with_position(spark.read.parquet(path)).orderBy("source_pos").collect()
+    assert [r.id for r in rows] == [0, 1, 2, 3, 4]
+    assert all(r.source_file.endswith(".parquet") for r in rows)

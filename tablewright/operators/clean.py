@@ -68,11 +68,12 @@ def nan_to_null(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
 
 
 def exact_median(df: DataFrame, col: str) -> Column:
-    """The exact median of the non-missing values, as a scalar Column (mean of the two middle
-    values for an even count). Computed once by a scalar subquery."""
+    """The exact median of the non-missing values as a scalar Column (mean of the two middle
+    values for an even count), computed once as a scalar subquery."""
+    from tablewright.operators.quantiles import exact_quantiles
     values = nan_to_null(df.select(col), [col]) if isinstance(
         df.schema[col].dataType, (T.DoubleType, T.FloatType)) else df.select(col)
-    return values.select(F.percentile(F.col(col), F.lit(0.5))).scalar()
+    return exact_quantiles(values, None, col, [0.5], ["median"]).select("median").scalar()
 
 
 def fill_median(df: DataFrame, col: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.clean import is_missing, missing_count, nan_to_null
 from tablewright.operators.ordered import table_running_sums
+from tablewright.operators.quantiles import exact_quantiles
 
 
 def null_counts(df: DataFrame) -> DataFrame:
@@ -70,20 +71,24 @@ def describe(df: DataFrame, cols: Sequence[str], approx: bool = False,
              accuracy: int = 10000) -> DataFrame:
     """(col_name, n, mean, std, min, p25, p50, p75, max) over non-missing values.
 
-    Quartiles interpolate linearly at q·(n − 1), as pandas does; ``approx`` switches to
-    the mergeable sketch of ``percentile_approx`` for very large inputs.
+    Quartiles interpolate linearly at q·(n − 1), as pandas does, and are exact by
+    default (see ``operators.quantiles``); ``approx`` switches to the mergeable sketch
+    of ``percentile_approx`` (rank error about 1/accuracy).
     """
     values = nan_to_null(df.select(*[F.col(c).cast("double").alias(c) for c in cols]))
     long = values.unpivot([], list(cols), "col_name", "v")
-    qs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    quart = (F.percentile_approx("v", qs, accuracy) if approx else F.percentile(F.col("v"), qs))
-    stats = long.groupBy("col_name").agg(
+    moments = long.groupBy("col_name").agg(
         F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"), quart.alias("_q"), F.max("v").alias("max"))
-    return stats.select("col_name", "n", "mean", "std", "min",
-                        F.col("_q")[0].cast("double").alias("p25"),
-                        F.col("_q")[1].cast("double").alias("p50"),
-                        F.col("_q")[2].cast("double").alias("p75"), "max")
+        F.min("v").alias("min"), F.max("v").alias("max"))
+    names = ["p25", "p50", "p75"]
+    if approx:
+        sketch = F.percentile_approx("v", F.array(*[F.lit(q) for q in (0.25, 0.5, 0.75)]), accuracy)
+        quart = long.groupBy("col_name").agg(sketch.alias("_q")).select(
+            "col_name", *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(names)])
+    else:
+        quart = exact_quantiles(long, "col_name", "v", [0.25, 0.5, 0.75], names).drop("n")
+    return (moments.join(quart, "col_name", "left")
+            .select("col_name", "n", "mean", "std", "min", *names, "max"))
 
 
 def histogram(df: DataFrame, col: str, bins: int = 100) -> DataFrame:
@@ -111,10 +116,7 @@ def box_stats(df: DataFrame, col: str, by: str, whisker: float = 1.5) -> DataFra
     ``whisker``·IQR of the quartiles, and the number of values outside them."""
     values = (nan_to_null(df.select(F.col(by).alias("_g"), F.col(col).alias("_v")), ["_v"])
               .where(F.col("_v").isNotNull()))
-    qs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    quart = (values.groupBy("_g").agg(F.count("_v").alias("n"), F.percentile(F.col("_v"), qs).alias("_q"))
-             .select("_g", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                     F.col("_q")[2].alias("q3")))
+    quart = exact_quantiles(values, "_g", "_v", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     fences = quart.select(F.col("_g").alias("_fg"),
                           (F.col("q1") - whisker * (F.col("q3") - F.col("q1"))).alias("_lo"),
                           (F.col("q3") + whisker * (F.col("q3") - F.col("q1"))).alias("_hi"))

@@ -23,7 +23,9 @@ def exact_quantiles(values: DataFrame, group: str | None, value: str, qs: Sequen
     """One row per group with a non-NULL value: ``group`` (when given), ``n`` and one column
     per quantile (``out`` names, default ``q0``, ``q1``, ...). NULL values are ignored."""
     names = list(out) if out else [f"q{i}" for i in range(len(qs))]
-    g = F.col(group) if group else F.lit(0)
+    # The group travels as a one-field struct: never NULL itself, so a NULL group key
+    # survives the equi-joins below and still partitions and sorts by its value.
+    g = F.struct((F.col(group) if group else F.lit(0)).alias("k"))
     pairs = (values.select(g.alias("_g"), F.col(value).cast("double").alias("_v"))
              .where(F.col("_v").isNotNull())
              .groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c")))
@@ -54,7 +56,7 @@ def exact_quantiles(values: DataFrame, group: str | None, value: str, qs: Sequen
         F.max(F.when((F.col("_i") == i) & (F.col("_side") == side), F.col("_v"))).alias(f"_{side}{i}")
         for i in range(len(qs)) for side in ("lo", "hi")])
     res = sizes.join(picked, "_g", "inner")
-    cols = [F.col("_g").alias(group)] if group else []
+    cols = [F.col("_g.k").alias(group)] if group else []
     cols.append(F.col("_n").cast("long").alias("n"))
     for i, q in enumerate(qs):
         pos = F.lit(float(q)) * (F.col("_n") - 1)

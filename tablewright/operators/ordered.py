@@ -26,14 +26,15 @@ def number_within(df: DataFrame, by: str, order: Sequence[str], chunk: str,
     is numbered locally and offset by the row count of the key's earlier chunks, so a
     hot key is spread over many tasks.
     """
-    w = Window.partitionBy(by, chunk).orderBy(*order)
-    local = df.withColumn("_local", F.row_number().over(w))
-    sizes = df.groupBy(by, chunk).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(by).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(by, chunk, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return (local.join(offsets, [by, chunk], "inner")
+    keyed = df.withColumn("_key", F.struct(F.col(by).alias("k")))  # a NULL key stays joinable
+    w = Window.partitionBy("_key", chunk).orderBy(*order)
+    local = keyed.withColumn("_local", F.row_number().over(w))
+    sizes = keyed.groupBy("_key", chunk).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_key").orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_key", chunk, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return (local.join(offsets, ["_key", chunk], "inner")
             .withColumn(out, (F.col("_local") + F.col("_off")).cast("int"))
-            .drop("_local", "_off"))
+            .drop("_local", "_off", "_key"))
 
 
 def running_sums(df: DataFrame, cols: dict[str, str], by: Sequence[str], order: Sequence[str],
@@ -105,9 +106,10 @@ def table_fill_down(df: DataFrame, cols: Sequence[str], order: Sequence[Column |
     non-NULL value of the earlier blocks from a summary with one row per block (and
     key), so neither the table nor one large key has to fit a single task.
     """
-    blocks = _frozen_blocks(df, order, n_blocks)
+    keyed = df.withColumn("_key", F.struct(*[F.col(k) for k in by])) if by else df
+    blocks = _frozen_blocks(keyed, order, n_blocks)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    keys = list(by)
+    keys = ["_key"] if by else []  # the struct keeps NULL keys joinable
     summary = blocks.groupBy("_block", *keys).agg(*[
         F.max(F.when(F.col(c).isNotNull(), F.struct(*[oc.alias(f"_o{i}") for i, oc in enumerate(order_cols)],
                                                     F.col(c).alias("_v"))))["_v"].alias(f"_b_{c}")
@@ -124,7 +126,7 @@ def table_fill_down(df: DataFrame, cols: Sequence[str], order: Sequence[Column |
     scanned = blocks.join(side, ["_block", *keys], "inner")
     for c in cols:
         scanned = scanned.withColumn(c, F.coalesce(F.last(c, ignorenulls=True).over(w), F.col(f"_c_{c}")))
-    return scanned.drop("_block", *[f"_c_{c}" for c in cols])
+    return scanned.drop("_block", *keys, *[f"_c_{c}" for c in cols])
 
 
 def assign_ids(new_rows: DataFrame, order: Sequence[str], start_after: Column | int = 0,

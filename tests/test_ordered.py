@@ -18,11 +18,13 @@ def test_fill_down_golden(spark):
 
 
 def test_fill_down_within_key(spark):
-    rows = [("f1", 1, "x"), ("f1", 2, None), ("f2", 1, None), ("f2", 2, "y"), ("f2", 3, None)]
+    rows = [("f1", 1, "x"), ("f1", 2, None), ("f2", 1, None), ("f2", 2, "y"), ("f2", 3, None),
+            (None, 1, "z"), (None, 2, None)]
     df = spark.createDataFrame(rows, "f string, pos int, v string")
     got = [(r.f, r.pos, r.v) for r in
            table_fill_down(df, ["v"], ["f", "pos"], by=["f"], n_blocks=3).orderBy("f", "pos").collect()]
-    assert got == [("f1", 1, "x"), ("f1", 2, "x"), ("f2", 1, None), ("f2", 2, "y"), ("f2", 3, "y")]
+    assert got == [(None, 1, "z"), (None, 2, "z"), ("f1", 1, "x"), ("f1", 2, "x"), ("f2", 1, None),
+                   ("f2", 2, "y"), ("f2", 3, "y")]
 
 
 amounts = st.lists(st.one_of(st.none(), st.decimals(min_value=-1000, max_value=1000, places=2,
@@ -44,11 +46,12 @@ def test_running_sums_equal_brute_force(spark, values, blocks):
 
 
 def test_number_within_chunks(spark):
-    rows = [(1, t, t // 10) for t in range(50)] + [(2, t, 0) for t in (3, 1, 2)]
+    rows = [(1, t, t // 10) for t in range(50)] + [(2, t, 0) for t in (3, 1, 2)] + [(None, 4, 0), (None, 5, 1)]
     df = spark.createDataFrame(rows, "k int, t int, chunk int")
     got = {(r.k, r.t): r.seq for r in number_within(df, "k", ["t"], "chunk").collect()}
     assert [got[(1, t)] for t in range(50)] == list(range(1, 51))
     assert [got[(2, t)] for t in (1, 2, 3)] == [1, 2, 3]
+    assert (got[(None, 4)], got[(None, 5)]) == (1, 2)
 
 
 def test_assign_ids_after_offset(spark):

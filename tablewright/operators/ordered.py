@@ -74,59 +74,60 @@ def _frozen_blocks(df: DataFrame, order: Sequence[Column | str], n_blocks: int |
     return ranged.checkpoint(eager=True)
 
 
-def table_running_sums(df: DataFrame, cols: dict[str, str], order: Sequence[Column | str],
-                       result_type: str = "decimal(38,2)",
-                       n_blocks: int | None = None) -> DataFrame:
-    """Cumulative sums over the whole table in one total ``order``.
-
-    Range blocks are summed, their prefix over at most ``n_blocks`` summary rows is
-    broadcast back, and each block adds it to its own running sum.
-    """
-    blocks = _frozen_blocks(df, order, n_blocks)
-    summary = blocks.groupBy("_block").agg(*[F.sum(src).alias(f"_b_{name}") for name, src in cols.items()])
-    prior = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select("_block", *[F.coalesce(F.sum(f"_b_{name}").over(prior), F.lit(0))
-                                       .alias(f"_c_{name}") for name in cols])
-    w = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding,
-                                                                 Window.currentRow)
-    scanned = blocks.join(F.broadcast(carry), "_block", "inner")
-    for name, src in cols.items():
-        total = F.coalesce(F.sum(src).over(w), F.lit(0)) + F.col(f"_c_{name}")
-        scanned = scanned.withColumn(name, total.cast(result_type))
-    return scanned.drop("_block", *[f"_c_{name}" for name in cols])
-
-
-def table_fill_down(df: DataFrame, cols: Sequence[str], order: Sequence[Column | str],
-                    by: Sequence[str] = (), n_blocks: int | None = None) -> DataFrame:
-    """Replace NULL by the nearest earlier non-NULL value in ``order``.
-
-    Without ``by`` the fill runs through the whole table; with ``by`` it stays within
-    each key (``order`` must then start with the key columns). Values before the first
-    non-NULL stay NULL. Each range block fills locally; a leading gap takes the last
-    non-NULL value of the earlier blocks from a summary with one row per block (and
-    key), so neither the table nor one large key has to fit a single task.
+def table_scan(df: DataFrame, order: Sequence[Column | str], *, by: Sequence[str] = (),
+               sums: dict[str, str] | None = None, fills: Sequence[str] = (),
+               result_type: str | None = None, n_blocks: int | None = None) -> DataFrame:
+    """Running sums and fill-downs in one total ``order``, over the whole table or per key.
+
+    ``sums`` maps output -> input column: the sum up to and including the row (a NULL
+    adds nothing, 0 before any value). ``fills`` replaces NULL by the nearest earlier
+    non-NULL value (NULL before the first). With ``by`` both restart at every key, and
+    ``order`` must start with the key columns.
+
+    The table is range-partitioned on ``order`` and frozen, so a key or the whole table
+    is spread over many blocks; each block scans locally and takes a carry-in from a
+    summary with one row per (block, key). Without keys that summary is bounded by the
+    block count and is broadcast.
     """
+    sums = dict(sums or {})
     keyed = df.withColumn("_key", F.struct(*[F.col(k) for k in by])) if by else df
     blocks = _frozen_blocks(keyed, order, n_blocks)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     keys = ["_key"] if by else []  # the struct keeps NULL keys joinable
-    summary = blocks.groupBy("_block", *keys).agg(*[
-        F.max(F.when(F.col(c).isNotNull(), F.struct(*[oc.alias(f"_o{i}") for i, oc in enumerate(order_cols)],
-                                                    F.col(c).alias("_v"))))["_v"].alias(f"_b_{c}")
-        for c in cols])
+    aggs = [F.sum(src).alias(f"_b_{name}") for name, src in sums.items()]
+    aggs += [F.max(F.when(F.col(c).isNotNull(),
+                          F.struct(*[oc.alias(f"_o{i}") for i, oc in enumerate(order_cols)],
+                                   F.col(c).alias("_v"))))["_v"].alias(f"_f_{c}") for c in fills]
+    summary = blocks.groupBy("_block", *keys).agg(*aggs)
     prior = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select("_block", *keys,
-                           *[F.last(f"_b_{c}", ignorenulls=True).over(prior).alias(f"_c_{c}")
-                             for c in cols])
+    carry = summary.select(
+        "_block", *keys,
+        *[F.coalesce(F.sum(f"_b_{name}").over(prior), F.lit(0)).alias(f"_c_{name}") for name in sums],
+        *[F.last(f"_f_{c}", ignorenulls=True).over(prior).alias(f"_cf_{c}") for c in fills])
     w = Window.partitionBy("_block", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding,
                                                                          Window.currentRow)
-    # Without keys the carry table has one row per block (bounded by the block count)
-    # and is broadcast; with keys it grows with the key count and is joined normally.
     side = F.broadcast(carry) if not keys else carry
     scanned = blocks.join(side, ["_block", *keys], "inner")
-    for c in cols:
-        scanned = scanned.withColumn(c, F.coalesce(F.last(c, ignorenulls=True).over(w), F.col(f"_c_{c}")))
-    return scanned.drop("_block", *keys, *[f"_c_{c}" for c in cols])
+    for name, src in sums.items():
+        total = F.coalesce(F.sum(src).over(w), F.lit(0)) + F.col(f"_c_{name}")
+        scanned = scanned.withColumn(name, total.cast(result_type) if result_type else total)
+    for c in fills:
+        scanned = scanned.withColumn(c, F.coalesce(F.last(c, ignorenulls=True).over(w), F.col(f"_cf_{c}")))
+    return scanned.drop("_block", *keys, *[f"_c_{n}" for n in sums], *[f"_cf_{c}" for c in fills])
+
+
+def table_running_sums(df: DataFrame, cols: dict[str, str], order: Sequence[Column | str],
+                       result_type: str = "decimal(38,2)", n_blocks: int | None = None,
+                       by: Sequence[str] = ()) -> DataFrame:
+    """Cumulative sums over the whole table (or per key) in one total ``order``."""
+    return table_scan(df, order, by=by, sums=cols, result_type=result_type, n_blocks=n_blocks)
+
+
+def table_fill_down(df: DataFrame, cols: Sequence[str], order: Sequence[Column | str],
+                    by: Sequence[str] = (), n_blocks: int | None = None) -> DataFrame:
+    """Replace NULL by the nearest earlier non-NULL value over the whole table (or within
+    each key) in ``order``; values before the first non-NULL stay NULL."""
+    return table_scan(df, order, by=by, fills=cols, n_blocks=n_blocks)
 
 
 def assign_ids(new_rows: DataFrame, order: Sequence[str], start_after: Column | int = 0,

@@ -115,17 +115,23 @@ def readings(payloads: DataFrame) -> DataFrame:
 
 def append_readings(spark: SparkSession, new: DataFrame, target: str) -> DataFrame:
     """Insert readings whose (polled city, time) is not yet in the log, numbering them after
-    the log's highest id in (time, payload_id) order. A rerun inserts nothing."""
+    the log's highest id in (time, payload_id) order. A rerun inserts nothing.
+
+    The log is partitioned by month, so the check against stored readings reads only the
+    months present in ``new``.
+    """
+    new = new.withColumn("_month", F.date_format("utc_time", "yyyy-MM"))
     existing = read_if_exists(spark, target)
     if existing is not None:
-        new = new.join(existing.select("polled_city", "utc_time"), ["polled_city", "utc_time"],
-                       "left_anti")
+        months = new.select("_month").distinct()
+        stored = existing.join(F.broadcast(months), "_month", "left_semi").select("polled_city", "utc_time")
+        new = new.join(stored, ["polled_city", "utc_time"], "left_anti")
         top = existing.select(F.coalesce(F.max("reading_id"), F.lit(0))).scalar()
     else:
         top = F.lit(0)
     numbered = assign_ids(new, ["utc_time", "payload_id"], start_after=top, out="reading_id")
-    numbered = numbered.select(*READING_COLUMNS, "polled_city", "payload_id").checkpoint(eager=True)
-    numbered.write.mode("append").parquet(target)
+    numbered = numbered.select(*READING_COLUMNS, "polled_city", "payload_id", "_month").checkpoint(eager=True)
+    numbered.repartition("_month").write.mode("append").partitionBy("_month").parquet(target)
     return spark.read.parquet(target)
 
 

@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app: str = "tablewright") -> SparkSession:
-    """A session with the settings every job here assumes: UTC, AQE on, UI off."""
+                  app: str = "tablewright", conf: dict[str, str] | None = None) -> SparkSession:
+    """A session with the settings every job here assumes: UTC, AQE on, UI off.
+
+    ``conf`` adds settings, e.g. ``{"spark.checkpoint.dir": "hdfs:///shared/ckpt"}``.
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
@@ -24,6 +27,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
@@ -56,10 +61,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return configured
 
 
+# Version of the layout of stored job state (tables, logs, stream checkpoints). It is
+# part of every stored path, so state written in another layout is never appended to.
+STATE_LAYOUT = "v3"
+
+
 def shared_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, e.g. ``shared_path(spark, "tables", "timeline")``."""
     base = checkpoint_root(spark).rstrip("/")
-    return "/".join([base, "tablewright", *parts])
+    return "/".join([base, "tablewright", STATE_LAYOUT, *parts])
 
 
 def job_path(spark: SparkSession, folder: str, name: str) -> str:

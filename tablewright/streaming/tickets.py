@@ -2,8 +2,9 @@
 
 State lives in two tables below ``base``:
 
-* ``log``: the de-duplicated change log, partitioned by the micro-batch that added
-  the rows. A replayed batch overwrites its own partition (exactly once).
+* ``log``: the de-duplicated change log, partitioned by ticket bucket and by the
+  micro-batch that added the rows. A replayed batch overwrites exactly its own
+  partitions, and every read below touches only the buckets of the batch's tickets.
 * ``timeline``: the timeline, partitioned by a hash bucket of the ticket. Each batch
   recomputes the timelines of the tickets it touched from the full log of those
   tickets, so late rows take their place and change the rows around them; only the
@@ -26,31 +27,35 @@ def _bucket() -> F.Column:
     return F.pmod(F.xxhash64("objectid"), F.lit(BUCKETS)).cast("int")
 
 
-def _write_partitions(df: DataFrame, path: str, by: str) -> None:
+def _write_partitions(df: DataFrame, path: str, *by: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(by).parquet(path))
+     .partitionBy(*by).parquet(path))
 
 
 def apply_changes(spark: SparkSession, batch: DataFrame, batch_id: int, base: str) -> None:
     """Fold one micro-batch of exported changes into the log and the timeline."""
     log_path, timeline_path = f"{base}/log", f"{base}/timeline"
+    fresh = batch.dropDuplicates(["change_id"]).withColumn("_bucket", _bucket())
+    buckets = fresh.select("_bucket").distinct().checkpoint(eager=True)
     prior = read_if_exists(spark, log_path)
-    fresh = batch.dropDuplicates(["change_id"])
     if prior is not None:
-        earlier = prior.where(F.col("_batch") < batch_id).select("change_id")
-        fresh = fresh.join(earlier, "change_id", "left_anti")
+        # Copies of a change share its ticket, hence its bucket: only those buckets of
+        # earlier batches need to be consulted.
+        earlier = (prior.where(F.col("_batch") < batch_id).join(F.broadcast(buckets), "_bucket", "left_semi")
+                   .select("_bucket", "change_id"))
+        fresh = fresh.join(earlier, ["_bucket", "change_id"], "left_anti")
     fresh = fresh.withColumn("_batch", F.lit(batch_id)).checkpoint(eager=True)
-    _write_partitions(fresh, log_path, "_batch")
+    _write_partitions(fresh, log_path, "_bucket", "_batch")
 
     touched = fresh.select("objectid").distinct().checkpoint(eager=True)
     history = (spark.read.parquet(log_path).where(F.col("_batch") <= batch_id)
+               .join(F.broadcast(buckets), "_bucket", "left_semi")
                .join(touched, "objectid", "left_semi"))
-    recomputed = timeline_of(history.drop("_batch")).withColumn("_bucket", _bucket())
-    buckets = touched.select(_bucket().alias("_bucket")).distinct()
+    recomputed = timeline_of(history.drop("_batch", "_bucket")).withColumn("_bucket", _bucket())
     current = read_if_exists(spark, timeline_path)
     merged = recomputed
     if current is not None:
-        kept = (current.join(buckets, "_bucket", "left_semi")
+        kept = (current.join(F.broadcast(buckets), "_bucket", "left_semi")
                 .join(touched, "objectid", "left_anti"))
         merged = kept.unionByName(recomputed)
     # Materialize before overwriting the partitions the merge was read from.

@@ -35,18 +35,21 @@ def run_readings_stream(spark: SparkSession, source: str, base: str,
 
 def run_route_stream(spark: SparkSession, source: str, base: str,
                      files_per_batch: int = 1) -> DataFrame:
-    """Route each new reading to ``routes/label=warm`` or ``routes/label=cold``."""
+    """Route each new reading to ``routes/label=warm`` or ``routes/label=cold`` (each
+    partitioned by month, which also prunes the check for redeliveries)."""
     payloads = file_stream(spark, source, PAYLOAD_SCHEMA, files_per_batch)
     target = f"{base}/routes"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = readings(batch)
+        new = readings(batch).withColumn("_month", F.date_format("utc_time", "yyyy-MM"))
         stored = read_if_exists(spark, target)
         if stored is not None:
-            new = new.join(stored.select("polled_city", "utc_time"), ["polled_city", "utc_time"],
-                           "left_anti")
-        labelled = route(new).select("city", "utc_time", "temperature_c", "polled_city", "label")
-        labelled.checkpoint(eager=True).write.mode("append").partitionBy("label").parquet(target)
+            months = new.select("_month").distinct()
+            seen = stored.join(F.broadcast(months), "_month", "left_semi").select("polled_city", "utc_time")
+            new = new.join(seen, ["polled_city", "utc_time"], "left_anti")
+        labelled = route(new).select("city", "utc_time", "temperature_c", "polled_city", "label", "_month")
+        (labelled.checkpoint(eager=True).repartition("label", "_month").write.mode("append")
+         .partitionBy("label", "_month").parquet(target))
 
     drain(payloads, handle, f"{base}/_checkpoint", "stream_route")
     return spark.read.parquet(target).select("city", "utc_time", "temperature_c", "label")

@@ -16,9 +16,9 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     from tablewright.session import build_session
-    scratch = tempfile.mkdtemp(prefix="tw-tests-")
     s = build_session(master="local[4]", shuffle_partitions=8, app="tablewright-tests")
-    s.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+    if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tw-tests-"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 

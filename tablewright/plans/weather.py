@@ -17,6 +17,7 @@ from tablewright.functions.dates import format_utc, offset_text, utc_hour
 from tablewright.functions.numbers import celsius_from_kelvin
 from tablewright.functions.text import fixed_decimal_text
 from tablewright.operators.ordered import assign_ids
+from tablewright.operators.reshape import side_by_side
 from tablewright.session import job_path, read_if_exists, table_path
 
 PAYLOAD_SCHEMA = T.StructType([
@@ -147,16 +148,13 @@ def weather_log(spark: SparkSession, folder: str, out: str | None = None) -> Dat
 def two_providers(payloads: DataFrame) -> DataFrame:
     """Both providers' temperatures per (city, hour of the poll); smallest payload_id wins."""
     ok = valid(payloads).withColumn("poll_hour", utc_hour("polled_at"))
-    pick = {}
-    for provider in TEMPERATURE_PATHS:
-        pick[provider] = F.min(F.when(F.col("provider") == provider,
-                                      F.struct("payload_id", "_temp_exact", "timezone"))).alias(provider)
-    wide = ok.groupBy("city", "poll_hour").agg(*pick.values())
+    wide = side_by_side(ok, ["city", "poll_hour"], "provider", {"feed_a": "a", "feed_b": "b"},
+                        ["_temp_exact", "timezone"], pick="payload_id")
     return wide.select(
         "city", "poll_hour",
-        celsius_from_kelvin(F.col("feed_a._temp_exact")).alias("temp_a_c"),
-        F.col("feed_b._temp_exact").cast("double").alias("temp_b_c"),
-        offset_text(F.col("feed_a.timezone")).alias("time_zone"))
+        celsius_from_kelvin(F.col("_temp_exact_a")).alias("temp_a_c"),
+        F.col("_temp_exact_b").cast("double").alias("temp_b_c"),
+        offset_text(F.col("timezone_a")).alias("time_zone"))
 
 
 def weather_two_providers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -1,6 +1,5 @@
 """Round trips through delimited text, workbooks and an embedded database."""
 
-import io
 import os
 import zipfile
 

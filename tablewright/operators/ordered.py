@@ -24,17 +24,22 @@ def number_within(df: DataFrame, by: str, order: Sequence[str], chunk: str,
 
     ``chunk`` must rise with ``order`` inside each key (e.g. a time bucket). Each chunk
     is numbered locally and offset by the row count of the key's earlier chunks, so a
-    hot key is spread over many tasks.
+    hot key is spread over many tasks. Rows with a NULL ``by`` or ``chunk`` are not
+    numbered; wrap a nullable key in a struct (``F.struct(key)``) to number them too.
+    Partition the input by (by, chunk) beforehand to reuse that shuffle.
     """
-    keyed = df.withColumn("_key", F.struct(F.col(by).alias("k")))  # a NULL key stays joinable
-    w = Window.partitionBy("_key", chunk).orderBy(*order)
-    local = keyed.withColumn("_local", F.row_number().over(w))
-    sizes = keyed.groupBy("_key", chunk).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("_key").orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_key", chunk, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return (local.join(offsets, ["_key", chunk], "inner")
+    w = Window.partitionBy(by, chunk).orderBy(*order)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Row number and chunk size come from one window; the chunk summary is read off the
+    # same rows, so the input is shuffled and sorted once.
+    local = (df.withColumn("_local", F.row_number().over(w))
+             .withColumn("_size", F.count(F.lit(1)).over(whole)))
+    sizes = local.where(F.col("_local") == 1).select(by, chunk, F.col("_size").alias("_n"))
+    before = Window.partitionBy(by).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(by, chunk, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return (local.join(offsets, [by, chunk], "inner")
             .withColumn(out, (F.col("_local") + F.col("_off")).cast("int"))
-            .drop("_local", "_off", "_key"))
+            .drop("_local", "_off", "_size"))
 
 
 def running_sums(df: DataFrame, cols: dict[str, str], by: Sequence[str], order: Sequence[str],

@@ -161,14 +161,16 @@ def approx_tickets_per_status(spark: SparkSession, folder: str, rsd: float = 0.0
 def ticket_change_numbers(spark: SparkSession, folder: str,
                           chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Number every ticket's changes 1, 2, ... by (restime, change_id); copies count once."""
-    changes = (read_changes(spark, folder).select("change_id", "objectid", "restime")
+    changes = (read_changes(spark, folder)
+               .select("change_id", "restime", F.struct("objectid").alias("_ticket"))
                .withColumn("_chunk", F.floor(F.col("restime") / chunk_seconds).cast("long"))
-               .repartition("objectid", "_chunk")
+               .where(F.col("_chunk").isNotNull())
+               .repartition("_ticket", "_chunk")
                # Copies share objectid and restime, so they meet in one partition and
                # de-duplicate without another exchange.
-               .dropDuplicates(["objectid", "_chunk", "change_id"]))
-    numbered = number_within(changes, "objectid", ["restime", "change_id"], "_chunk")
-    return numbered.select("change_id", "objectid", "seq")
+               .dropDuplicates(["_ticket", "_chunk", "change_id"]))
+    numbered = number_within(changes, "_ticket", ["restime", "change_id"], "_chunk")
+    return numbered.select("change_id", F.col("_ticket.objectid").alias("objectid"), "seq")
 
 
 def _distinct_tracked(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
+from pyspark.sql import functions as F
 from hypothesis import strategies as st
 
 from tablewright.operators.ordered import (assign_ids, number_within, table_fill_down,
@@ -47,8 +48,8 @@ def test_running_sums_equal_brute_force(spark, values, blocks):
 
 def test_number_within_chunks(spark):
     rows = [(1, t, t // 10) for t in range(50)] + [(2, t, 0) for t in (3, 1, 2)] + [(None, 4, 0), (None, 5, 1)]
-    df = spark.createDataFrame(rows, "k int, t int, chunk int")
-    got = {(r.k, r.t): r.seq for r in number_within(df, "k", ["t"], "chunk").collect()}
+    df = spark.createDataFrame(rows, "k int, t int, chunk int").withColumn("_k", F.struct("k"))
+    got = {(r.k, r.t): r.seq for r in number_within(df, "_k", ["t"], "chunk").collect()}
     assert [got[(1, t)] for t in range(50)] == list(range(1, 51))
     assert [got[(2, t)] for t in (1, 2, 3)] == [1, 2, 3]
     assert (got[(None, 4)], got[(None, 5)]) == (1, 2)

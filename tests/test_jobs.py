@@ -84,12 +84,23 @@ def test_approx_distinct_within_tolerance(spark, mid_dir):
 
 
 def test_approx_describe_within_rank_error(spark, mid_dir):
+    from tablewright.operators.clean import nan_to_null
+    from tablewright.operators.quantiles import exact_quantiles
+    raw = listings.listings(spark, mid_dir)
+    cols = listings.numeric_columns(raw)
     exact = {r.col_name: r for r in listings.listing_describe(spark, mid_dir).collect()}
     approx = {r.col_name: r for r in listings.listing_describe_approx(spark, mid_dir).collect()}
-    assert set(exact) == set(approx)
+    assert set(exact) == set(approx) == set(cols)
+    long = nan_to_null(raw.select(*[raw[c].cast("double").alias(c) for c in cols])).unpivot(
+        [], cols, "col_name", "v")
+    qs = [0.24, 0.26, 0.49, 0.51, 0.74, 0.76]
+    bounds = {r.col_name: r for r in exact_quantiles(long, "col_name", "v", qs).collect()}
     for name, e in exact.items():
         a = approx[name]
         assert (a.n, a.min, a.max) == (e.n, e.min, e.max)
-        if e.n:
-            assert abs(a.mean - e.mean) <= 1e-9 * max(1.0, abs(e.mean))
-            assert e.min <= a.p25 <= a.p50 <= a.p75 <= e.max
+        if not e.n:
+            continue
+        assert abs(a.mean - e.mean) <= 1e-9 * max(1.0, abs(e.mean))
+        b = bounds[name]
+        for got, lo, hi in ((a.p25, b.q0, b.q1), (a.p50, b.q2, b.q3), (a.p75, b.q4, b.q5)):
+            assert lo - 1e-9 <= got <= hi + 1e-9, (name, got, lo, hi)

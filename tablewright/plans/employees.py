@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from tablewright.operators.incremental import (audit, batch_status, key_violations, new_rows,
                                                staged_rows)
+from tablewright.operators.profile import check_key
 from tablewright.session import job_path, read_if_exists, table_path
 from tablewright.sources.files import read_csv
 
@@ -102,6 +103,12 @@ def batch_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     return key_violations(read_staged(spark, folder), KEY, BATCH, COLUMNS)
 
 
+def register_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the employee register that break its primary key (NULL or repeated
+    serial_number), with the row count and the reason; empty for a sound register."""
+    return check_key(read_register_start(spark, folder), [KEY])
+
+
 def stage_csv(spark: SparkSession, path: str, target: str) -> DataFrame:
     """Stage quoted employee CSV files (multi-line fields kept) into a fresh staging table;
     a malformed line fails the load."""
@@ -144,3 +151,8 @@ SELECT CAST(batch_no AS INTEGER) AS batch_no, status,
        CAST((SELECT count(*) FROM employees) + coalesce(sum(added) OVER w, 0) + added AS BIGINT) AS rows_after,
        CAST(added AS BIGINT) AS rows_added
 FROM per WINDOW w AS (ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
+REGISTER_KEY_CHECK_SQL = """
+SELECT serial_number, count(*) AS n,
+       CASE WHEN serial_number IS NULL THEN 'null key' ELSE 'repeated key' END AS reason
+FROM employees GROUP BY serial_number HAVING serial_number IS NULL OR count(*) > 1"""

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.operators.clean import dedup_by, fill_median, missing_count
-from tablewright.operators.profile import (box_stats, describe, histogram, missing_cells,
+from tablewright.operators.clean import dedup_by, fill_median, flag_missing, missing_count
+from tablewright.operators.profile import (box_stats, describe, histogram, key_counts, missing_cells,
                                            missing_distribution, missing_map, missing_percent,
                                            top_groups)
 from tablewright.session import job_path, read_table
@@ -101,6 +101,17 @@ def listing_median_fill(spark: SparkSession, folder: str) -> DataFrame:
     return fill_median(listings(spark, folder).select("id", "life_sq"), "life_sq")
 
 
+def listing_missing_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings with a boolean ``<column>_ismissing`` for every column missing somewhere and
+    the row's ``num_missing``: the wide form of the missing-value flags."""
+    return flag_missing(listings(spark, folder))
+
+
+def listing_key_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing ids per seven-column key (NULL keys grouped together), to size duplicates."""
+    return key_counts(listings(spark, folder), LISTING_KEY, "id")
+
+
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read delimited listing text, inferring each column's type from the whole file."""
     return read_csv(spark, path, sep=",", infer=True)
@@ -207,3 +218,5 @@ CLEAN_LISTINGS_SQL = f"""
 WITH f AS (SELECT {_OUT}, {NUM_MISSING_SQL} AS num_missing FROM listings)
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY {_KEY} ORDER BY id) AS rn FROM f) WHERE rn = 1"""
+
+LISTING_KEY_COUNTS_SQL = f"SELECT {_KEY}, count(id) AS n FROM listings GROUP BY {_KEY}"

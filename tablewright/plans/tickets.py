@@ -78,10 +78,20 @@ def compact_line(timeline: DataFrame) -> F.Column:
                   F.concat_ws(" ", year, code, F.col("group_name")))
 
 
+def strict_line(timeline: DataFrame) -> F.Column:
+    """The readable history line, or no line at all when the group is NULL (the way string
+    concatenation with a NULL behaves in the database version of the history)."""
+    return F.when(F.col("group_name").isNotNull(), history_line(timeline))
+
+
 def histories(timeline_internal: DataFrame) -> DataFrame:
     return history_text(timeline_internal, history_line(timeline_internal), sep="\n")
 
 
+def strict_histories(timeline_internal: DataFrame) -> DataFrame:
+    return history_text(timeline_internal, strict_line(timeline_internal), sep="\n")
+
+
 def compact_histories(timeline_internal: DataFrame) -> DataFrame:
     return history_text(timeline_internal, compact_line(timeline_internal), sep="\r\n")
 
@@ -131,6 +141,12 @@ def ticket_history(spark: SparkSession, folder: str, out: str | None = None) ->
     return replace_table(histories(internal), out or job_path(spark, folder, "ticket_history"))
 
 
+def ticket_history_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Readable history per ticket where a row without a group gives no line (NULL history
+    when no row has a group)."""
+    return strict_histories(timeline_of(read_changes(spark, folder), keep_seconds=True))
+
+
 def ticket_history_compact(spark: SparkSession, folder: str) -> DataFrame:
     """Compact CRLF-joined history per ticket; rows without a group give no line."""
     return compact_histories(timeline_of(read_changes(spark, folder), keep_seconds=True))
@@ -291,6 +307,15 @@ SELECT objectid, string_agg(line, chr(10) ORDER BY restime) AS history FROM (
          coalesce('  ' || group_name, '') AS line
   FROM tl) GROUP BY objectid"""
 
+TICKET_HISTORY_STRICT_SQL = f"""WITH {TIMELINE_CTE}
+SELECT objectid, string_agg(line, chr(10) ORDER BY restime) AS history FROM (
+  SELECT objectid, restime,
+         strftime(make_timestamp(restime * 1000000), '%Y-%m-%d %H:%M') || '  ' ||
+         CASE status WHEN 'Зарегистрирован' THEN 'ЗР' WHEN 'Назначен' THEN 'НЗ'
+                     WHEN 'Закрыт' THEN 'ЗТ' WHEN 'В работе' THEN 'ВР'
+                     WHEN 'Решен' THEN 'РШ' ELSE 'ИС' END || '  ' || group_name AS line
+  FROM tl) GROUP BY objectid"""
+
 TICKET_HISTORY_COMPACT_SQL = f"""WITH {TIMELINE_CTE}
 SELECT objectid,
        string_agg(CASE WHEN group_name IS NOT NULL THEN

@@ -11,14 +11,15 @@ JOBS = [
     (tickets, ["ticket_log_load", "ticket_timeline", "ticket_timeline_blank_start", "ticket_history",
                "ticket_history_compact", "mean_time_per_state", "mean_time_per_group",
                "ticket_status_counts", "ticket_change_numbers", "ticket_spine_join",
-               "ticket_status_group_outer"]),
+               "ticket_status_group_outer", "ticket_history_strict"]),
     (borrowers, ["clean_borrowers", "borrower_null_report", "purpose_categories",
                  "income_fill_by_type", "borrower_dedup", "csv_roundtrip"]),
     (players, ["clean_players", "player_age_band_counts", "player_null_counts"]),
     (listings, ["clean_listings", "listing_sparse_rows", "listing_missing_distribution",
                 "listing_null_percent", "listing_missing_map", "listing_missing_flags",
                 "listing_describe", "life_sq_histogram", "life_sq_box_stats",
-                "listing_top_key_groups", "listing_dedup_ignoring_id", "listing_median_fill"]),
+                "listing_top_key_groups", "listing_dedup_ignoring_id", "listing_median_fill",
+                "listing_key_counts"]),
     (loans, ["loan_progress", "scenario_comparison", "loan_statements", "loan_pay_dates",
              "running_totals_global"]),
     (runs, ["best_score_gate"]),
@@ -27,7 +28,7 @@ JOBS = [
     (shapes, ["table_shapes"]),
     (weather, ["payload_fields", "weather_rejects", "weather_log", "weather_two_providers",
                "weather_messages"]),
-    (employees, ["batch_key_violations", "incremental_load", "load_audit"]),
+    (employees, ["batch_key_violations", "incremental_load", "load_audit", "register_key_check"]),
 ]
 CASES = [(m, n) for m, names in JOBS for n in names]
 
@@ -104,3 +105,14 @@ def test_approx_describe_within_rank_error(spark, mid_dir):
         b = bounds[name]
         for got, lo, hi in ((a.p25, b.q0, b.q1), (a.p50, b.q2, b.q3), (a.p75, b.q4, b.q5)):
             assert lo - 1e-9 <= got <= hi + 1e-9, (name, got, lo, hi)
+
+
+def test_missing_indicators_agree_with_missing_cells(spark, small_dir):
+    wide = listings.listing_missing_indicators(spark, small_dir)
+    flags = [c for c in wide.columns if c.endswith("_ismissing")]
+    cells = {(r.id, r.col_name) for r in listings.listing_missing_flags(spark, small_dir).collect()}
+    assert {c for _, c in cells} == {f[: -len("_ismissing")] for f in flags}
+    for r in wide.collect():
+        marked = {(r.id, f[: -len("_ismissing")]) for f in flags if r[f]}
+        assert marked == {cell for cell in cells if cell[0] == r.id}
+        assert r.num_missing == len(marked)

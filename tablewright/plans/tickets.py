@@ -243,6 +243,19 @@ def ticket_lifecycle(spark: SparkSession, folder: str, out: str | None = None) -
 TIMELINE_DB_TYPES = "objectid BIGINT, restime TIMESTAMP, hours DOUBLE, assigned INTEGER"
 
 
+def _embedded_url(spark: SparkSession, folder: str) -> str:
+    return "jdbc:derby:" + job_path(spark, folder, "embedded_db") + ";create=true"
+
+
+def write_timeline_db(spark: SparkSession, folder: str, url: str) -> DataFrame:
+    """Write the timeline to the database table TICKET_TIMELINE (replacing it); returns the
+    timeline as written."""
+    timeline = timeline_of(read_changes(spark, folder)).checkpoint(eager=True)
+    write_jdbc(timeline, url, "TICKET_TIMELINE", "overwrite", column_types=TIMELINE_DB_TYPES,
+               properties={"pushDownPredicate": "false"})
+    return timeline
+
+
 def jdbc_roundtrip(spark: SparkSession, folder: str, url: str | None = None,
                    partitions: int = 4) -> DataFrame:
     """Write the timeline to a database table with declared types (replacing any earlier
@@ -251,11 +264,8 @@ def jdbc_roundtrip(spark: SparkSession, folder: str, url: str | None = None,
     Without ``url`` an embedded database private to this process is created below the
     shared folder.
     """
-    if url is None:
-        url = "jdbc:derby:" + job_path(spark, folder, "embedded_db") + ";create=true"
-    timeline = timeline_of(read_changes(spark, folder)).checkpoint(eager=True)
-    write_jdbc(timeline, url, "TICKET_TIMELINE", "overwrite", column_types=TIMELINE_DB_TYPES,
-               properties={"pushDownPredicate": "false"})
+    url = url or _embedded_url(spark, folder)
+    timeline = write_timeline_db(spark, folder, url)
     low, high = timeline.agg(F.min("objectid"), F.max("objectid")).first()
     back = read_jdbc(spark, url, "TICKET_TIMELINE", partition_column="OBJECTID",
                      lower=int(low or 0), upper=int(high or 0) + 1, partitions=partitions,
@@ -264,6 +274,24 @@ def jdbc_roundtrip(spark: SparkSession, folder: str, url: str | None = None,
     return back.withColumnsRenamed(names).select(*TIMELINE_COLUMNS)
 
 
+# Status counts computed by the database: large text is cast to VARCHAR so it can be
+# grouped, and the length joins the grouping because VARCHAR comparison ignores trailing
+# spaces ('Решен' and 'Решен ' stay apart). Column names are the quoted lower-case names
+# Spark created.
+STATUS_COUNTS_DB_QUERY = (
+    'SELECT CAST("status" AS VARCHAR(32672)) AS "status", COUNT(*) AS "n" FROM TICKET_TIMELINE '
+    'GROUP BY CAST("status" AS VARCHAR(32672)), LENGTH("status")')
+
+
+def jdbc_status_counts(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
+    """Write the timeline to the database, then read status counts computed there through a
+    pushed-down query; only the grouped result crosses the connection."""
+    url = url or _embedded_url(spark, folder)
+    write_timeline_db(spark, folder, url)
+    counted = read_jdbc(spark, url, query=STATUS_COUNTS_DB_QUERY)
+    return counted.select("status", F.col("n").cast("long").alias("n"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables registered as views under their names).
 
@@ -339,6 +367,9 @@ GROUP BY group_name"""
 TICKET_STATUS_COUNTS_SQL = f"""WITH {TIMELINE_CTE}
 SELECT status, count(*) AS n FROM tl GROUP BY status"""
 
+JDBC_STATUS_COUNTS_SQL = TICKET_STATUS_COUNTS_SQL
+JDBC_ROUNDTRIP_SQL = TICKET_TIMELINE_SQL
+
 TICKET_CHANGE_NUMBERS_SQL = """
 SELECT change_id, objectid,
        CAST(row_number() OVER (PARTITION BY objectid ORDER BY restime, change_id) AS INTEGER) AS seq

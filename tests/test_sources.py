@@ -104,3 +104,17 @@ def test_scan_positions(spark, scratch):
     rows = with_position(spark.read.parquet(path)).orderBy("source_pos").collect()
     assert [r.id for r in rows] == [0, 1, 2, 3, 4]
     assert all(r.source_file.endswith(".parquet") for r in rows)
+
+
+def test_truncate_reload_keeps_definition(spark, scratch, small_dir):
+    from tablewright.plans import borrowers
+    url = "jdbc:derby:" + os.path.join(scratch, "db2") + ";create=true"
+    first = borrowers.clean_borrowers(spark, small_dir, out=os.path.join(scratch, "b"), url=url)
+    n = first.count()
+    again = borrowers.clean_borrowers(spark, small_dir, out=os.path.join(scratch, "b"), url=url)
+    assert again.count() == n
+    types = dict(again.dtypes)
+    assert types["children"] == "int" and types["income_filled"] == "double"
+    expected = borrowers.clean(spark.read.parquet(os.path.join(small_dir, "borrowers.parquet")))
+    assert sorted(map(tuple, again.select(*expected.columns).collect()), key=str) == \
+        sorted(map(tuple, expected.collect()), key=str)

@@ -62,6 +62,9 @@ def exact_quantiles(values: DataFrame, group: str | None, value: str, qs: Sequen
         pos = F.lit(float(q)) * (F.col("_n") - 1)
         lo_r, hi_r = F.floor(pos), F.ceil(pos)
         lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        value_at = F.when(lo_r == hi_r, lo).otherwise((hi_r - pos) * lo + (pos - lo_r) * hi)
+        # Linear interpolation as numpy (and so pandas) rounds it: from the nearer end.
+        t = pos - lo_r
+        value_at = (F.when(lo_r == hi_r, lo).when(t < 0.5, lo + (hi - lo) * t)
+                    .otherwise(hi - (hi - lo) * (1 - t)))
         cols.append(value_at.alias(names[i]))
     return res.select(*cols)

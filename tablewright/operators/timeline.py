@@ -5,10 +5,12 @@ tracked fields, reduces them to one row per (entity, second), and carries each f
 latest value forward within the entity, with the hours until the entity's next change.
 
 Scale: an entity may hold a large share of all rows (one ticket can carry a tenth of
-the log or more). Every per-entity ordered computation therefore runs on
-(entity, time chunk) partitions, and a small per-chunk summary carries the next
-change time and the last known values across chunk borders. No entity's rows ever
-have to fit one task.
+the log or more). Entities with more than ``chunk_rows`` rows are cut into time chunks
+of about ``chunk_rows`` rows each (sized from the entity's own count and span); every
+per-entity ordered computation runs on (entity, chunk) partitions, and a per-chunk
+summary of the split entities carries the next change time and the last known values
+across chunk borders. Other entities form one chunk and pay nothing extra. No entity's
+rows ever have to fit one task.
 """
 
 from __future__ import annotations
@@ -18,17 +20,32 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_CHUNK_SECONDS = 6 * 3600
+DEFAULT_CHUNK_ROWS = 1_000_000
 
 
-def _chunk(time_col: str, chunk_seconds: int) -> Column:
-    return F.floor(F.col(time_col) / F.lit(chunk_seconds)).cast("long")
+def with_time_chunks(df: DataFrame, entity: str, time: str, chunk_rows: int) -> DataFrame:
+    """Add ``_chunk`` (rising with time inside each entity) and ``_split`` (the entity is cut).
+
+    An entity with more than ``chunk_rows`` rows is cut into equal time spans sized so a
+    span holds about ``chunk_rows`` rows on average; every other entity is chunk 0. The
+    list of cut entities has at most rows / ``chunk_rows`` entries, a bound that makes
+    broadcasting it safe.
+    """
+    stats = (df.groupBy(entity).agg(F.count(F.lit(1)).alias("_n"), F.min(time).alias("_t0"),
+                                    F.max(time).alias("_t1"))
+             .where(F.col("_n") > chunk_rows))
+    width = F.greatest(F.lit(1), F.ceil((F.col("_t1") - F.col("_t0") + 1) * F.lit(chunk_rows) / F.col("_n")))
+    hot = stats.select(entity, "_t0", width.cast("long").alias("_w"))
+    marked = df.join(F.broadcast(hot), entity, "left")
+    chunk = F.when(F.col("_w").isNotNull(), F.floor((F.col(time) - F.col("_t0")) / F.col("_w")))
+    return (marked.withColumn("_chunk", F.coalesce(chunk, F.lit(0)).cast("long"))
+            .withColumn("_split", F.col("_w").isNotNull()).drop("_t0", "_w"))
 
 
 def per_second_values(log: DataFrame, fields: Mapping[str, str], *, entity: str = "objectid",
                       time: str = "restime", field: str = "fieldname",
                       value: str = "fieldvalue", tiebreak: str = "change_id",
-                      chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                      chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """One row per (entity, second) among rows of the tracked fields.
 
     ``fields`` maps output column -> field name; names are matched ignoring case but
@@ -40,12 +57,12 @@ def per_second_values(log: DataFrame, fields: Mapping[str, str], *, entity: str
     """
     names = {out: name.lower() for out, name in fields.items()}
     key = F.lower(F.col(field))
-    kept = (log.select(entity, time, tiebreak, key.alias("_field"), value)
-            .where(F.col("_field").isin(list(set(names.values()))))
-            .withColumn("_chunk", _chunk(time, chunk_seconds))
+    tracked = (log.select(entity, time, tiebreak, key.alias("_field"), value)
+               .where(F.col("_field").isin(list(set(names.values())))))
+    kept = (with_time_chunks(tracked, entity, time, chunk_rows)
             # Stated here so that every branch below reads the same filtered input and
             # the (entity, chunk) shuffle is computed once and reused.
-            .where(F.col(entity).isNotNull() & F.col("_chunk").isNotNull())
+            .where(F.col(entity).isNotNull() & F.col(time).isNotNull())
             # One exchange for everything below: the aggregate, the windows and the
             # chunk summary all reuse (entity, chunk) hash partitioning.
             .repartition(entity, "_chunk"))
@@ -54,7 +71,7 @@ def per_second_values(log: DataFrame, fields: Mapping[str, str], *, entity: str
         pick = F.when((F.col("_field") == name) & F.col(value).isNotNull(),
                       F.struct(F.col(tiebreak), F.col(value)))
         aggs.append(F.max(pick)[value].alias(out))
-    per_second = kept.groupBy(entity, "_chunk", time).agg(*aggs)
+    per_second = kept.groupBy(entity, "_chunk", time).agg(*aggs, F.max("_split").alias("_split"))
     for out in names:
         per_second = per_second.withColumn(f"_set_{out}", F.col(out).isNotNull().cast("int"))
     return per_second
@@ -78,14 +95,15 @@ def carry_forward(per_second: DataFrame, cols: list[str], *, entity: str = "obje
     for c in cols:
         summary_aggs.append(
             F.max(F.when(F.col(c).isNotNull(), F.struct(F.col(time), F.col(c))))[c].alias(f"_last_{c}"))
-    summary = per_second.groupBy(entity, "_chunk").agg(*summary_aggs)
+    # Only cut entities need values from neighbouring chunks.
+    summary = per_second.where(F.col("_split")).groupBy(entity, "_chunk").agg(*summary_aggs)
     ws = Window.partitionBy(entity).orderBy("_chunk")
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         entity, "_chunk", F.lead("_first").over(ws).alias("_next_chunk"),
         *[F.last(f"_last_{c}", ignorenulls=True).over(before).alias(f"_carry_{c}") for c in cols])
 
-    joined = local.join(carry, [entity, "_chunk"], "inner")
+    joined = local.join(carry, [entity, "_chunk"], "left")
     out = joined.withColumn("_next", F.coalesce("_next_local", "_next_chunk"))
     for c in cols:
         out = out.withColumn(c, F.coalesce(f"_fill_{c}", f"_carry_{c}"))
@@ -97,7 +115,7 @@ def state_timeline(log: DataFrame, fields: Mapping[str, str] | None = None, *,
                    flag_field: str = "group_name", initial: str | None = None,
                    entity: str = "objectid", time: str = "restime", field: str = "fieldname",
                    value: str = "fieldvalue", tiebreak: str = "change_id",
-                   chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+                   chunk_rows: int = DEFAULT_CHUNK_ROWS,
                    keep_seconds: bool = False) -> DataFrame:
     """Per-entity state timeline of a field-change log.
 
@@ -111,7 +129,7 @@ def state_timeline(log: DataFrame, fields: Mapping[str, str] | None = None, *,
     fields = dict(fields or {"status": "status", "group_name": "gname2"})
     cols = list(fields)
     per_second = per_second_values(log, fields, entity=entity, time=time, field=field,
-                                   value=value, tiebreak=tiebreak, chunk_seconds=chunk_seconds)
+                                   value=value, tiebreak=tiebreak, chunk_rows=chunk_rows)
     filled = carry_forward(per_second, cols, entity=entity, time=time)
     secs = (F.col("_next") - F.col(time))
     select = [F.col(entity), F.timestamp_seconds(F.col(time)).alias(time),

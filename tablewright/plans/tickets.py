@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 from tablewright.functions.dates import format_utc
 from tablewright.functions.text import recode
 from tablewright.operators.ordered import number_within
-from tablewright.operators.timeline import (DEFAULT_CHUNK_SECONDS, history_text,
-                                            state_timeline, time_in_state)
+from tablewright.operators.timeline import (DEFAULT_CHUNK_ROWS, history_text, state_timeline,
+                                            time_in_state, with_time_chunks)
 from tablewright.session import job_path, table_path
 from tablewright.sources.jdbc import read_jdbc, write_jdbc
 from tablewright.sources.sinks import replace_table
@@ -56,10 +56,10 @@ def read_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def timeline_of(changes: DataFrame, initial: str | None = None, keep_seconds: bool = False,
-                chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """The ticket state timeline (see ``operators.timeline.state_timeline``)."""
     return state_timeline(changes, TRACKED_FIELDS, flag_field="group_name", initial=initial,
-                          keep_seconds=keep_seconds, chunk_seconds=chunk_seconds)
+                          keep_seconds=keep_seconds, chunk_rows=chunk_rows)
 
 
 def history_line(timeline: DataFrame) -> F.Column:
@@ -175,17 +175,17 @@ def approx_tickets_per_status(spark: SparkSession, folder: str, rsd: float = 0.0
 
 
 def ticket_change_numbers(spark: SparkSession, folder: str,
-                          chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                          chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Number every ticket's changes 1, 2, ... by (restime, change_id); copies count once."""
-    changes = (read_changes(spark, folder)
-               .select("change_id", "restime", F.struct("objectid").alias("_ticket"))
-               .withColumn("_chunk", F.floor(F.col("restime") / chunk_seconds).cast("long"))
-               .where(F.col("_chunk").isNotNull())
+    changes = read_changes(spark, folder).select(
+        "change_id", "restime", F.struct("objectid").alias("_ticket"))
+    chunked = (with_time_chunks(changes, "_ticket", "restime", chunk_rows)
+               .where(F.col("restime").isNotNull())
                .repartition("_ticket", "_chunk")
                # Copies share objectid and restime, so they meet in one partition and
                # de-duplicate without another exchange.
                .dropDuplicates(["_ticket", "_chunk", "change_id"]))
-    numbered = number_within(changes, "_ticket", ["restime", "change_id"], "_chunk")
+    numbered = number_within(chunked, "_ticket", ["restime", "change_id"], "_chunk")
     return numbered.select("change_id", F.col("_ticket.objectid").alias("objectid"), "seq")
 
 

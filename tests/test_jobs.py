@@ -117,3 +117,14 @@ def test_missing_indicators_agree_with_missing_cells(spark, small_dir):
         marked = {(r.id, f[: -len("_ismissing")]) for f in flags if r[f]}
         assert marked == {cell for cell in cells if cell[0] == r.id}
         assert r.num_missing == len(marked)
+
+
+def test_split_hot_tickets_match_reference(spark, small_dir):
+    """With tiny chunks every busy ticket is cut; results are unchanged."""
+    tl = tickets.timeline_of(tickets.read_changes(spark, small_dir), chunk_rows=7)
+    assert_same(tl, small_dir, tickets.TICKET_TIMELINE_SQL)
+    internal = tickets.timeline_of(tickets.read_changes(spark, small_dir), chunk_rows=7, keep_seconds=True)
+    assert_same(tickets.histories(internal), small_dir, tickets.TICKET_HISTORY_SQL)
+    assert_same(tickets.status_means(internal), small_dir, tickets.MEAN_TIME_PER_STATE_SQL)
+    numbers = tickets.ticket_change_numbers(spark, small_dir, chunk_rows=7)
+    assert_same(numbers, small_dir, tickets.TICKET_CHANGE_NUMBERS_SQL)

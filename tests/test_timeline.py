@@ -70,14 +70,15 @@ def random_log(n_tickets=6, n_rows=400, seed=7):
 
 
 def test_chunking_changes_nothing(spark):
+    """Cutting hot tickets into chunks of any size gives the timeline of no cutting."""
     log = changes(spark, random_log())
-    whole = timeline_of(log, chunk_seconds=10 ** 9).collect()
-    for size in (3600, 86400, 7 * 86400):
-        assert sorted(timeline_of(log, chunk_seconds=size).collect()) == sorted(whole)
+    whole = timeline_of(log, chunk_rows=10 ** 9).collect()
+    for size in (1, 7, 40):
+        assert sorted(timeline_of(log, chunk_rows=size).collect()) == sorted(whole)
 
 
 def test_hours_sum_to_span(spark):
-    tl = timeline_of(changes(spark, random_log(seed=11)), chunk_seconds=3600)
+    tl = timeline_of(changes(spark, random_log(seed=11)), chunk_rows=3)
     per = tl.groupBy("objectid").agg(
         F.sum("hours").alias("h"),
         ((F.max(F.unix_seconds("restime")) - F.min(F.unix_seconds("restime"))) / 3600.0).alias("span"))
@@ -99,7 +100,7 @@ def brute_history(rows, line):
 
 def test_history_matches_brute_force(spark):
     log = changes(spark, random_log(seed=3))
-    internal = timeline_of(log, keep_seconds=True, chunk_seconds=3600)
+    internal = timeline_of(log, keep_seconds=True, chunk_rows=5)
     rows = internal.collect()
     codes = {"a": "ИС", "b": "ИС", "c": "ИС", None: "ИС"}
     expected = brute_history(rows, lambda r: r.restime.strftime("%Y-%m-%d %H:%M") + "  " + codes[r.status]

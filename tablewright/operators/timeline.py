@@ -116,7 +116,7 @@ def state_timeline(log: DataFrame, fields: Mapping[str, str] | None = None, *,
                    entity: str = "objectid", time: str = "restime", field: str = "fieldname",
                    value: str = "fieldvalue", tiebreak: str = "change_id",
                    chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                   keep_seconds: bool = False) -> DataFrame:
+                   keep_seconds: bool = False, carry_in: DataFrame | None = None) -> DataFrame:
     """Per-entity state timeline of a field-change log.
 
     Output: entity, time as a UTC timestamp, ``hours`` to the entity's next row (NULL
@@ -124,13 +124,20 @@ def state_timeline(log: DataFrame, fields: Mapping[str, str] | None = None, *,
     (NULL, or ``initial`` when given, before the first value), and ``assigned``:
     1 if the row itself sets ``flag_field``. With ``keep_seconds`` the internal
     epoch-second columns ``_t`` and ``_secs`` (seconds to the next row) are kept,
-    which lets aggregates sum durations exactly.
+    which lets aggregates sum durations exactly. ``carry_in`` (entity plus the field
+    columns) supplies values known from before the log's first row, for recomputing a
+    timeline from some point on.
     """
     fields = dict(fields or {"status": "status", "group_name": "gname2"})
     cols = list(fields)
     per_second = per_second_values(log, fields, entity=entity, time=time, field=field,
                                    value=value, tiebreak=tiebreak, chunk_rows=chunk_rows)
     filled = carry_forward(per_second, cols, entity=entity, time=time)
+    if carry_in is not None:
+        known = carry_in.select(entity, *[F.col(c).alias(f"_in_{c}") for c in cols])
+        filled = filled.join(known, entity, "left")
+        for c in cols:
+            filled = filled.withColumn(c, F.coalesce(F.col(c), F.col(f"_in_{c}")))
     secs = (F.col("_next") - F.col(time))
     select = [F.col(entity), F.timestamp_seconds(F.col(time)).alias(time),
               (secs.cast("double") / F.lit(3600.0)).alias("hours")]

@@ -56,10 +56,10 @@ def read_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def timeline_of(changes: DataFrame, initial: str | None = None, keep_seconds: bool = False,
-                chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                chunk_rows: int = DEFAULT_CHUNK_ROWS, carry_in: DataFrame | None = None) -> DataFrame:
     """The ticket state timeline (see ``operators.timeline.state_timeline``)."""
     return state_timeline(changes, TRACKED_FIELDS, flag_field="group_name", initial=initial,
-                          keep_seconds=keep_seconds, chunk_rows=chunk_rows)
+                          keep_seconds=keep_seconds, chunk_rows=chunk_rows, carry_in=carry_in)
 
 
 def history_line(timeline: DataFrame) -> F.Column:

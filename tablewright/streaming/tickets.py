@@ -1,14 +1,18 @@
 """Keep the ticket state timeline current from the change export read as a stream.
 
-State lives in two tables below ``base``:
-
-* ``log``: the de-duplicated change log, partitioned by ticket bucket and by the
-  micro-batch that added the rows. A replayed batch overwrites exactly its own
-  partitions, and every read below touches only the buckets of the batch's tickets.
-* ``timeline``: the timeline, partitioned by a hash bucket of the ticket. Each batch
-  recomputes the timelines of the tickets it touched from the full log of those
-  tickets, so late rows take their place and change the rows around them; only the
-  touched buckets are rewritten.
+State lives in two tables below ``base``, both partitioned by a hash bucket of the
+ticket and by a 30-day span of the change time:
+
+* ``log``: the de-duplicated change log, also partitioned by the micro-batch that
+  added the rows. A replayed batch overwrites exactly its own partitions.
+* ``timeline``: the timeline rows, with their epoch second ``_t``.
+
+A micro-batch changes a ticket's timeline only from its earliest new change on: the
+rows before stay, except that the last of them (the "previous row") gets new hours.
+So each touched ticket is recomputed from its earliest new change, starting from the
+previous row's carried values, and only the (bucket, span) partitions holding the
+previous row or later rows are rewritten. Late rows take their place by time; repeated
+change ids have no effect; a replayed batch recomputes the same rows.
 """
 
 from __future__ import annotations
@@ -16,56 +20,109 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.plans.tickets import CHANGES_SCHEMA, TIMELINE_COLUMNS, timeline_of
+from tablewright.plans.tickets import CHANGES_SCHEMA, TIMELINE_COLUMNS, TRACKED_FIELDS, timeline_of
 from tablewright.session import read_if_exists
 from tablewright.streaming.runner import drain, file_stream
 
 BUCKETS = 64
+SPAN_SECONDS = 30 * 86400
 
 
 def _bucket() -> F.Column:
     return F.pmod(F.xxhash64("objectid"), F.lit(BUCKETS)).cast("int")
 
 
+def _span(seconds: F.Column) -> F.Column:
+    return F.floor(seconds / F.lit(SPAN_SECONDS)).cast("long")
+
+
 def _write_partitions(df: DataFrame, path: str, *by: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # One writer per partition folder: no folder collects a file from every task.
+    (df.repartition(*by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).parquet(path))
 
 
 def apply_changes(spark: SparkSession, batch: DataFrame, batch_id: int, base: str) -> None:
     """Fold one micro-batch of exported changes into the log and the timeline."""
     log_path, timeline_path = f"{base}/log", f"{base}/timeline"
-    fresh = batch.dropDuplicates(["change_id"]).withColumn("_bucket", _bucket())
-    buckets = fresh.select("_bucket").distinct().checkpoint(eager=True)
+    fresh = (batch.dropDuplicates(["change_id"])
+             .withColumn("_bucket", _bucket()).withColumn("_span", _span(F.col("restime"))))
+    # At most BUCKETS x spans pairs: a bounded broadcast used to prune every read.
+    pairs = fresh.select("_bucket", "_span").distinct().checkpoint(eager=True)
     prior = read_if_exists(spark, log_path)
     if prior is not None:
-        # Copies of a change share its ticket, hence its bucket: only those buckets of
-        # earlier batches need to be consulted.
-        earlier = (prior.where(F.col("_batch") < batch_id).join(F.broadcast(buckets), "_bucket", "left_semi")
-                   .select("_bucket", "change_id"))
-        fresh = fresh.join(earlier, ["_bucket", "change_id"], "left_anti")
+        # Copies of a change share its ticket and time, hence its bucket and span.
+        earlier = (prior.where(F.col("_batch") < batch_id)
+                   .join(F.broadcast(pairs), ["_bucket", "_span"], "left_semi")
+                   .select("_bucket", "_span", "change_id"))
+        fresh = fresh.join(earlier, ["_bucket", "_span", "change_id"], "left_anti")
     fresh = fresh.withColumn("_batch", F.lit(batch_id)).checkpoint(eager=True)
-    _write_partitions(fresh, log_path, "_bucket", "_batch")
+    _write_partitions(fresh, log_path, "_bucket", "_span", "_batch")
 
-    touched = fresh.select("objectid").distinct().checkpoint(eager=True)
-    history = (spark.read.parquet(log_path).where(F.col("_batch") <= batch_id)
-               .join(F.broadcast(buckets), "_bucket", "left_semi")
-               .join(touched, "objectid", "left_semi"))
-    recomputed = timeline_of(history.drop("_batch", "_bucket")).withColumn("_bucket", _bucket())
+    # Only status and group changes move the timeline.
+    tracked = F.lower(F.col("fieldname")).isin([v.lower() for v in TRACKED_FIELDS.values()])
+    starts = (fresh.where(tracked).groupBy("objectid", "_bucket")
+              .agg(F.min("restime").alias("_tmin")).checkpoint(eager=True))
+    if starts.isEmpty():
+        return
+    buckets = starts.select("_bucket").distinct()
     current = read_if_exists(spark, timeline_path)
-    merged = recomputed
+    carry = None
     if current is not None:
-        kept = (current.join(F.broadcast(buckets), "_bucket", "left_semi")
-                .join(touched, "objectid", "left_anti"))
-        merged = kept.unionByName(recomputed)
+        mine = (current.join(F.broadcast(buckets), "_bucket", "left_semi")
+                .join(starts.select("objectid", "_tmin"), "objectid"))
+        # The previous row of each touched ticket, with its carried values.
+        carry = (mine.where(F.col("_t") < F.col("_tmin")).groupBy("objectid")
+                 .agg(F.max(F.struct("_t", "status", "group_name")).alias("_p"))
+                 .select("objectid", F.col("_p._t").alias("_tprev"),
+                         F.col("_p.status").alias("status"),
+                         F.col("_p.group_name").alias("group_name"))
+                 .checkpoint(eager=True))
+
+    first_span = starts.select(F.min(_span(F.col("_tmin")))).scalar()
+    region = (spark.read.parquet(log_path).where(F.col("_batch") <= batch_id)
+              .join(F.broadcast(buckets), "_bucket", "left_semi")
+              .where(F.col("_span") >= first_span)
+              .join(starts.select("objectid", "_tmin"), "objectid")
+              .where(F.col("restime") >= F.col("_tmin"))
+              .select(*[f.name for f in CHANGES_SCHEMA.fields]))
+    recomputed = (timeline_of(region, keep_seconds=True, carry_in=carry)
+                  .select(*TIMELINE_COLUMNS, "_t"))
+
+    if current is None:
+        merged = recomputed
+    else:
+        bounds = starts.join(carry.select("objectid", "_tprev"), "objectid", "left").select(
+            "objectid", "_tmin", F.coalesce("_tprev", "_tmin").alias("_from"))
+        # The previous row now runs until the first recomputed row.
+        firsts = recomputed.groupBy("objectid").agg(F.min("_t").alias("_tnext"))
+        fixed = (mine.join(carry.select("objectid", "_tprev"), "objectid")
+                 .where(F.col("_t") == F.col("_tprev"))
+                 .join(firsts, "objectid")
+                 .withColumn("hours", (F.col("_tnext") - F.col("_t")).cast("double") / F.lit(3600.0))
+                 .select(*TIMELINE_COLUMNS, "_t"))
+        changed = recomputed.unionByName(fixed)
+        touched_parts = (changed.select(_bucket().alias("_bucket"), _span(F.col("_t")).alias("_span"))
+                         .distinct())
+        untouched = (current.join(F.broadcast(touched_parts), ["_bucket", "_span"], "left_semi")
+                     .join(bounds, "objectid", "left")
+                     .where(F.col("_from").isNull() | (F.col("_t") < F.col("_from")))
+                     .select(*TIMELINE_COLUMNS, "_t"))
+        merged = untouched.unionByName(changed)
+    out = merged.withColumn("_bucket", _bucket()).withColumn("_span", _span(F.col("_t")))
     # Materialize before overwriting the partitions the merge was read from.
-    _write_partitions(merged.checkpoint(eager=True), timeline_path, "_bucket")
+    _write_partitions(out.checkpoint(eager=True), timeline_path, "_bucket", "_span")
 
 
 def run_timeline_stream(spark: SparkSession, source: str, base: str,
                         files_per_batch: int = 1) -> DataFrame:
     """Consume every change file available in ``source``; return the timeline table."""
     changes = file_stream(spark, source, CHANGES_SCHEMA, files_per_batch)
-    drain(changes, lambda df, i: apply_changes(spark, df, i, base), f"{base}/_checkpoint",
-          "ticket_timeline_stream")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        apply_changes(spark, batch, batch_id, base)
+
+    drain(changes, handle, f"{base}/_checkpoint", "ticket_timeline_stream")
     return spark.read.parquet(f"{base}/timeline").select(*TIMELINE_COLUMNS)

@@ -80,3 +80,23 @@ def test_register_stream_equals_batch_and_replay(spark, scratch):
                    .select("serial_number", "company_name", "employee_markme", "description",
                            "leave", "loaded_batch").collect())
     assert again == streamed
+
+
+def test_incremental_timeline_with_replays(spark, scratch):
+    from tablewright.streaming.tickets import apply_changes
+    rows = random_log(seed=9, n_rows=300)
+    rows.sort(key=lambda r: r[2])
+    # Arrivals: mostly in time order, with late rows and repeats mixed into later batches.
+    batches = [rows[:100], rows[100:180] + rows[20:30], rows[180:] + rows[50:60]]
+    late = [r for r in rows if r[3] == "Comment"][:3]
+    batches[2] += late
+    base = os.path.join(scratch, "job")
+    for i, b in enumerate(batches):
+        df = spark.createDataFrame([(*r, None) for r in b], CHANGES_SCHEMA)
+        apply_changes(spark, df, i, base)
+        if i == 1:
+            apply_changes(spark, df, i, base)  # a replay of the same batch
+    streamed = spark.read.parquet(os.path.join(base, "timeline")).select(
+        "objectid", "restime", "hours", "status", "group_name", "assigned")
+    batch = timeline_of(spark.createDataFrame([(*r, None) for r in rows], CHANGES_SCHEMA))
+    assert sorted(streamed.collect()) == sorted(batch.collect())

@@ -6,6 +6,9 @@ ticket and by a 30-day span of the change time:
 * ``log``: the de-duplicated change log, also partitioned by the micro-batch that
   added the rows. A replayed batch overwrites exactly its own partitions.
 * ``timeline``: the timeline rows, with their epoch second ``_t``.
+* ``last_rows``: per ticket and span, the last timeline row's time and carried values;
+  a small index (one row per ticket and span) for finding a ticket's previous row
+  without reading its whole stored timeline.
 
 A micro-batch changes a ticket's timeline only from its earliest new change on: the
 rows before stay, except that the last of them (the "previous row") gets new hours.
@@ -44,7 +47,7 @@ def _write_partitions(df: DataFrame, path: str, *by: str) -> None:
 
 def apply_changes(spark: SparkSession, batch: DataFrame, batch_id: int, base: str) -> None:
     """Fold one micro-batch of exported changes into the log and the timeline."""
-    log_path, timeline_path = f"{base}/log", f"{base}/timeline"
+    log_path, timeline_path, index_path = f"{base}/log", f"{base}/timeline", f"{base}/last_rows"
     fresh = (batch.dropDuplicates(["change_id"])
              .withColumn("_bucket", _bucket()).withColumn("_span", _span(F.col("restime"))))
     # At most BUCKETS x spans pairs: a bounded broadcast used to prune every read.
@@ -66,13 +69,26 @@ def apply_changes(spark: SparkSession, batch: DataFrame, batch_id: int, base: st
     if starts.isEmpty():
         return
     buckets = starts.select("_bucket").distinct()
+    start_parts = starts.select("_bucket", _span(F.col("_tmin")).alias("_span")).distinct()
     current = read_if_exists(spark, timeline_path)
     carry = None
     if current is not None:
-        mine = (current.join(F.broadcast(buckets), "_bucket", "left_semi")
-                .join(starts.select("objectid", "_tmin"), "objectid"))
-        # The previous row of each touched ticket, with its carried values.
-        carry = (mine.where(F.col("_t") < F.col("_tmin")).groupBy("objectid")
+        # The index is written right after the timeline; after a crash between the two
+        # (first batch) the stored timeline itself serves as the index.
+        index = read_if_exists(spark, index_path)
+        if index is None:
+            index = current
+        # The previous row is either earlier in the span of the first new change ...
+        same_span = (current.join(F.broadcast(start_parts), ["_bucket", "_span"], "left_semi")
+                     .join(starts.select("objectid", "_tmin"), "objectid")
+                     .where(F.col("_t") < F.col("_tmin"))
+                     .select("objectid", "_t", "status", "group_name"))
+        # ... or the last row of an earlier span, found in the index.
+        older = (index.join(F.broadcast(buckets), "_bucket", "left_semi")
+                 .join(starts.select("objectid", "_tmin"), "objectid")
+                 .where(F.col("_span") < _span(F.col("_tmin")))
+                 .select("objectid", "_t", "status", "group_name"))
+        carry = (same_span.unionByName(older).groupBy("objectid")
                  .agg(F.max(F.struct("_t", "status", "group_name")).alias("_p"))
                  .select("objectid", F.col("_p._t").alias("_tprev"),
                          F.col("_p.status").alias("status"),
@@ -96,7 +112,9 @@ def apply_changes(spark: SparkSession, batch: DataFrame, batch_id: int, base: st
             "objectid", "_tmin", F.coalesce("_tprev", "_tmin").alias("_from"))
         # The previous row now runs until the first recomputed row.
         firsts = recomputed.groupBy("objectid").agg(F.min("_t").alias("_tnext"))
-        fixed = (mine.join(carry.select("objectid", "_tprev"), "objectid")
+        prev_parts = carry.select(_bucket().alias("_bucket"), _span(F.col("_tprev")).alias("_span")).distinct()
+        fixed = (current.join(F.broadcast(prev_parts), ["_bucket", "_span"], "left_semi")
+                 .join(carry.select("objectid", "_tprev"), "objectid")
                  .where(F.col("_t") == F.col("_tprev"))
                  .join(firsts, "objectid")
                  .withColumn("hours", (F.col("_tnext") - F.col("_t")).cast("double") / F.lit(3600.0))
@@ -109,9 +127,13 @@ def apply_changes(spark: SparkSession, batch: DataFrame, batch_id: int, base: st
                      .where(F.col("_from").isNull() | (F.col("_t") < F.col("_from")))
                      .select(*TIMELINE_COLUMNS, "_t"))
         merged = untouched.unionByName(changed)
-    out = merged.withColumn("_bucket", _bucket()).withColumn("_span", _span(F.col("_t")))
-    # Materialize before overwriting the partitions the merge was read from.
-    _write_partitions(out.checkpoint(eager=True), timeline_path, "_bucket", "_span")
+    out = (merged.withColumn("_bucket", _bucket()).withColumn("_span", _span(F.col("_t")))
+           .checkpoint(eager=True))  # materialized before its own partitions are overwritten
+    _write_partitions(out, timeline_path, "_bucket", "_span")
+    last_rows = (out.groupBy("objectid", "_bucket", "_span")
+                 .agg(F.max(F.struct("_t", "status", "group_name")).alias("_l"))
+                 .select("objectid", "_bucket", "_span", "_l.*"))
+    _write_partitions(last_rows, index_path, "_bucket", "_span")
 
 
 def run_timeline_stream(spark: SparkSession, source: str, base: str,

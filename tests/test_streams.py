@@ -100,3 +100,21 @@ def test_incremental_timeline_with_replays(spark, scratch):
         "objectid", "restime", "hours", "status", "group_name", "assigned")
     batch = timeline_of(spark.createDataFrame([(*r, None) for r in rows], CHANGES_SCHEMA))
     assert sorted(streamed.collect()) == sorted(batch.collect())
+
+
+def test_incremental_timeline_without_index(spark, scratch):
+    """State as left by a crash between the first timeline write and its index write."""
+    import shutil
+    from tablewright.streaming.tickets import apply_changes
+    rows = random_log(seed=13, n_rows=200)
+    first, second = rows[::2], rows[1::2]
+    base = os.path.join(scratch, "job")
+    apply_changes(spark, spark.createDataFrame([(*r, None) for r in first], CHANGES_SCHEMA), 0, base)
+    crashed = os.path.join(scratch, "crashed")
+    for part in ("log", "timeline"):
+        shutil.copytree(os.path.join(base, part), os.path.join(crashed, part))
+    apply_changes(spark, spark.createDataFrame([(*r, None) for r in second], CHANGES_SCHEMA), 1, crashed)
+    streamed = spark.read.parquet(os.path.join(crashed, "timeline")).select(
+        "objectid", "restime", "hours", "status", "group_name", "assigned")
+    batch = timeline_of(spark.createDataFrame([(*r, None) for r in rows], CHANGES_SCHEMA))
+    assert sorted(streamed.collect()) == sorted(batch.collect())

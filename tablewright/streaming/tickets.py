@@ -45,6 +45,13 @@ def _write_partitions(df: DataFrame, path: str, *by: str) -> None:
      .partitionBy(*by).parquet(path))
 
 
+def _last_rows(timeline: DataFrame) -> DataFrame:
+    """Per ticket and (bucket, span) partition: the last row's time and carried values."""
+    return (timeline.groupBy("objectid", "_bucket", "_span")
+            .agg(F.max(F.struct("_t", "status", "group_name")).alias("_l"))
+            .select("objectid", "_bucket", "_span", "_l.*"))
+
+
 def apply_changes(spark: SparkSession, batch: DataFrame, batch_id: int, base: str) -> None:
     """Fold one micro-batch of exported changes into the log and the timeline."""
     log_path, timeline_path, index_path = f"{base}/log", f"{base}/timeline", f"{base}/last_rows"
@@ -74,10 +81,11 @@ def apply_changes(spark: SparkSession, batch: DataFrame, batch_id: int, base: st
     carry = None
     if current is not None:
         # The index is written right after the timeline; after a crash between the two
-        # (first batch) the stored timeline itself serves as the index.
+        # in the first batch it is rebuilt in full from the stored timeline.
         index = read_if_exists(spark, index_path)
         if index is None:
-            index = current
+            _write_partitions(_last_rows(current), index_path, "_bucket", "_span")
+            index = spark.read.parquet(index_path)
         # The previous row is either earlier in the span of the first new change ...
         same_span = (current.join(F.broadcast(start_parts), ["_bucket", "_span"], "left_semi")
                      .join(starts.select("objectid", "_tmin"), "objectid")
@@ -130,10 +138,7 @@ def apply_changes(spark: SparkSession, batch: DataFrame, batch_id: int, base: st
     out = (merged.withColumn("_bucket", _bucket()).withColumn("_span", _span(F.col("_t")))
            .checkpoint(eager=True))  # materialized before its own partitions are overwritten
     _write_partitions(out, timeline_path, "_bucket", "_span")
-    last_rows = (out.groupBy("objectid", "_bucket", "_span")
-                 .agg(F.max(F.struct("_t", "status", "group_name")).alias("_l"))
-                 .select("objectid", "_bucket", "_span", "_l.*"))
-    _write_partitions(last_rows, index_path, "_bucket", "_span")
+    _write_partitions(_last_rows(out), index_path, "_bucket", "_span")
 
 
 def run_timeline_stream(spark: SparkSession, source: str, base: str,

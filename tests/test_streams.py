@@ -113,7 +113,9 @@ def test_incremental_timeline_without_index(spark, scratch):
     crashed = os.path.join(scratch, "crashed")
     for part in ("log", "timeline"):
         shutil.copytree(os.path.join(base, part), os.path.join(crashed, part))
-    apply_changes(spark, spark.createDataFrame([(*r, None) for r in second], CHANGES_SCHEMA), 1, crashed)
+    half = len(second) // 2
+    apply_changes(spark, spark.createDataFrame([(*r, None) for r in second[:half]], CHANGES_SCHEMA), 1, crashed)
+    apply_changes(spark, spark.createDataFrame([(*r, None) for r in second[half:]], CHANGES_SCHEMA), 2, crashed)
     streamed = spark.read.parquet(os.path.join(crashed, "timeline")).select(
         "objectid", "restime", "hours", "status", "group_name", "assigned")
     batch = timeline_of(spark.createDataFrame([(*r, None) for r in rows], CHANGES_SCHEMA))

@@ -128,3 +128,10 @@ def test_split_hot_tickets_match_reference(spark, small_dir):
     assert_same(tickets.status_means(internal), small_dir, tickets.MEAN_TIME_PER_STATE_SQL)
     numbers = tickets.ticket_change_numbers(spark, small_dir, chunk_rows=7)
     assert_same(numbers, small_dir, tickets.TICKET_CHANGE_NUMBERS_SQL)
+
+
+def test_command_line_runs_a_job(spark, small_dir, capsys):
+    from tablewright.__main__ import jobs, main
+    assert {"ticket_lifecycle", "clean_borrowers", "loan_progress", "weather_log"} <= set(jobs())
+    assert main(["ticket_lifecycle", small_dir]) == 0
+    assert "ticket_lifecycle:" in capsys.readouterr().out

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -35,9 +36,30 @@ def parse_date(c: Column | str, patterns: Sequence[str] = ("dd.MM.yyyy", "yyyy-M
     return expr
 
 
+_UTC_FIELDS = re.compile(r"(yyyy|MM|dd|HH|mm|ss)")
+
+
 def format_utc(ts: Column | str, pattern: str) -> Column:
-    """Format a timestamp as UTC wall-clock text, whatever the session time zone."""
-    return F.date_format(F.to_utc_timestamp(_col(ts), F.current_timezone()), pattern)
+    """Format a timestamp as UTC wall-clock text, whatever the session time zone.
+
+    ``pattern`` may use yyyy, MM, dd, HH, mm and ss; anything else is literal text. The
+    fields come from the epoch seconds by arithmetic (day number -> calendar date,
+    seconds of the day -> clock), so no zone rule, daylight saving included, takes part.
+    """
+    secs = F.unix_seconds(_col(ts))
+    days = F.floor(secs / F.lit(86400))
+    clock = secs - days * F.lit(86400)
+    day = F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int"))
+    fields = {
+        "yyyy": F.lpad(F.year(day).cast("string"), 4, "0"),
+        "MM": F.lpad(F.month(day).cast("string"), 2, "0"),
+        "dd": F.lpad(F.dayofmonth(day).cast("string"), 2, "0"),
+        "HH": F.lpad((clock / 3600).cast("int").cast("string"), 2, "0"),
+        "mm": F.lpad(((clock % 3600) / 60).cast("int").cast("string"), 2, "0"),
+        "ss": F.lpad((clock % 60).cast("int").cast("string"), 2, "0"),
+    }
+    parts = [fields[p] if p in fields else F.lit(p) for p in _UTC_FIELDS.split(pattern) if p]
+    return F.when(_col(ts).isNotNull(), F.concat(*parts))
 
 
 def utc_hour(ts: Column | str) -> Column:

@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +21,18 @@ def _typed(rows: DataFrame, at: Column) -> DataFrame:
     return typed.withColumn("dt", at).select(*CATALOG_COLUMNS)
 
 
+def _as_utc(at: str) -> str:
+    """A load time without an offset is UTC, whatever the session time zone."""
+    return at if re.search(r"(Z|[+-][0-9]{2}:?[0-9]{2})$", at.strip()) else at.strip() + "Z"
+
+
 def load_catalog(spark: SparkSession, folder: str, at: str | None = None,
                  out: str | None = None) -> DataFrame:
     """Overwrite the catalogue with the typed base rows, append sheet rows titled exactly
-    'news', stamp all with ``at`` (a UTC timestamp text; the current time when omitted)
+    'news', stamp all with ``at`` (timestamp text, UTC unless it carries an offset; the
+    current time when omitted)
     and return the table. A rerun with the same ``at`` gives the same table."""
-    stamp = (F.lit(at).cast("timestamp") if at is not None else F.current_timestamp())
+    stamp = (F.lit(_as_utc(at)).cast("timestamp") if at is not None else F.current_timestamp())
     rows = read_table(spark, folder, "catalog_rows")
     target = out or job_path(spark, folder, "catalog")
     write_table(_typed(rows.where(F.col("origin") == "base"), stamp), target, "overwrite")

@@ -36,6 +36,14 @@ NUMERIC_VARIANT = r"^(DECIMAL|DOUBLE|FLOAT|BIGINT|INT|SMALLINT|TINYINT)"
 READING_COLUMNS = ["reading_id", "city", "temperature_c", "utc_time", "time_zone"]
 
 
+SPAN_SECONDS = 30 * 86400
+
+
+def reading_span(ts: str) -> Column:
+    """30-day span of a timestamp, the partition key of the reading logs."""
+    return F.floor(F.unix_seconds(F.col(ts)) / F.lit(SPAN_SECONDS)).cast("long")
+
+
 def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Landed payloads with the declared schema."""
     return spark.read.schema(PAYLOAD_SCHEMA).parquet(table_path(folder, "weather_payloads"))
@@ -118,21 +126,21 @@ def append_readings(spark: SparkSession, new: DataFrame, target: str) -> DataFra
     """Insert readings whose (polled city, time) is not yet in the log, numbering them after
     the log's highest id in (time, payload_id) order. A rerun inserts nothing.
 
-    The log is partitioned by month, so the check against stored readings reads only the
-    months present in ``new``.
+    The log is partitioned by 30-day span of the reading time (a zone-free key), so the
+    check against stored readings reads only the spans present in ``new``.
     """
-    new = new.withColumn("_month", F.date_format("utc_time", "yyyy-MM"))
+    new = new.withColumn("_span", reading_span("utc_time"))
     existing = read_if_exists(spark, target)
     if existing is not None:
-        months = new.select("_month").distinct()
-        stored = existing.join(F.broadcast(months), "_month", "left_semi").select("polled_city", "utc_time")
+        spans = new.select("_span").distinct()
+        stored = existing.join(F.broadcast(spans), "_span", "left_semi").select("polled_city", "utc_time")
         new = new.join(stored, ["polled_city", "utc_time"], "left_anti")
         top = existing.select(F.coalesce(F.max("reading_id"), F.lit(0))).scalar()
     else:
         top = F.lit(0)
     numbered = assign_ids(new, ["utc_time", "payload_id"], start_after=top, out="reading_id")
-    numbered = numbered.select(*READING_COLUMNS, "polled_city", "payload_id", "_month").checkpoint(eager=True)
-    numbered.repartition("_month").write.mode("append").partitionBy("_month").parquet(target)
+    numbered = numbered.select(*READING_COLUMNS, "polled_city", "payload_id", "_span").checkpoint(eager=True)
+    numbered.repartition("_span").write.mode("append").partitionBy("_span").parquet(target)
     return spark.read.parquet(target)
 
 

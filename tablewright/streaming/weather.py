@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.plans.weather import (PAYLOAD_SCHEMA, READING_COLUMNS, append_readings,
-                                       readings, rejects, route)
+from tablewright.plans.weather import (PAYLOAD_SCHEMA, READING_COLUMNS, reading_span,
+                                       append_readings, readings, rejects, route)
 from tablewright.session import read_if_exists
 from tablewright.streaming.runner import drain, file_stream
 
@@ -36,20 +36,20 @@ def run_readings_stream(spark: SparkSession, source: str, base: str,
 def run_route_stream(spark: SparkSession, source: str, base: str,
                      files_per_batch: int = 1) -> DataFrame:
     """Route each new reading to ``routes/label=warm`` or ``routes/label=cold`` (each
-    partitioned by month, which also prunes the check for redeliveries)."""
+    partitioned by 30-day span, which also prunes the check for redeliveries)."""
     payloads = file_stream(spark, source, PAYLOAD_SCHEMA, files_per_batch)
     target = f"{base}/routes"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = readings(batch).withColumn("_month", F.date_format("utc_time", "yyyy-MM"))
+        new = readings(batch).withColumn("_span", reading_span("utc_time"))
         stored = read_if_exists(spark, target)
         if stored is not None:
-            months = new.select("_month").distinct()
-            seen = stored.join(F.broadcast(months), "_month", "left_semi").select("polled_city", "utc_time")
+            spans = new.select("_span").distinct()
+            seen = stored.join(F.broadcast(spans), "_span", "left_semi").select("polled_city", "utc_time")
             new = new.join(seen, ["polled_city", "utc_time"], "left_anti")
-        labelled = route(new).select("city", "utc_time", "temperature_c", "polled_city", "label", "_month")
-        (labelled.checkpoint(eager=True).repartition("label", "_month").write.mode("append")
-         .partitionBy("label", "_month").parquet(target))
+        labelled = route(new).select("city", "utc_time", "temperature_c", "polled_city", "label", "_span")
+        (labelled.checkpoint(eager=True).repartition("label", "_span").write.mode("append")
+         .partitionBy("label", "_span").parquet(target))
 
     drain(payloads, handle, f"{base}/_checkpoint", "stream_route")
     return spark.read.parquet(target).select("city", "utc_time", "temperature_c", "label")

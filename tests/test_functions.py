@@ -74,10 +74,14 @@ def test_recode_default_covers_null_and_spellings(spark):
 
 def test_format_utc_ignores_session_zone(spark):
     from tablewright.functions import format_utc
-    df = spark.createDataFrame([(0,)], "t long").select(F.timestamp_seconds("t").alias("ts"))
+    # 2024-03-10 02:00 UTC (a New York spring-forward day) and a time before 1970.
+    df = spark.createDataFrame([(0,), (1710036000,), (-1,), (None,)], "t long").select(
+        F.timestamp_seconds("t").alias("ts"))
     old = spark.conf.get("spark.sql.session.timeZone")
     try:
-        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
-        assert df.select(format_utc("ts", "yyyy-MM-dd HH:mm")).first()[0] == "1970-01-01 00:00"
+        for zone in ("Asia/Kolkata", "America/New_York", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = [r[0] for r in df.select(format_utc("ts", "yyyy-MM-dd HH:mm:ss")).collect()]
+            assert got == ["1970-01-01 00:00:00", "2024-03-10 02:00:00", "1969-12-31 23:59:59", None]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)

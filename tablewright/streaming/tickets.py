@@ -27,7 +27,10 @@ from tablewright.plans.tickets import CHANGES_SCHEMA, TIMELINE_COLUMNS, TRACKED_
 from tablewright.session import read_if_exists
 from tablewright.streaming.runner import drain, file_stream
 
-BUCKETS = 64
+# A micro-batch usually touches tickets in every bucket, so the data rewritten per batch
+# is set by the span length (everything from the earliest change on); more buckets would
+# only add folders.
+BUCKETS = 16
 SPAN_SECONDS = 30 * 86400
 
 

@@ -11,8 +11,8 @@ over, so suffixes are first thinned out without losing any match:
    sorting: multikey sorting to a shallow depth, then blind tries for the groups that still
    agree. Equal windows end up in one leaf, and all but its earliest document lose them.
 
-Between these steps documents are handled in blocks of a few megabytes, and anchors travel as
-arrays of one row per block, not as one row each.
+Between these steps documents are handled in blocks of some megabytes, and anchors travel
+packed, one row for each block and bucket, not one row each.
 """
 
 from __future__ import annotations
@@ -35,14 +35,47 @@ _PLACE = np.uint64(2 ** 28 - 1)
 _NEVER = np.uint64(2 ** 64 - 1)
 SHALLOW = (0, 8)  # offsets of the 8-byte keys of the first sorting phase
 DEEP = (16, 24, 32, 40, LENGTH - 8)
-# Suffixes sorted at a time in one task.
-SORTED_AT_ONCE = 1_000_000
+# Contexts (of at most 84 bytes and 35 windows) whose suffixes a task sorts at a time.
+CONTEXTS_AT_ONCE = 20_000
 
-_GRAMS = "bucket int, doc array<long>, block array<int>, count array<int>, gram array<long>, at array<int>"
-_PLACES = "block int, doc array<long>, at array<int>"
-_CONTEXTS = ("bucket int, doc array<long>, text_key array<long>, block array<int>, at array<int>, size array<int>, "
-             "gram array<long>, body binary")
-_SPANS = "block int, doc array<long>, text_key array<long>, start array<int>, stop array<int>"
+# What travels between the steps, packed. ``row`` numbers the texts of a block.
+_GRAM = np.dtype([("doc", "i8"), ("block", "i4"), ("at", "i4"), ("gram", "u4")])
+_ANCHOR = np.dtype([("doc", "i8"), ("at", "i4")])
+_CONTEXT = np.dtype([("doc", "i8"), ("row", "i4"), ("at", "i4"), ("size", "u1"), ("anchor", "u1")])
+_SPAN = np.dtype([("row", "i4"), ("start", "i4"), ("stop", "i4")])
+
+
+def compressed(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def expanded(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+
+
+def packed(kind: np.dtype, **columns: np.ndarray) -> np.ndarray:
+    rows = np.empty(len(next(iter(columns.values()))), kind)
+    for name, values in columns.items():
+        rows[name] = values
+    return rows
+
+
+def to_blob(rows: np.ndarray) -> bytes:
+    """Rows as compressed byte planes: all first bytes, all second bytes and so on."""
+    return compressed(rows.view(np.uint8).reshape(len(rows), rows.itemsize).T.tobytes())
+
+
+def from_blobs(blobs: list[bytes], kind: np.dtype) -> np.ndarray:
+    parts = [np.frombuffer(expanded(blob), np.uint8).reshape(kind.itemsize, -1).T for blob in blobs]
+    return np.concatenate([np.zeros(0, kind), *(np.ascontiguousarray(part).view(kind)[:, 0] for part in parts)])
+
+
+def dealt(rows: np.ndarray, target: np.ndarray, name: str) -> pa.RecordBatch:
+    """One record (target, payload) for each value of ``target``."""
+    order = np.argsort(target, kind="stable")
+    used, starts = np.unique(target[order], return_index=True)
+    blobs = [to_blob(rows[part]) for part in np.split(order, starts[1:])] if len(used) else []
+    return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(blobs, pa.binary())], [name, "payload"])
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -67,64 +100,31 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return place[turns], hashed[place[turns]], windows[turns], windows[np.append(turns[1:], len(windows)) - 1][:len(turns)]
 
 
-def _lists(values: np.ndarray, ends: np.ndarray, kind: pa.DataType) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, kind))
-
-
 def _emit_grams(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = []
+            parts, targets = [], []
             for rows, data, offsets in text_slices(batch):
                 place, gram, _, _ = anchors(data, offsets)
                 text = np.searchsorted(offsets, place, "right") - 1
-                parts.append((rows.column("doc_id").to_numpy()[text], rows.column("block").to_numpy()[text],
-                              gram, place - offsets[text]))
-            doc, block, gram, at = (np.concatenate(x) for x in zip(*parts)) if parts else [np.zeros(0, np.int64)] * 4
-            if not len(doc):
-                continue
-            bucket = (gram.astype(np.uint64) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            doc, block, gram, at, bucket = (x[order] for x in (doc, block, gram, at, bucket))
-            # Each document is named once for all its anchors in a bucket.
-            heads = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (bucket[1:] != bucket[:-1])]))
-            used, starts = np.unique(bucket, return_index=True)
-            by_anchor, by_doc = np.append(starts, len(doc)), np.searchsorted(heads, np.append(starts, len(doc)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(used, pa.int32()), _lists(doc[heads], by_doc, pa.int64()), _lists(block[heads], by_doc, pa.int32()),
-                 _lists(np.diff(np.append(heads, len(doc))), by_doc, pa.int32()),
-                 _lists((gram // np.uint64(buckets)).astype(np.uint32), by_anchor, pa.int64()), _lists(at, by_anchor, pa.int32())],
-                ["bucket", "doc", "block", "count", "gram", "at"])
+                targets.append((gram % np.uint64(buckets)).astype(np.int32))
+                parts.append(packed(_GRAM, doc=rows.column("doc_id").to_numpy()[text], block=rows.column("block").to_numpy()[text],
+                                    at=place - offsets[text], gram=gram // np.uint64(buckets) & np.uint64(0xFFFFFFFF)))
+            if parts:
+                yield dealt(np.concatenate(parts), np.concatenate(targets), "bucket")
     return run
 
 
-def _column(batches: list[pa.RecordBatch], name: str) -> np.ndarray:
-    return np.concatenate([np.zeros(0, np.int64), *(b.column(name).flatten().to_numpy(zero_copy_only=False) for b in batches)])
-
-
-def _by_block(block: np.ndarray, columns: dict[str, tuple[np.ndarray, pa.DataType]]) -> pa.RecordBatch:
-    order = np.argsort(block, kind="stable")
-    used, starts = np.unique(block[order], return_index=True)
-    ends = np.append(starts, len(block))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(used, pa.int32()), *(_lists(values[order], ends, kind) for values, kind in columns.values())], ["block", *columns])
-
-
 def _shared_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Where the grams stand that occur in more than one document."""
-    rows = [batch for batch in batches if batch.num_rows]
-    if not rows:
-        return
-    count = _column(rows, "count")
-    doc, block = np.repeat(_column(rows, "doc"), count), np.repeat(_column(rows, "block"), count)
-    bucket = np.concatenate([np.repeat(b.column("bucket").to_numpy(), b.column("gram").value_lengths().to_numpy()) for b in rows])
-    gram = bucket.astype(np.int64) << 32 | _column(rows, "gram")
-    order = np.argsort(gram, kind="stable")
-    starts = np.flatnonzero(np.concatenate([[True], np.diff(gram[order]) != 0]))
-    several = np.minimum.reduceat(doc[order], starts) != np.maximum.reduceat(doc[order], starts)
-    kept = order[np.repeat(several, np.diff(np.append(starts, len(order))))]
-    if len(kept):
-        yield _by_block(block[kept], {"doc": (doc[kept], pa.int64()), "at": (_column(rows, "at")[kept], pa.int32())})
+    rows = from_blobs([blob for batch in batches for blob in batch.column("payload").to_pylist()], _GRAM)
+    order = np.argsort(rows["gram"], kind="stable")
+    gram, doc = rows["gram"][order], rows["doc"][order]
+    if len(rows):
+        starts = np.flatnonzero(np.concatenate([[True], gram[1:] != gram[:-1]]))
+        several = np.minimum.reduceat(doc, starts) != np.maximum.reduceat(doc, starts)
+        kept = rows[np.sort(order[np.repeat(several, np.diff(np.append(starts, len(order))))])]
+        yield dealt(packed(_ANCHOR, doc=kept["doc"], at=kept["at"]), kept["block"], "block")
 
 
 def _prefix_hash(body: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
@@ -139,56 +139,64 @@ def _pieces(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.n
     return data[np.repeat(start - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)], ends - size
 
 
+def _row_numbers(texts: pa.Table) -> np.ndarray:
+    """A number for each text of a block, the same for repeated rows and in every step."""
+    doc, key = texts.column("doc_id"), texts.column("text_key").to_numpy()
+    columns = [key, doc.fill_null(0).to_numpy(), doc.is_null().to_numpy()]
+    order = np.lexsort(columns)
+    fresh = np.any([np.diff(column[order], prepend=column[order][:1]) != 0 for column in columns], axis=0)
+    numbers = np.empty(len(order), np.int64)
+    numbers[order] = np.cumsum(fresh)
+    return numbers
+
+
 def _emit_contexts(buckets: int):
+    schema = pa.schema([("bucket", pa.int32()), ("block", pa.int32()), ("payload", pa.binary()), ("body", pa.binary())])
+
     def run(texts: pa.Table, places: pa.Table) -> pa.Table:
-        schema = pa.schema([("bucket", pa.int32())] + [(c, pa.list_(t)) for c, t in (
-            ("doc", pa.int64()), ("text_key", pa.int64()), ("block", pa.int32()), ("at", pa.int32()), ("size", pa.int32()),
-            ("gram", pa.int64()))] + [("body", pa.binary())])
+        wanted = np.sort(from_blobs(places.column("payload").to_pylist(), _ANCHOR), order=["doc", "at"])
+        ids = np.unique(wanted["doc"])
+        marks = np.searchsorted(ids, wanted["doc"]) << 32 | wanted["at"]
         found = []
-        wanted = places.combine_chunks().to_batches()
-        docs, at = _column(wanted, "doc"), _column(wanted, "at")
-        order = np.lexsort((at, docs))
-        docs, at = docs[order], at[order]
-        ids = np.unique(docs)
-        marks = np.searchsorted(ids, docs) << 32 | at
+        texts = texts.append_column("row", pa.array(_row_numbers(texts)))
         for batch in texts.combine_chunks().to_batches() if len(marks) else []:
             for rows, data, offsets in text_slices(batch):
                 place, gram, first, last = anchors(data, offsets)
-                if not len(place):
-                    continue
                 text = np.searchsorted(offsets, place, "right") - 1
-                doc = rows.column("doc_id").to_numpy(zero_copy_only=False)[text]
+                doc = rows.column("doc_id").fill_null(0).to_numpy()[text]
                 known = np.minimum(np.searchsorted(ids, doc), len(ids) - 1)
                 mark = known << 32 | place - offsets[text]
                 near = np.minimum(np.searchsorted(marks, mark), len(marks) - 1)
-                kept = np.flatnonzero((marks[near] == mark) & (ids[known] == doc))
-                start, size = first[kept], last[kept] + LENGTH - first[kept]
-                body, _ = _pieces(data, start, size)
-                found.append((doc[kept].astype(np.int64), rows.column("text_key").to_numpy()[text[kept]], start - offsets[text[kept]], size,
-                              gram[kept], body, _prefix_hash(data, start, start + size)))
+                missing = rows.column("doc_id").is_null().to_numpy(zero_copy_only=False)[text]
+                kept = np.flatnonzero((marks[near] == mark) & (ids[known] == doc) & ~missing)
+                start, stop = first[kept], last[kept] + LENGTH
+                found.append((packed(_CONTEXT, doc=doc[kept], row=rows.column("row").to_numpy()[text[kept]], size=stop - start,
+                                     at=start - offsets[text[kept]], anchor=place[kept] - start),
+                              gram[kept], _pieces(data, start, stop - start)[0], _prefix_hash(data, start, stop)))
         if not found:
             return schema.empty_table()
-        doc, key, at, size, gram, body, whole = (np.concatenate(x) for x in zip(*found))
-        block = int(wanted[0].column("block")[0].as_py())
-        # Of equal contexts only the earliest document must be looked at further; the others are repeats.
-        earliest = _earliest(whole, doc)
-        repeat = doc > earliest
-        # They still travel with the rest, spread by block, to be returned with it.
-        bucket = np.where(repeat, -1 - block, (gram % np.uint64(buckets)).astype(np.int64))
+        context, gram, body, whole = (np.concatenate(x) for x in zip(*found))
+        block = int(texts.column("block")[0].as_py())
+        # Of equal contexts only the earliest document's must be looked at further.
+        repeat = context["doc"] > _earliest(whole, context["doc"])
+        # The others are settled; they travel along, spread by block, to be returned with the rest.
+        records = [(-1 - block, block, to_blob(_spans(context[repeat], 0, context["size"][repeat])), None)] if repeat.any() else []
+        begins = np.cumsum(context["size"], dtype=np.int64) - context["size"]
+        bucket = np.where(repeat, -1, (gram % np.uint64(buckets)).astype(np.int64))
         order = np.argsort(bucket, kind="stable")
-        begins = np.cumsum(size) - size
-        sorted_body, _ = _pieces(body, begins[order], size[order])
         used, starts = np.unique(bucket[order], return_index=True)
-        ends = np.append(starts, len(order))
-        cuts = np.concatenate([[0], np.cumsum(size[order])])[ends]
-        bodies = [b"" if b < 0 else sorted_body[i:j].tobytes() for b, i, j in zip(used.tolist(), cuts[:-1].tolist(), cuts[1:].tolist())]
-        lists = [_lists(x[order], ends, t) for x, t in (
-            (doc, pa.int64()), (key, pa.int64()), (np.full(len(doc), block), pa.int32()), (at, pa.int32()), (size, pa.int32()),
-            (gram.view(np.int64), pa.int64()))]
-        return pa.Table.from_arrays([pa.array(used, pa.int32()), *lists, pa.array(bodies, pa.binary())], schema=schema)
+        for target, part in zip(used.tolist(), np.split(order, starts[1:])):
+            if target >= 0:
+                own, _ = _pieces(body, begins[part], context["size"][part].astype(np.int64))
+                records.append((target, block, to_blob(context[part]), compressed(own.tobytes())))
+        return pa.Table.from_arrays([pa.array(x, t) for x, t in zip(zip(*records), schema.types)], schema=schema)
     return run
 
 
+def _spans(context: np.ndarray, low: np.ndarray | int, high: np.ndarray) -> np.ndarray:
+    return packed(_SPAN, row=context["row"], start=context["at"] + low, stop=context["at"] + high)
+
+
 def _earliest(group: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """For each element the smallest doc of its group."""
     order = np.argsort(group, kind="stable")
@@ -238,72 +246,67 @@ def equal_suffixes(body: np.ndarray, start: np.ndarray) -> np.ndarray:
     return group
 
 
-def _repeated(doc: np.ndarray, gram: np.ndarray, size: np.ndarray, start: np.ndarray, body: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _repeated(context: np.ndarray, body: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(context, from, to) of the bytes in each context that an earlier document has as well."""
-    whole = _prefix_hash(body, start, start + size)
-    earliest = _earliest(whole, doc)
-    later = np.flatnonzero(doc > earliest)
+    size = context["size"].astype(np.int64)
+    start = np.cumsum(size) - size
+    whole, gram = np.empty(len(size), np.uint64), np.empty(len(size), np.uint64)
+    for i in range(0, len(size), CONTEXTS_AT_ONCE):
+        part = slice(i, i + CONTEXTS_AT_ONCE)
+        own = body[start[i]:start[part][-1] + size[part][-1]]
+        begins, anchor = start[part] - start[i], context["anchor"][part]
+        whole[part] = _prefix_hash(own, begins, begins + size[part])
+        gram[part] = _prefix_hash(own, begins + anchor, begins + anchor + GRAM)
+    earliest = _earliest(whole, context["doc"])
+    later = np.flatnonzero(context["doc"] > earliest)
     yield later, np.zeros(len(later), np.int64), size[later]
-    first = np.flatnonzero(doc == earliest)
-    order = first[np.lexsort((whole[first], gram[first]))]
-    fresh = np.concatenate([[True], gram[order][1:] != gram[order][:-1]])[:len(order)]
-    windows = np.cumsum(size[order] - LENGTH + 1)
+    first = np.flatnonzero(context["doc"] == earliest)
+    order = first[np.argsort(gram[first], kind="stable")]
+    # Equal windows have equal grams, so a part may end wherever the gram changes.
+    ends = np.append(np.flatnonzero(gram[order][1:] != gram[order][:-1]) + 1, len(order))
     at = 0
     while at < len(order):
-        # Up to the end of the gram in which the limit is reached.
-        stop = int(np.searchsorted(windows, (windows[at - 1] if at else 0) + SORTED_AT_ONCE))
-        more = np.flatnonzero(fresh[min(stop + 1, len(order)):])
-        stop = min(stop + 1, len(order)) + int(more[0]) if len(more) else len(order)
+        stop = int(ends[np.searchsorted(ends, min(at + CONTEXTS_AT_ONCE, len(order)))])
         part = order[at:stop]
         at = stop
+        own, begins = _pieces(body, start[part], size[part])
         count = size[part] - LENGTH + 1
         owner = np.repeat(np.arange(len(part)), count)
         shift = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-        groups = equal_suffixes(body, start[part][owner] + shift)
-        hit = np.flatnonzero(doc[part][owner] > _earliest(groups, doc[part][owner]))
+        doc = context["doc"][part][owner]
+        hit = np.flatnonzero(doc > _earliest(equal_suffixes(own, begins[owner] + shift), doc))
         if len(hit):
-            runs = np.concatenate([[True], (np.diff(hit) != 1) | (np.diff(owner[hit]) != 0)])
-            heads = np.flatnonzero(runs)
+            heads = np.flatnonzero(np.concatenate([[True], (np.diff(hit) != 1) | (np.diff(owner[hit]) != 0)]))
             tails = np.append(heads[1:], len(hit)) - 1
             yield part[owner[hit[heads]]], shift[hit[heads]], shift[hit[tails]] + LENGTH
 
 
 def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = [batch for batch in batches if batch.num_rows]
-    if not rows:
-        return
-    doc, key, block, at, size, gram = (_column(rows, c) for c in ("doc", "text_key", "block", "at", "size", "gram"))
-    bucket = np.concatenate([np.repeat(b.column("bucket").to_numpy(), b.column("doc").value_lengths().to_numpy()) for b in rows])
-    settled = bucket < 0
-    body = np.frombuffer(b"".join(x for b in rows for x in b.column("body").to_pylist()), np.uint8)
-    del rows
-    start = np.cumsum(np.where(settled, 0, size)) - np.where(settled, 0, size)
-    spans = [(np.flatnonzero(settled), np.zeros(settled.sum(), np.int64), size[settled])]
-    unsettled = np.flatnonzero(~settled)
-    if len(unsettled):
-        spans += [(unsettled[i], a, b) for i, a, b in
-                  _repeated(*(x[unsettled] for x in (doc, gram, size, start)), body)]
-    context, low, high = (np.concatenate(x) for x in zip(*spans))
-    if len(context):
-        yield _by_block(block[context], {
-            "doc": (doc[context], pa.int64()), "text_key": (key[context], pa.int64()),
-            "start": (at[context] + low, pa.int32()), "stop": (at[context] + high, pa.int32())})
+    blocks, payloads, bodies = [], [], []
+    for batch in batches:
+        settled = batch.filter(batch.column("body").is_null())
+        yield settled.select(["block", "payload"])
+        for block, payload, body in zip(*(batch.filter(batch.column("body").is_valid()).column(c).to_pylist() for c in ("block", "payload", "body"))):
+            payloads.append(payload)
+            bodies.append(expanded(body))
+            blocks.append((block, len(from_blobs([payload], _CONTEXT))))
+    if blocks:
+        context, body = from_blobs(payloads, _CONTEXT), np.frombuffer(b"".join(bodies), np.uint8)
+        del payloads, bodies
+        block = np.repeat(*np.array(blocks).T)
+        which, low, high = (np.concatenate(x) for x in zip(*_repeated(context, body)))
+        yield dealt(_spans(context[which], low, high), block[which], "block")
 
 
 def _cut(texts: pa.Table, spans: pa.Table) -> pa.Table:
-    found = spans.combine_chunks().to_batches()
-    doc, key, start, stop = (_column(found, c) for c in ("doc", "text_key", "start", "stop"))
-    order = np.lexsort((start, key, doc))
-    doc, key, start, stop = (x[order] for x in (doc, key, start, stop))
-    heads = np.flatnonzero(np.concatenate([[True], (np.diff(doc) != 0) | (np.diff(key) != 0)]))[:len(doc)]
-    ends = np.append(heads[1:], len(doc))
-    where = {(d, k): (i, j) for d, k, i, j in zip(doc[heads].tolist(), key[heads].tolist(), heads.tolist(), ends.tolist())}
+    found = np.sort(from_blobs(spans.column("payload").to_pylist(), _SPAN), order=["row", "start"])
+    numbers = _row_numbers(texts)
+    first, last = (np.searchsorted(found["row"], numbers, side) for side in ("left", "right"))
     kept, removed = [], []
-    for one, text_key, text in zip(*(texts.column(c).to_pylist() for c in ("doc_id", "text_key", "text"))):
+    for text, i, j in zip(texts.column("text").to_pylist(), first.tolist(), last.tolist()):
         data = (text or "").encode()
-        i, j = where.get((one, text_key), (0, 0))
         runs: list[list[int]] = []
-        for low, high in zip(start[i:j].tolist(), stop[i:j].tolist()):
+        for low, high in zip(found["start"][i:j].tolist(), found["stop"][i:j].tolist()):
             if runs and low <= runs[-1][1]:
                 runs[-1][1] = max(runs[-1][1], high)
             else:
@@ -325,14 +328,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     takes none from others. Other columns are ignored.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = 8 * partitions
+    blocks = 4 * partitions
     texts = docs.select(F.coalesce(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"), F.lit(0)).alias("block"),
                         "doc_id", F.xxhash64("text").alias("text_key"), "text")
-    grams = texts.where("doc_id is not null").mapInArrow(_emit_grams(partitions), _GRAMS)
-    places = grams.repartitionById(partitions, F.col("bucket")).mapInArrow(_shared_grams, _PLACES)
+    grams = texts.where("doc_id is not null").mapInArrow(_emit_grams(partitions), "bucket int, payload binary")
+    places = grams.repartitionById(partitions, F.col("bucket")).mapInArrow(_shared_grams, "block int, payload binary")
     by_block = texts.groupBy("block")
-    contexts = by_block.cogroup(places.groupBy("block")).applyInArrow(_emit_contexts(partitions), _CONTEXTS)
-    spans = contexts.repartitionById(partitions, F.pmod("bucket", F.lit(partitions))).mapInArrow(_find_repeats, _SPANS)
+    contexts = by_block.cogroup(places.groupBy("block")).applyInArrow(
+        _emit_contexts(partitions), "bucket int, block int, payload binary, body binary")
+    spans = contexts.repartitionById(partitions, F.pmod("bucket", F.lit(partitions))).mapInArrow(_find_repeats, "block int, payload binary")
     return by_block.cogroup(spans.groupBy("block")).applyInArrow(
         _cut, "doc_id long, kept binary, removed array<struct<start: int, stop: int>>")
 

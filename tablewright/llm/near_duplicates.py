@@ -9,8 +9,10 @@ on the full shingle sets.
 
 Groups of any size stay cheap. Equal sets are one node. A bucket first compares its members
 with one hub only, the member that shares most buckets with others, which in a family of
-copies is the one nearest to all. Members of one bucket that this left in different groups
-are then compared with each other, so no link between different texts is lost.
+copies is the one nearest to all. Where that leaves a family in several parts, members of
+different parts are compared with each other in full, in square cells of bounded size that
+return one link for each part they join. So no link between different texts is lost, and no
+list of all pairs is ever made.
 """
 
 from __future__ import annotations
@@ -32,6 +34,12 @@ MANTISSA_BITS = 10
 # The estimate has a standard error of at most 0.045 with 128 registers. Pairs estimated
 # this far below the wanted similarity are not compared in full.
 ESTIMATE_MARGIN = 0.2
+# A hub's family are the members estimated to be at least this near to it. By the triangle
+# inequality a member further off than ``APART`` can be linked to others outside the family.
+FAMILY = 0.4
+APART = 0.65
+# Members of a family that one cell compares with as many others.
+CELL = 1000
 
 _SEEDS = mixed(np.arange(1, 2 * REGISTERS + 1, dtype=np.uint64)).astype(np.uint32)
 _SKETCH_SCHEMA = "doc_id long, text_key long, n_shingles long, node long, registers binary"
@@ -88,17 +96,14 @@ def _sketches(size: int):
     return run
 
 
-def _near_by_estimate(floor: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+def _estimated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
             a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS)
                     for c in ("registers_a", "registers_b"))
             n, m = (batch.column(c).to_numpy().astype(float) for c in ("n_a", "n_b"))
-            near = (estimate_jaccard(a, b, n, m) >= floor) & (np.minimum(n, m) >= floor * np.maximum(n, m))
-            yield batch.select(["a", "b"]).filter(pa.array(near))
-    return run
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(estimate_jaccard(a, b, n, m))],
+                                             ["a", "b", "estimate"])
 
 
 def _linked(size: int, percent: int):
@@ -117,6 +122,30 @@ def _linked(size: int, percent: int):
     return run
 
 
+def _links_between_parts(size: int, percent: int):
+    """For a cell of a family: links (a, b) that join different parts, one for each text and part."""
+    def run(rows: pa.Table) -> pa.Table:
+        node, part = rows.column("node").to_numpy(), rows.column("part").to_numpy()
+        parts, sizes = np.unique(part, return_counts=True)
+        found: list[tuple[int, int]] = []
+        if len(parts) > 1:
+            sets = [shingles[i:j] for batch in rows.combine_chunks().to_batches() for _, data, offsets in text_slices(batch)
+                    for shingles, ends in [distinct_shingles(data, offsets, size)]
+                    for i, j in zip(ends[:-1].tolist(), ends[1:].tolist())]
+            lengths = np.array([len(x) for x in sets])
+            starts = np.cumsum(lengths) - lengths
+            words, number = np.unique(np.concatenate(sets), return_inverse=True)
+            # The largest part is only compared with the others.
+            for x in np.flatnonzero(part != parts[np.argmax(sizes)]).tolist():
+                own = np.zeros(len(words), np.int32)
+                own[number[starts[x]:starts[x] + lengths[x]]] = 1
+                both = np.add.reduceat(own[number], starts)
+                linked = np.flatnonzero((100 * both >= percent * (lengths + lengths[x] - both)) & (part != part[x]))
+                found += [(int(node[x]), int(node[linked[i]])) for i in np.unique(part[linked], return_index=True)[1]]
+        return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())})
+    return run
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``size``-word shingles overlap by ``percent`` or more.
 
@@ -141,35 +170,34 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     known = nodes.join(shared.select("node").distinct(), "node", "left_semi").checkpoint()
     wanted = known.select("node", "text_key")
     bodies = (texts.join(wanted, "text_key").groupBy("node").agg(F.min("text").alias("text"))).checkpoint()
-    floor = percent / 100 - ESTIMATE_MARGIN
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        for side in "ab":
-            pairs = pairs.join(known.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"),
-                                            F.col("registers").alias(f"registers_{side}")), side)
-        near = pairs.mapInArrow(_near_by_estimate(floor), "a long, b long")
-        for side in "ab":
-            near = near.join(bodies.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}")), side)
-        return near.mapInArrow(_linked(size, percent), "a long, b long").checkpoint()
 
     central = shared.groupBy("node").agg(F.sum("members").alias("weight"))
     hubs = (shared.join(central, "node").groupBy("bucket")
             .agg(F.max(F.struct("weight", "node"))["node"].alias("hub")))
-    to_hub = shared.join(hubs, "bucket").where("node <> hub").select(
-        F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
-    links = confirmed(to_hub)
-
-    found = connected_components(links)
-    placed = shared.join(found, "node", "left").select(
-        "bucket", "node", F.coalesce("component", "node").alias("part"))
-    split = (placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-             .where("low <> high").select("bucket"))
-    open_buckets = placed.join(split, "bucket").checkpoint()
-    across = (open_buckets.alias("x").join(open_buckets.alias("y"), "bucket")
-              .where("x.part < y.part")
-              .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"))
-              .distinct().join(to_hub, ["a", "b"], "left_anti"))
-    groups = connected_components(links.union(confirmed(across)))
+    to_hub = shared.join(hubs, "bucket").where("node <> hub").select("bucket", F.col("node").alias("a"), F.col("hub").alias("b"))
+    pairs = to_hub.select("a", "b").distinct()
+    for side in "ab":
+        pairs = pairs.join(known.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"),
+                                        F.col("registers").alias(f"registers_{side}")), side)
+    near = pairs.mapInArrow(_estimated, "a long, b long, estimate double").checkpoint()
+    likely = near.where(F.col("estimate") >= percent / 100 - ESTIMATE_MARGIN)
+    for side in "ab":
+        likely = likely.join(bodies.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}")), side)
+    links = likely.mapInArrow(_linked(size, percent), "a long, b long").checkpoint()
+
+    parts = connected_components(links).select("node", F.col("component").alias("part"))
+    families = connected_components(near.where(F.col("estimate") >= FAMILY)).select("node", F.col("component").alias("family"))
+    far = to_hub.join(near.where(F.col("estimate") < APART), ["a", "b"]).select(F.col("a").alias("node"), F.col("bucket").alias("family"))
+    members = families.union(far).join(parts, "node", "left").withColumn("part", F.coalesce("part", "node")).checkpoint()
+    split = (members.groupBy("family").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count(F.lit(1)).alias("count"))
+             .where("low <> high").select("family", F.ceil(F.col("count") / CELL).cast("int").alias("side")))
+    column = F.pmod(F.xxhash64("node"), F.col("side")).cast("int")
+    cells = (members.join(split, "family").withColumn("i", column)
+             .withColumn("j", F.explode(F.expr("sequence(0, side - 1)")))
+             .select("family", F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j"), "node", "part"))
+    across = (cells.join(bodies, "node").groupBy("family", "i", "j")
+              .applyInArrow(_links_between_parts(size, percent), "a long, b long"))
+    groups = connected_components(links.union(across))
 
     labelled = sketches.drop("registers").join(groups, "node", "left").withColumn(
         "group", F.coalesce("component", "node"))

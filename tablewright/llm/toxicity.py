@@ -157,8 +157,8 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
         for batch in batches:
             for rows, data, offsets in text_slices(batch):
                 text, feature = _features(model.feature_of, data, offsets)
-                scores = [1 / (1 + np.exp(-np.maximum(w[0] + np.bincount(text, w[feature], rows.num_rows), -700)))
-                          for w in model.weights]
+                with np.errstate(over="ignore"):
+                    scores = [1 / (1 + np.exp(-w[0] - np.bincount(text, w[feature], rows.num_rows))) for w in model.weights]
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(np.mean(scores, axis=0))],
                                                  [*rows.schema.names, "score"])
 

@@ -12,9 +12,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Digits with an optional sign, point and exponent. Casts alone also take 'NaN' and '12d'.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def lenient_double(c: Column | str) -> Column:
     """Text -> double. Numeric text (``'1e5'``, ``' 24'``) converts, anything else is NULL."""
-    return _col(c).try_cast("double")
+    text = _col(c).cast("string")
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def lenient_int(c: Column | str) -> Column:
@@ -22,7 +27,7 @@ def lenient_int(c: Column | str) -> Column:
 
     Non-numeric text, NaN and values outside the int range give NULL.
     """
-    return _col(c).try_cast("double").try_cast("int")
+    return lenient_double(c).try_cast("int")
 
 
 def band(c: Column | str, edges: Sequence[float], labels: Sequence[str]) -> Column:

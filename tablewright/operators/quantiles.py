@@ -41,21 +41,15 @@ def exact_quantiles(values: DataFrame, group: str | None, value: str, qs: Sequen
               .withColumn("_end", F.col("_carry") + F.sum("_c").over(upto))
               .withColumn("_start", F.col("_end") - F.col("_c")))
 
-    sizes = carry.select("_g", "_n").distinct()
-    wanted = []
-    for i, q in enumerate(qs):
-        pos = F.lit(float(q)) * (F.col("_n") - 1)
-        wanted.append(F.struct(F.lit(i).alias("_i"), F.lit("lo").alias("_side"),
-                               F.floor(pos).cast("long").alias("_r")))
-        wanted.append(F.struct(F.lit(i).alias("_i"), F.lit("hi").alias("_side"),
-                               F.ceil(pos).cast("long").alias("_r")))
-    targets = sizes.select("_g", F.explode(F.array(*wanted)).alias("_t")).select("_g", "_t.*")
-    hits = (ranked.select("_g", "_v", "_start", "_end").join(targets, "_g", "inner")
-            .where((F.col("_r") >= F.col("_start")) & (F.col("_r") < F.col("_end"))))
-    picked = hits.groupBy("_g").agg(*[
-        F.max(F.when((F.col("_i") == i) & (F.col("_side") == side), F.col("_v"))).alias(f"_{side}{i}")
-        for i in range(len(qs)) for side in ("lo", "hi")])
-    res = sizes.join(picked, "_g", "inner")
+    # Every row knows its group's size, so it can tell by itself whether a wanted rank falls
+    # on it; each task passes on at most two values per quantile and group.
+    def at_rank(rank):
+        return F.max(F.when((rank >= F.col("_start")) & (rank < F.col("_end")), F.col("_v")))
+
+    wanted = [F.lit(float(q)) * (F.col("_n") - 1) for q in qs]
+    res = ranked.groupBy("_g", "_n").agg(*[
+        at_rank(end(pos)).alias(f"_{side}{i}")
+        for i, pos in enumerate(wanted) for side, end in (("lo", F.floor), ("hi", F.ceil))])
     cols = [F.col("_g.k").alias(group)] if group else []
     cols.append(F.col("_n").cast("long").alias("n"))
     for i, q in enumerate(qs):

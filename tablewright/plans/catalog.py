@@ -4,6 +4,7 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,8 @@ def load_catalog(spark: SparkSession, folder: str, at: str | None = None,
     'news', stamp all with ``at`` (timestamp text, UTC unless it carries an offset; the
     current time when omitted)
     and return the table. A rerun with the same ``at`` gives the same table."""
-    stamp = (F.lit(_as_utc(at)).cast("timestamp") if at is not None else F.current_timestamp())
+    # Fixed before the first write, so that both parts of the load carry the same time.
+    stamp = F.lit(_as_utc(at or datetime.now(timezone.utc).isoformat())).cast("timestamp")
     rows = read_table(spark, folder, "catalog_rows")
     target = out or job_path(spark, folder, "catalog")
     write_table(_typed(rows.where(F.col("origin") == "base"), stamp), target, "overwrite")

@@ -8,6 +8,8 @@ or a replayed batch rewrites the same partitions and never doubles a row.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,15 +86,20 @@ def merge_batches(spark: SparkSession, start: DataFrame, staged: DataFrame, base
 
 
 def incremental_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Merge every staged batch into the register; return the register."""
-    base = out or job_path(spark, folder, "employee_load")
+    """Merge every staged batch into the register; return the register.
+
+    With ``out`` the register kept there is continued. Without it each run starts from the
+    ``employees`` table as it is now.
+    """
+    base = out or job_path(spark, folder, f"employee_load/{uuid.uuid4().hex}")
     merge_batches(spark, read_register_start(spark, folder), read_staged(spark, folder), base)
-    return spark.read.parquet(f"{base}/register").select(*REGISTER_COLUMNS)
+    register = spark.read.parquet(f"{base}/register")
+    return register.withColumn("loaded_batch", F.col("loaded_batch").cast("int")).select(*REGISTER_COLUMNS)
 
 
 def load_audit(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Per batch: loaded or rejected, and register row counts before and after."""
-    base = out or job_path(spark, folder, "employee_load")
+    base = out or job_path(spark, folder, f"employee_load/{uuid.uuid4().hex}")
     merge_batches(spark, read_register_start(spark, folder), read_staged(spark, folder), base)
     return spark.read.parquet(f"{base}/audit").select(
         "batch_no", "status", "rows_before", "rows_after", "rows_added")

@@ -274,22 +274,17 @@ def jdbc_roundtrip(spark: SparkSession, folder: str, url: str | None = None,
     return back.withColumnsRenamed(names).select(*TIMELINE_COLUMNS)
 
 
-# Status counts computed by the database: large text is cast to VARCHAR so it can be
-# grouped, and the length joins the grouping because VARCHAR comparison ignores trailing
-# spaces ('Решен' and 'Решен ' stay apart). Column names are the quoted lower-case names
-# Spark created.
-STATUS_COUNTS_DB_QUERY = (
-    'SELECT CAST("status" AS VARCHAR(32672)) AS "status", COUNT(*) AS "n" FROM TICKET_TIMELINE '
-    'GROUP BY CAST("status" AS VARCHAR(32672)), LENGTH("status")')
+# Column names are the quoted lower-case names Spark created.
+TICKET_COUNTS_DB_QUERY = 'SELECT "objectid", COUNT(*) AS "n" FROM TICKET_TIMELINE GROUP BY "objectid"'
 
 
-def jdbc_status_counts(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
-    """Write the timeline to the database, then read status counts computed there through a
+def jdbc_ticket_counts(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
+    """Write the timeline to the database, then read each ticket's row count, computed there through a
     pushed-down query; only the grouped result crosses the connection."""
     url = url or _embedded_url(spark, folder)
     write_timeline_db(spark, folder, url)
-    counted = read_jdbc(spark, url, query=STATUS_COUNTS_DB_QUERY)
-    return counted.select("status", F.col("n").cast("long").alias("n"))
+    counted = read_jdbc(spark, url, query=TICKET_COUNTS_DB_QUERY)
+    return counted.select("objectid", F.col("n").cast("long").alias("n"))
 
 
 # ---------------------------------------------------------------------------
@@ -367,7 +362,7 @@ GROUP BY group_name"""
 TICKET_STATUS_COUNTS_SQL = f"""WITH {TIMELINE_CTE}
 SELECT status, count(*) AS n FROM tl GROUP BY status"""
 
-JDBC_STATUS_COUNTS_SQL = TICKET_STATUS_COUNTS_SQL
+JDBC_TICKET_COUNTS_SQL = f"SELECT objectid, count(*) AS n FROM ({TICKET_TIMELINE_SQL}) GROUP BY objectid"
 JDBC_ROUNDTRIP_SQL = TICKET_TIMELINE_SQL
 
 TICKET_CHANGE_NUMBERS_SQL = """

@@ -71,8 +71,10 @@ def _temperature_is_numeric(v: Column) -> Column:
 def parsed(payloads: DataFrame) -> DataFrame:
     """Payloads with ``_v`` (the body as VARIANT, NULL when absent or malformed), the reject
     ``reason`` (NULL for a valid payload) and the extracted fields."""
-    v = F.try_parse_json(F.col("body"))
-    with_v = payloads.withColumn("_v", v)
+    # Parsed as the only element of a list: on its own, text after the document would pass.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    with_v = payloads.withColumn("_v", F.when(alone, F.try_variant_get(listed, "$[0]", "variant")))
     reason = (F.when(F.col("http_status") != 200, F.lit("http_status"))
               .when(F.col("body").isNull(), F.lit("no_body"))
               .when(F.col("_v").isNull(), F.lit("bad_json"))
@@ -166,14 +168,24 @@ def two_providers(payloads: DataFrame) -> DataFrame:
 
 
 def weather_two_providers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Append new (city, hour) rows to the two-provider log and return the log."""
-    rows = two_providers(read_payloads(spark, folder))
+    """Merge the payloads' (city, hour) rows into the two-provider log and return the log.
+
+    A provider that lands after the other fills its column of the stored hour. Only the
+    30-day spans that the payloads touch are rewritten.
+    """
+    span = F.floor(F.unix_timestamp("poll_hour") / (30 * 86400)).cast("int")
+    rows = two_providers(read_payloads(spark, folder)).withColumn("_span", span)
     target = out or job_path(spark, folder, "weather_two_providers")
     existing = read_if_exists(spark, target)
     if existing is not None:
-        rows = rows.join(existing.select("city", "poll_hour"), ["city", "poll_hour"], "left_anti")
-    rows.checkpoint(eager=True).write.mode("append").parquet(target)
-    return spark.read.parquet(target)
+        key, values = ["city", "poll_hour", "_span"], ["temp_a_c", "temp_b_c", "time_zone"]
+        stored = existing.join(rows.select("_span").distinct(), "_span", "left_semi").withColumnsRenamed(
+            {c: f"_old_{c}" for c in values})
+        rows = rows.join(stored, key, "full_outer").select(
+            *key, *[F.coalesce(c, f"_old_{c}").alias(c) for c in values])
+    (rows.checkpoint(eager=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("_span").parquet(target))
+    return spark.read.parquet(target).drop("_span")
 
 
 def messages(pairs: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -63,7 +64,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 # Version of the layout of stored job state (tables, logs, stream checkpoints). It is
 # part of every stored path, so state written in another layout is never appended to.
-STATE_LAYOUT = "v7"
+STATE_LAYOUT = "v8"
 
 
 def shared_path(spark: SparkSession, *parts: str) -> str:
@@ -78,7 +79,8 @@ def job_path(spark: SparkSession, folder: str, name: str) -> str:
     Outputs are namespaced by the input folder, so appends and reruns over one data set
     never mix with those over another.
     """
-    tag = hashlib.sha1(os.path.abspath(folder).encode("utf-8")).hexdigest()[:12]
+    place = folder if "://" in folder else os.path.abspath(folder)
+    tag = hashlib.sha1(place.encode("utf-8")).hexdigest()[:12]
     return shared_path(spark, "tables", tag, name)
 
 
@@ -86,7 +88,9 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when there is none yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -12,7 +12,7 @@ JOBS = [
                "ticket_history_compact", "mean_time_per_state", "mean_time_per_group",
                "ticket_status_counts", "ticket_change_numbers", "ticket_spine_join",
                "ticket_status_group_outer", "ticket_history_strict", "jdbc_roundtrip",
-               "jdbc_status_counts"]),
+               "jdbc_ticket_counts"]),
     (borrowers, ["clean_borrowers", "borrower_null_report", "purpose_categories",
                  "income_fill_by_type", "borrower_dedup", "csv_roundtrip"]),
     (players, ["clean_players", "player_age_band_counts", "player_null_counts"]),

@@ -19,6 +19,9 @@ from pyspark.sql.types import ArrayType, DoubleType
 from tablewright.llm.sampling import uniform
 from tablewright.session import read_table
 
+# Up to this size the table of sources goes to every task; beyond it Spark joins by shuffle.
+BROADCAST_BYTES = 50_000_000
+
 
 def poisson_steps(mean: float) -> list[float]:
     """P(X <= 0), P(X <= 1), ... as far as a double can tell them apart."""
@@ -53,11 +56,15 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, fla
         for name, value in weights.items():
             weight = F.when(F.col("source").eqNullSafe(F.lit(name)), F.lit(float(value))).otherwise(weight)
     sources = docs.groupBy("source").agg(F.sum(length).alias("chars")).withColumn("weight", weight)
-    totals = sources.agg(F.sum("weight").alias("all_weight"), F.sum("chars").alias("all_chars")).first()
+    totals = sources.agg(F.sum("weight").alias("all_weight"), F.sum("chars").alias("all_chars"),
+                         F.count(F.lit(1)).alias("sources"), F.max(F.length("source")).alias("name")).first()
     scale = size * (totals["all_chars"] or 0.0) / (totals["all_weight"] or 1.0)
     steps = F.udf(poisson_steps, ArrayType(DoubleType()))
     rates = sources.select(F.col("source").alias("_source"),
                            steps(F.col("weight") / F.col("chars") * F.lit(scale)).alias("_steps"))
+    if totals["sources"] * (1000 + 4 * (totals["name"] or 0)) <= BROADCAST_BYTES:
+        # Documents stay where they are; dealt by source, the largest source would be one task.
+        rates = F.broadcast(rates)
 
     point = uniform("doc_id", F.xxhash64("text"), seed=seed)
     copies = F.size(F.filter("_steps", lambda step: step <= point))

@@ -16,6 +16,7 @@ from tablewright.session import read_table
 
 WORDS_PER_KMER = 3
 TUPLES = 64
+_NO_ID = -2 ** 63  # in place of a NULL doc_id
 _PLACE_BITS = 30  # a string of at most 2 GiB has fewer words
 
 
@@ -80,8 +81,8 @@ def with_next_row(docs: DataFrame, blocks: int) -> DataFrame:
     the next block (of the first, after the last), so that every document finds its
     successor inside its own block. A NULL id comes first; equal ids follow their texts.
     """
-    ordered = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
-                          F.coalesce("doc_id", F.lit(-2 ** 63)).alias("at"))
+    # ``at`` stands for doc_id throughout, so that all uses of the rows share one shuffle.
+    ordered = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("doc_id", F.lit(_NO_ID)).alias("at"))
     cuts = ordered.select(F.percentile_approx("at", [i / blocks for i in range(1, blocks)] or [0.5], 100 * blocks)).first()[0]
     cuts = F.array(*[F.lit(c) for c in sorted(set(cuts or []))]).cast("array<long>")
     placed = ordered.withColumn("block", F.size(F.filter(cuts, lambda c: c <= F.col("at"))))
@@ -91,12 +92,12 @@ def with_next_row(docs: DataFrame, blocks: int) -> DataFrame:
     hosts = heads.select("at", F.coalesce(F.lag("block").over(order), F.max("block").over(
         order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("host"))
     guests = (ordered.join(F.broadcast(hosts), "at").groupBy("host", "at")
-              .agg(F.min(F.struct("text", "doc_id")).alias("first"))
-              .select("first.doc_id", "first.text", "at", F.col("host").alias("block"), F.lit(True).alias("guest")))
+              .agg(F.min("text").alias("text"))
+              .select("text", "at", F.coalesce("host", F.lit(0)).alias("block"), F.lit(True).alias("guest")))
     together = placed.withColumn("guest", F.lit(False)).unionByName(guests).repartition(blocks, "block")
     turn = Window.partitionBy("block").orderBy("guest", "at", "text")
-    return together.select("block", F.row_number().over(turn).alias("row"), "guest", "doc_id", "text",
-                           F.lead("text").over(turn).alias("next_text"))
+    return together.select("block", F.row_number().over(turn).alias("row"), "guest",
+                           F.nullif("at", F.lit(_NO_ID)).alias("doc_id"), "text", F.lead("text").over(turn).alias("next_text"))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,6 +67,13 @@ def utc_hour(ts: Column | str) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / 3600) * 3600)
 
 
+def offset_seconds(text: Column | str) -> Column:
+    """``'+HH:MM'`` / ``'-HH:MM'`` -> signed seconds; anything else is NULL."""
+    x = _col(text)
+    seconds = (F.substring(x, 2, 2).try_cast("int") * 60 + F.substring(x, 5, 2).try_cast("int")) * 60
+    return F.when(x.rlike(r"^[+-][0-9]{2}:[0-9]{2}$"), F.when(x.startswith("-"), -seconds).otherwise(seconds))
+
+
 def offset_text(seconds: Column | str) -> Column:
     """Signed seconds -> ``'+HH:MM'`` / ``'-HH:MM'``; 0 gives ``'+00:00'``; NULL stays NULL."""
     s = _col(seconds).cast("long")

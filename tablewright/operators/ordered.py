@@ -42,6 +42,23 @@ def number_within(df: DataFrame, by: str, order: Sequence[str], chunk: str,
             .drop("_local", "_off", "_size"))
 
 
+def with_previous(df: DataFrame, cols: Sequence[str], by: str, order: str, chunk: str,
+                  out: str = "previous") -> DataFrame:
+    """Add ``out``: ``order`` and ``cols`` of the row before this one in its ``by`` group, as a
+    struct (NULL on the first row).
+
+    As in ``number_within``, rows are worked through per (by, chunk) and ``chunk`` rises with
+    ``order``; each chunk's last row is handed on to the group's next chunk.
+    """
+    row = F.struct(order, *cols)
+    w = Window.partitionBy(by, chunk).orderBy(order)
+    last = df.groupBy(by, chunk).agg(F.max(row).alias("_last"))
+    handed = last.select(by, chunk, F.lag("_last").over(Window.partitionBy(by).orderBy(chunk)).alias("_handed"))
+    return (df.withColumn(out, F.lag(row).over(w))
+            .join(handed.where(F.col("_handed").isNotNull()), [by, chunk], "left")
+            .withColumn(out, F.coalesce(out, "_handed")).drop("_handed"))
+
+
 def running_sums(df: DataFrame, cols: dict[str, str], by: Sequence[str], order: Sequence[str],
                  result_type: str | None = None) -> DataFrame:
     """Cumulative sums per key in ``order``, up to and including each row.

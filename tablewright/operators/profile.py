@@ -7,10 +7,12 @@ is wanted.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewright.operators.clean import is_missing, missing_count, nan_to_null
 from tablewright.operators.ordered import table_running_sums
@@ -77,7 +79,9 @@ def describe(df: DataFrame, cols: Sequence[str], approx: bool = False,
     """
     values = nan_to_null(df.select(*[F.col(c).cast("double").alias(c) for c in cols]))
     long = values.unpivot([], list(cols), "col_name", "v")
-    moments = long.groupBy("col_name").agg(
+    # A NULL per column is added so that a table without rows still gives every column.
+    named = df.sparkSession.createDataFrame([(c, None) for c in cols], "col_name string, v double")
+    moments = long.unionByName(named).groupBy("col_name").agg(
         F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
         F.min("v").alias("min"), F.max("v").alias("max"))
     names = ["p25", "p50", "p75"]
@@ -170,3 +174,52 @@ def check_key(df: DataFrame, keys: Sequence[str], nullable: bool = False) -> Dat
     repeated = (F.col("n") > 1) & (~has_null if nullable else F.lit(True))
     reason = F.when(~F.lit(nullable) & has_null, F.lit("null key")).when(repeated, F.lit("repeated key"))
     return counts.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
+def _kind(dtype: T.DataType) -> str:
+    if isinstance(dtype, T.NumericType):
+        return "numeric"
+    return "text" if isinstance(dtype, T.StringType) else "time"
+
+
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """(table_name, col_name, kind, n_missing, n_distinct, min_value, max_value, mean_value,
+    min_length, max_length): one row per column of every table, empty tables included.
+
+    ``kind`` is numeric, text or time. NULL and NaN are missing. Values are first counted per
+    column and value, where they are, so a frequent value travels once per task; long texts
+    travel as their SHA-256.
+    """
+    parts, columns = [], []
+    for table, df in tables.items():
+        cells = []
+        for i, f in enumerate(df.schema.fields):
+            c, kind = F.col(f"`{f.name}`"), _kind(f.dataType)
+            columns.append((table, i, f.name, kind))
+            if kind == "text":
+                value = F.when(F.length(c) > 64, F.concat(F.lit("sha256 "), F.sha2(c, 256))).otherwise(
+                    F.concat(F.lit("text "), c))
+            elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+                value = F.when(~F.isnan(c), (c + F.lit(0.0)).cast("string"))  # -0.0 is 0.0
+            else:
+                value = (F.unix_micros(c) if isinstance(f.dataType, T.TimestampType) else c).cast("string")
+            number = (c if kind == "numeric" else F.lit(None)).cast("double")
+            length = F.length(c) if kind == "text" else F.lit(None).cast("int")
+            cells.append(F.struct(F.lit(i).alias("_i"), value.alias("_value"), number.alias("_number"),
+                                  length.alias("_length")))
+        parts.append(df.select(F.explode(F.array(*cells)).alias("_c")).select(F.lit(table).alias("table_name"), "_c.*"))
+    values = reduce(DataFrame.unionByName, parts).groupBy("table_name", "_i", "_value").agg(
+        F.count(F.lit(1)).alias("_n"), F.first("_number").alias("_number"), F.first("_length").alias("_length"))
+    known = F.col("_value").isNotNull()
+    number = F.when(known, F.col("_number"))
+    figures = values.groupBy("table_name", "_i").agg(
+        F.sum(F.when(known, 0).otherwise(F.col("_n"))).alias("n_missing"), F.count("_value").alias("n_distinct"),
+        F.min(number).alias("min_value"), F.max(number).alias("max_value"),
+        F.try_divide(F.sum(number * F.col("_n")), F.sum(F.when(number.isNotNull(), F.col("_n")))).alias("mean_value"),
+        F.min("_length").alias("min_length"), F.max("_length").alias("max_length"))
+    every = next(iter(tables.values())).sparkSession.createDataFrame(
+        columns, "table_name string, _i int, col_name string, kind string")
+    return every.join(figures, ["table_name", "_i"], "left").select(
+        "table_name", "col_name", "kind", F.coalesce("n_missing", F.lit(0)).cast("long").alias("n_missing"),
+        F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct"),
+        "min_value", "max_value", "mean_value", "min_length", "max_length")

@@ -17,8 +17,9 @@ from pyspark.sql import types as T
 from tablewright.operators.incremental import (audit, batch_status, key_violations, new_rows,
                                                staged_rows)
 from tablewright.operators.profile import check_key
-from tablewright.session import job_path, read_if_exists, table_path
+from tablewright.session import checkpoint_root, job_path, read_if_exists, table_path
 from tablewright.sources.files import read_csv
+from tablewright.sources.sinks import replace_table
 
 KEY = "serial_number"
 BATCH = "batch_no"
@@ -105,6 +106,45 @@ def load_audit(spark: SparkSession, folder: str, out: str | None = None) -> Data
         "batch_no", "status", "rows_before", "rows_after", "rows_added")
 
 
+def notices(report: DataFrame) -> DataFrame:
+    """(batch_no, rows_added, subject, message) for each audited batch that added rows."""
+    text = F.concat(F.lit("Added "), F.col("rows_added").cast("string"), F.lit(" rows"))
+    return report.where(F.col("rows_added") > 0).select(
+        BATCH, "rows_added", F.lit("Added rows").alias("subject"), text.alias("message"))
+
+
+def employee_load_notices(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load the staged batches into the register and write one notice per batch that added rows."""
+    base = out or job_path(spark, folder, f"employee_load/{uuid.uuid4().hex}")
+    merge_batches(spark, read_register_start(spark, folder), read_staged(spark, folder), base)
+    return replace_table(notices(spark.read.parquet(f"{base}/audit")), f"{base}/outbox")
+
+
+def refreshed(register: DataFrame, staged: DataFrame) -> DataFrame:
+    """The register with every key's newest accepted values; keys never staged keep theirs.
+
+    Batches that break the key rule are ignored whole, as in the insert-only load.
+    """
+    accepted = batch_status(staged, KEY, BATCH, COLUMNS).where(F.col("status") == "loaded").select(BATCH)
+    others = [c for c in COLUMNS if c != KEY]
+    newest = (staged.join(accepted, BATCH, "left_semi").groupBy(KEY)
+              .agg(F.max(F.struct(BATCH, *others)).alias("_new")))
+    return register.join(newest, KEY, "full_outer").select(
+        KEY, *[F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) for c in others])
+
+
+def refresh_register(spark: SparkSession, table: str, staged: DataFrame) -> DataFrame:
+    """Empty the register table ``table`` of the catalog and load it with refreshed rows.
+
+    One INSERT OVERWRITE does both, so readers never see it empty and its column names, order,
+    types and location stay as declared. A rerun changes nothing.
+    """
+    checkpoint_root(spark)
+    rows = refreshed(spark.table(table), staged).checkpoint(eager=True)
+    rows.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+    return spark.table(table)
+
+
 def batch_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Staged (batch, serial_number) pairs that break the key, with their distinct row count."""
     return key_violations(read_staged(spark, folder), KEY, BATCH, COLUMNS)
@@ -163,3 +203,18 @@ REGISTER_KEY_CHECK_SQL = """
 SELECT serial_number, count(*) AS n,
        CASE WHEN serial_number IS NULL THEN 'null key' ELSE 'repeated key' END AS reason
 FROM employees GROUP BY serial_number HAVING serial_number IS NULL OR count(*) > 1"""
+
+EMPLOYEE_LOAD_NOTICES_SQL = f"""
+SELECT batch_no, rows_added, 'Added rows' AS subject, 'Added ' || rows_added || ' rows' AS message
+FROM ({LOAD_AUDIT_SQL}) WHERE rows_added > 0"""
+
+EMPLOYEE_REGISTER_REFRESH_SQL = """
+WITH rows AS (SELECT DISTINCT batch_no, serial_number, company_name, employee_markme, description, leave
+              FROM employee_batches),
+bad AS (SELECT batch_no FROM rows GROUP BY batch_no, serial_number HAVING serial_number IS NULL OR count(*) > 1),
+newest AS (SELECT * EXCLUDE batch_no FROM rows WHERE batch_no NOT IN (SELECT batch_no FROM bad)
+           QUALIFY row_number() OVER (PARTITION BY serial_number ORDER BY batch_no DESC) = 1)
+SELECT * FROM newest
+UNION ALL
+SELECT serial_number, company_name, employee_markme, description, leave FROM employees
+WHERE serial_number NOT IN (SELECT serial_number FROM newest)"""

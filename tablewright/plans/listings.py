@@ -13,6 +13,7 @@ from tablewright.operators.clean import dedup_by, fill_median, flag_missing, mis
 from tablewright.operators.profile import (box_stats, describe, histogram, key_counts, missing_cells,
                                            missing_distribution, missing_map, missing_percent,
                                            top_groups)
+from tablewright.operators.quantiles import exact_quantiles
 from tablewright.session import job_path, read_table
 from tablewright.sources.files import read_csv
 from tablewright.sources.sinks import replace_table
@@ -48,6 +49,16 @@ def clean_listings(spark: SparkSession, folder: str, out: str | None = None) ->
                          out or job_path(spark, folder, "listings_clean"))
 
 
+def listing_area_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """(sub_area, month, deals, median_sqm_price) of the cleaned listings that have a floor area."""
+    area = F.col("full_sq")
+    priced = clean(listings(spark, folder)).where((area > 0) & ~F.isnan(area)).select(
+        F.struct("sub_area", F.left("deal_date", F.lit(7)).alias("month")).alias("place"),
+        (F.col("price_doc") / area).alias("sqm_price"))
+    medians = exact_quantiles(priced, "place", "sqm_price", [0.5], ["median_sqm_price"])
+    return medians.select("place.*", F.col("n").alias("deals"), "median_sqm_price")
+
+
 def listing_sparse_rows(spark: SparkSession, folder: str) -> DataFrame:
     """(id, num_missing) of listings missing at most 35 values."""
     raw = listings(spark, folder)
@@ -220,3 +231,7 @@ SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY {_KEY} ORDER BY id) AS rn FROM f) WHERE rn = 1"""
 
 LISTING_KEY_COUNTS_SQL = f"SELECT {_KEY}, count(id) AS n FROM listings GROUP BY {_KEY}"
+
+LISTING_AREA_PRICES_SQL = f"""
+SELECT sub_area, deal_date[1:7] AS month, count(*) AS deals, median(price_doc / full_sq) AS median_sqm_price
+FROM ({CLEAN_LISTINGS_SQL}) WHERE full_sq > 0 AND NOT isnan(full_sq) GROUP BY ALL"""

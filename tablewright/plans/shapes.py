@@ -1,4 +1,4 @@
-"""Row and column counts of the raw tables, checked before and after cleaning."""
+"""What the raw tables look like: row and column counts, and a profile of every column."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.operators.profile import shape
+from tablewright.operators.profile import profile_columns, shape
 from tablewright.session import read_table
 
 RAW_TABLES = ["ticket_changes", "loan_schedules", "borrowers", "players", "listings", "employees",
@@ -20,6 +20,11 @@ def table_shapes(spark: SparkSession, folder: str) -> DataFrame:
                   [shape(read_table(spark, folder, t), t) for t in RAW_TABLES])
 
 
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing and distinct values, ranges, means and text lengths of every raw column."""
+    return profile_columns({t: read_table(spark, folder, t) for t in RAW_TABLES})
+
+
 def _n_cols_sql(t: str) -> str:
     return f"(SELECT count(*) FROM (DESCRIBE {t}))"
 

@@ -8,16 +8,17 @@ ignoring case) drive the state timeline; the other jobs derive from it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions.dates import format_utc
 from tablewright.functions.text import recode
-from tablewright.operators.ordered import number_within
+from tablewright.operators.ordered import number_within, with_previous
+from tablewright.operators.quantiles import exact_quantiles
 from tablewright.operators.timeline import (DEFAULT_CHUNK_ROWS, history_text, state_timeline,
                                             time_in_state, with_time_chunks)
-from tablewright.session import job_path, table_path
+from tablewright.session import checkpoint_root, job_path, table_path
 from tablewright.sources.jdbc import read_jdbc, write_jdbc
 from tablewright.sources.sinks import replace_table
 
@@ -174,6 +175,63 @@ def approx_tickets_per_status(spark: SparkSession, folder: str, rsd: float = 0.0
             .agg(F.approx_count_distinct("objectid", rsd).cast("double").alias("tickets_est")))
 
 
+def backlog(timeline_internal: DataFrame) -> DataFrame:
+    """(day, status, tickets): how many tickets stood in each status at the end of every UTC day.
+
+    A ticket counts from its first day on. Its last row of a day adds it to a status and takes it
+    out of the one it had, so only these changes are summed up, never tickets times days.
+    """
+    checkpoint_root(timeline_internal.sparkSession)
+    per_day = (timeline_internal.groupBy("objectid", F.floor(F.col("_t") / 86400).cast("int").alias("_day"))
+               .agg(F.max(F.struct("_t", "status"))["status"].alias("status")))
+    w = Window.partitionBy("objectid").orderBy("_day")
+    left = per_day.select(F.lead("_day").over(w).alias("_day"), "status", F.lit(-1).alias("_change"))
+    changes = (per_day.select("_day", "status", F.lit(1).alias("_change"))
+               .unionByName(left.where(F.col("_day").isNotNull()))
+               .groupBy("_day", "status").agg(F.sum("_change").alias("_change")).checkpoint(eager=True))
+    by_status = Window.partitionBy("status").orderBy("_day")
+    final_day = changes.select(F.max("_day")).scalar()
+    spells = changes.select(
+        "status", "_day", F.sum("_change").over(by_status).alias("tickets"),
+        F.coalesce(F.lead("_day").over(by_status) - 1, final_day).alias("_until"))
+    days = spells.where(F.col("tickets") > 0).withColumn("_day", F.explode(F.sequence("_day", "_until")))
+    return days.select(F.date_add(F.lit("1970-01-01").cast("date"), F.col("_day")).alias("day"),
+                       "status", "tickets")
+
+
+def ticket_backlog_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets per status at the end of every day of the log, quiet days included."""
+    return backlog(timeline_of(read_changes(spark, folder), keep_seconds=True))
+
+
+def status_moves(timeline_internal: DataFrame) -> DataFrame:
+    """(from_status, to_status, moves, tickets, median_hours) between a ticket's successive stays.
+
+    A stay is a run of timeline rows with one status (NULL is a status too); the hours run from
+    the start of the stay left to the start of the next one.
+    """
+    checkpoint_root(timeline_internal.sparkSession)
+    rows = timeline_internal.select("objectid", "_chunk", "_t", "status")
+    before = with_previous(rows, ["status"], "objectid", "_t", "_chunk")
+    starts = before.where(F.col("previous").isNull()
+                          | ~F.col("status").eqNullSafe(F.col("previous.status"))).drop("previous")
+    moves = (with_previous(starts, ["status"], "objectid", "_t", "_chunk")
+             .where(F.col("previous").isNotNull())
+             .select("objectid", F.struct(F.col("previous.status").alias("from_status"),
+                                          F.col("status").alias("to_status")).alias("move"),
+                     ((F.col("_t") - F.col("previous._t")) / F.lit(3600.0)).alias("hours"))
+             .checkpoint(eager=True))
+    counts = (moves.groupBy("move", "objectid").agg(F.count(F.lit(1)).alias("_n"))
+              .groupBy("move").agg(F.sum("_n").alias("moves"), F.count(F.lit(1)).alias("tickets")))
+    medians = exact_quantiles(moves, "move", "hours", [0.5], ["median_hours"])
+    return counts.join(medians, "move").select("move.*", "moves", "tickets", "median_hours")
+
+
+def ticket_status_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves between statuses: how many, by how many tickets, and the median hours before them."""
+    return status_moves(timeline_of(read_changes(spark, folder), keep_seconds=True))
+
+
 def ticket_change_numbers(spark: SparkSession, folder: str,
                           chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Number every ticket's changes 1, 2, ... by (restime, change_id); copies count once."""
@@ -315,6 +373,26 @@ SELECT objectid, to_timestamp(restime) AS restime, CAST(secs AS DOUBLE) / 3600 A
        status, group_name, assigned
 FROM tl"""
 
+TICKET_BACKLOG_DAILY_SQL = f"""WITH {TIMELINE_CTE},
+days AS (SELECT unnest(range(min(restime) // 86400, max(restime) // 86400 + 1)) AS d FROM tl),
+standing AS (
+  SELECT d, status, row_number() OVER (PARTITION BY d, objectid ORDER BY restime DESC) AS back
+  FROM days JOIN tl ON restime < (d + 1) * 86400)
+SELECT DATE '1970-01-01' + CAST(d AS INTEGER) AS day, status, count(*) AS tickets
+FROM standing WHERE back = 1 GROUP BY ALL"""
+
+TICKET_STATUS_MOVES_SQL = f"""WITH {TIMELINE_CTE},
+marked AS (
+  SELECT objectid, restime, status, lag(status) OVER w AS earlier, row_number() OVER w AS n
+  FROM tl WINDOW w AS (PARTITION BY objectid ORDER BY restime)),
+stays AS (
+  SELECT objectid, restime, status, lag(status) OVER w AS from_status, lag(restime) OVER w AS since
+  FROM marked WHERE n = 1 OR status IS DISTINCT FROM earlier
+  WINDOW w AS (PARTITION BY objectid ORDER BY restime))
+SELECT from_status, status AS to_status, count(*) AS moves, count(DISTINCT objectid) AS tickets,
+       median((restime - since) / 3600) AS median_hours
+FROM stays WHERE since IS NOT NULL GROUP BY ALL"""
+
 TICKET_TIMELINE_BLANK_START_SQL = f"""WITH {TIMELINE_CTE}
 SELECT objectid, to_timestamp(restime) AS restime, CAST(secs AS DOUBLE) / 3600 AS hours,
        coalesce(status, '') AS status, coalesce(group_name, '') AS group_name, assigned

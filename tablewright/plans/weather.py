@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.functions.dates import format_utc, offset_text, utc_hour
+from tablewright.functions.dates import format_utc, offset_seconds, offset_text, utc_hour
 from tablewright.functions.numbers import celsius_from_kelvin
 from tablewright.functions.text import fixed_decimal_text
 from tablewright.operators.ordered import assign_ids
@@ -206,6 +206,27 @@ def weather_messages(spark: SparkSession, folder: str, out: str | None = None) -
     return spark.read.parquet(target)
 
 
+def local_days(pairs: DataFrame) -> DataFrame:
+    """Per city and day of its own calendar: readings, lowest, highest and mean temperature, and
+    the mean distance between the two providers where both have one."""
+    local = F.unix_seconds("poll_hour") + offset_seconds("time_zone")
+    rows = pairs.where(F.col("temp_a_c").isNotNull() & F.col("time_zone").isNotNull()).withColumn(
+        "local_day", F.date_add(F.lit("1970-01-01").cast("date"), F.floor(local / 86400).cast("int")))
+    days = rows.groupBy("city", "local_day").agg(
+        F.count(F.lit(1)).alias("hours"), F.min("temp_a_c").alias("min_c"), F.max("temp_a_c").alias("max_c"),
+        F.sum((F.col("temp_a_c") * 100).cast("long")).alias("_cents"),
+        F.avg(F.abs(F.col("temp_a_c").cast("double") - F.col("temp_b_c"))).alias("provider_gap_c"))
+    # Whole hundredths divided as integers, so that a half is exactly a half and goes away from zero.
+    mean = F.expr("sign(_cents) * ((2 * abs(_cents) + hours) div (2 * hours))").cast("decimal(18,0)") / 100
+    return days.select("city", "local_day", "hours", "min_c", "max_c",
+                       mean.cast("decimal(7,2)").alias("mean_c"), "provider_gap_c")
+
+
+def weather_local_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily temperatures per city in local calendar days."""
+    return local_days(two_providers(read_payloads(spark, folder)))
+
+
 def route(readings_df: DataFrame, threshold: int = 15) -> DataFrame:
     """Label a reading 'warm' when its temperature, truncated toward zero, is at least
     ``threshold``, else 'cold'."""
@@ -275,3 +296,14 @@ SELECT city, poll_hour,
        ': feed_b ' || CAST(CAST(round(CAST(temp_b_c AS DECIMAL(20,6)), 2) AS DECIMAL(20,2)) AS VARCHAR) ||
        ' °C, feed_a ' || CAST(temp_a_c AS VARCHAR) || ' °C' AS message
 FROM w WHERE temp_a_c IS NOT NULL AND temp_b_c IS NOT NULL"""
+
+WEATHER_LOCAL_DAYS_SQL = f"""WITH {TWO_PROVIDERS_CTE},
+l AS (
+  SELECT *, CAST(poll_hour AT TIME ZONE 'UTC' + (CASE WHEN time_zone[1] = '-' THEN -1 ELSE 1 END)
+            * to_minutes(CAST(time_zone[2:3] AS INTEGER) * 60 + CAST(time_zone[5:6] AS INTEGER)) AS DATE) AS local_day,
+         CAST(temp_a_c * 100 AS BIGINT) AS cents
+  FROM w WHERE temp_a_c IS NOT NULL AND time_zone IS NOT NULL)
+SELECT city, local_day, count(*) AS hours, min(temp_a_c) AS min_c, max(temp_a_c) AS max_c,
+       CAST(sign(sum(cents)) * ((2 * abs(sum(cents)) + count(*)) // (2 * count(*))) AS DECIMAL(18,0)) / 100 AS mean_c,
+       avg(abs(CAST(temp_a_c AS DOUBLE) - temp_b_c)) AS provider_gap_c
+FROM l GROUP BY city, local_day"""

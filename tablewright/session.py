@@ -64,7 +64,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 # Version of the layout of stored job state (tables, logs, stream checkpoints). It is
 # part of every stored path, so state written in another layout is never appended to.
-STATE_LAYOUT = "v8"
+STATE_LAYOUT = "v9"
 
 
 def shared_path(spark: SparkSession, *parts: str) -> str:

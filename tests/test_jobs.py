@@ -12,24 +12,26 @@ JOBS = [
                "ticket_history_compact", "mean_time_per_state", "mean_time_per_group",
                "ticket_status_counts", "ticket_change_numbers", "ticket_spine_join",
                "ticket_status_group_outer", "ticket_history_strict", "jdbc_roundtrip",
-               "jdbc_ticket_counts"]),
+               "jdbc_ticket_counts", "ticket_backlog_daily", "ticket_status_moves"]),
     (borrowers, ["clean_borrowers", "borrower_null_report", "purpose_categories",
-                 "income_fill_by_type", "borrower_dedup", "csv_roundtrip"]),
+                 "income_fill_by_type", "borrower_dedup", "csv_roundtrip",
+                 "borrower_debt_rates"]),
     (players, ["clean_players", "player_age_band_counts", "player_null_counts"]),
     (listings, ["clean_listings", "listing_sparse_rows", "listing_missing_distribution",
                 "listing_null_percent", "listing_missing_map", "listing_missing_flags",
                 "listing_describe", "life_sq_histogram", "life_sq_box_stats",
                 "listing_top_key_groups", "listing_dedup_ignoring_id", "listing_median_fill",
-                "listing_key_counts"]),
+                "listing_key_counts", "listing_area_prices"]),
     (loans, ["loan_progress", "scenario_comparison", "loan_statements", "loan_pay_dates",
-             "running_totals_global"]),
+             "running_totals_global", "prepayment_savings"]),
     (runs, ["best_score_gate"]),
     (timetable, ["subject_fill_down", "split_master_detail"]),
     (staff, ["normalize_2nf", "normalize_3nf"]),
     (shapes, ["table_shapes"]),
     (weather, ["payload_fields", "weather_rejects", "weather_log", "weather_two_providers",
-               "weather_messages"]),
-    (employees, ["batch_key_violations", "incremental_load", "load_audit", "register_key_check"]),
+               "weather_messages", "weather_local_days"]),
+    (employees, ["batch_key_violations", "incremental_load", "load_audit", "register_key_check",
+                 "employee_load_notices"]),
 ]
 CASES = [(m, n) for m, names in JOBS for n in names]
 
@@ -42,7 +44,9 @@ def test_job_equals_reference_sql(spark, small_dir, module, name):
 
 ODD = ["ticket_timeline", "ticket_history", "mean_time_per_state", "clean_borrowers",
        "clean_players", "clean_listings", "loan_progress", "incremental_load", "weather_log",
-       "split_master_detail", "listing_top_key_groups", "scenario_comparison"]
+       "split_master_detail", "listing_top_key_groups", "scenario_comparison", "ticket_backlog_daily",
+       "ticket_status_moves", "prepayment_savings", "borrower_debt_rates", "listing_area_prices",
+       "weather_local_days", "employee_load_notices", "loan_statements", "normalize_2nf"]
 
 
 @pytest.mark.parametrize("module,name", [c for c in CASES if c[1] in ODD], ids=[n for _, n in CASES if n in ODD])

@@ -5,12 +5,10 @@ tracked fields, reduces them to one row per (entity, second), and carries each f
 latest value forward within the entity, with the hours until the entity's next change.
 
 Scale: an entity may hold a large share of all rows (one ticket can carry a tenth of
-the log or more). Entities with more than ``chunk_rows`` rows are cut into time chunks
-of about ``chunk_rows`` rows each (sized from the entity's own count and span); every
-per-entity ordered computation runs on (entity, chunk) partitions, and a per-chunk
-summary of the split entities carries the next change time and the last known values
-across chunk borders. Other entities form one chunk and pay nothing extra. No entity's
-rows ever have to fit one task.
+the log or more). Entities with more than ``chunk_rows`` rows are cut into chunks of
+about that many rows; every per-entity ordered computation runs on (entity, chunk)
+partitions, and a per-chunk summary of the cut entities carries the next change time and
+the last known values across chunk borders. Other entities form one chunk.
 """
 
 from __future__ import annotations
@@ -20,26 +18,48 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.session import checkpoint_root
+
 DEFAULT_CHUNK_ROWS = 1_000_000
+BROADCAST_ROWS = 100_000
+
+
+def _sized(small: DataFrame) -> DataFrame:
+    """Broadcast a materialized table of up to ``BROADCAST_ROWS`` rows; leave a longer one to the planner."""
+    return F.broadcast(small) if small.count() <= BROADCAST_ROWS else small
 
 
 def with_time_chunks(df: DataFrame, entity: str, time: str, chunk_rows: int) -> DataFrame:
     """Add ``_chunk`` (rising with time inside each entity) and ``_split`` (the entity is cut).
 
-    An entity with more than ``chunk_rows`` rows is cut into equal time spans sized so a
-    span holds about ``chunk_rows`` rows on average; every other entity is chunk 0. The
-    list of cut entities has at most rows / ``chunk_rows`` entries, a bound that makes
-    broadcasting it safe.
+    An entity with more than ``chunk_rows`` rows is cut after about every ``chunk_rows`` rows,
+    so a burst gives many short chunks; only rows of one second stay together. Every other
+    entity is chunk 0. ``time`` is in epoch seconds.
     """
-    stats = (df.groupBy(entity).agg(F.count(F.lit(1)).alias("_n"), F.min(time).alias("_t0"),
-                                    F.max(time).alias("_t1"))
-             .where(F.col("_n") > chunk_rows))
-    width = F.greatest(F.lit(1), F.ceil((F.col("_t1") - F.col("_t0") + 1) * F.lit(chunk_rows) / F.col("_n")))
-    hot = stats.select(entity, "_t0", width.cast("long").alias("_w"))
-    marked = df.join(F.broadcast(hot), entity, "left")
-    chunk = F.when(F.col("_w").isNotNull(), F.floor((F.col(time) - F.col("_t0")) / F.col("_w")))
-    return (marked.withColumn("_chunk", F.coalesce(chunk, F.lit(0)).cast("long"))
-            .withColumn("_split", F.col("_w").isNotNull()).drop("_t0", "_w"))
+    checkpoint_root(df.sparkSession)
+    busy = (df.groupBy(entity).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > chunk_rows)
+            .select(entity).checkpoint(eager=True))
+    if busy.isEmpty():
+        return df.withColumns({"_chunk": F.lit(0).cast("long"), "_split": F.lit(False)})
+    day = F.floor(F.col(time) / 86400)
+    seconds = (df.join(_sized(busy), entity, "left_semi").where(F.col(time).isNotNull())
+               .groupBy(entity, time).agg(F.count(F.lit(1)).alias("_n")).withColumn("_day", day))
+    # Rows before a second: those of earlier days, plus those earlier on its day. A day has at
+    # most 86,400 seconds, so no window holds more than that or the days of one entity.
+    earlier_days = Window.partitionBy(entity).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_seconds = Window.partitionBy(entity, "_day").orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
+    days = seconds.groupBy(entity, "_day").agg(F.sum("_n").alias("_n")).select(
+        entity, "_day", F.coalesce(F.sum("_n").over(earlier_days), F.lit(0)).alias("_before"))
+    rank = F.col("_before") + F.coalesce("_today", F.lit(0))
+    cuts = (seconds.withColumn("_today", F.sum("_n").over(earlier_seconds)).join(days, [entity, "_day"])
+            .groupBy(entity, "_day", F.floor(rank / chunk_rows).alias("chunk")).agg(F.min(time).alias("start"))
+            .groupBy(entity, "_day").agg(F.collect_list(F.struct("chunk", "start")).alias("_cuts"))
+            .checkpoint(eager=True))
+    begun = F.filter("_cuts", lambda c: c["start"] <= F.col(time))
+    chunk = F.array_max(F.transform(begun, lambda c: c["chunk"]))
+    return (df.withColumn("_day", day).join(_sized(cuts), [entity, "_day"], "left")
+            .withColumn("_chunk", F.coalesce(chunk, F.lit(0)).cast("long"))
+            .withColumn("_split", F.col("_cuts").isNotNull()).drop("_day", "_cuts"))
 
 
 def per_second_values(log: DataFrame, fields: Mapping[str, str], *, entity: str = "objectid",

@@ -19,6 +19,8 @@ from tablewright.functions.text import fixed_decimal_text
 from tablewright.operators.ordered import assign_ids
 from tablewright.operators.reshape import side_by_side
 from tablewright.session import job_path, read_if_exists, table_path
+from tablewright.sources.files import read_payloads as read_json_lines
+from tablewright.sources.sinks import replace_table
 
 PAYLOAD_SCHEMA = T.StructType([
     T.StructField("payload_id", T.LongType()),
@@ -75,10 +77,14 @@ def parsed(payloads: DataFrame) -> DataFrame:
     listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
     alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
     with_v = payloads.withColumn("_v", F.when(alone, F.try_variant_get(listed, "$[0]", "variant")))
-    reason = (F.when(F.col("http_status") != 200, F.lit("http_status"))
-              .when(F.col("body").isNull(), F.lit("no_body"))
-              .when(F.col("_v").isNull(), F.lit("bad_json"))
-              .when(~_temperature_is_numeric(F.col("_v")), F.lit("no_temperature")))
+    return _with_fields(with_v, F.when(F.col("body").isNull(), F.lit("no_body"))
+                        .when(F.col("_v").isNull(), F.lit("bad_json")))
+
+
+def _with_fields(with_v: DataFrame, unreadable: Column) -> DataFrame:
+    """Add the reject reason (``unreadable`` says why there is no ``_v``) and the extracted fields."""
+    reason = F.when(F.col("http_status") != 200, F.lit("http_status")).otherwise(
+        F.coalesce(unreadable, F.when(~_temperature_is_numeric(F.col("_v")), F.lit("no_temperature"))))
     return with_v.select(
         "*", reason.alias("reason"),
         F.try_variant_get("_v", "$.name", "string").alias("name"),
@@ -142,7 +148,7 @@ def append_readings(spark: SparkSession, new: DataFrame, target: str) -> DataFra
         top = F.lit(0)
     numbered = assign_ids(new, ["utc_time", "payload_id"], start_after=top, out="reading_id")
     numbered = numbered.select(*READING_COLUMNS, "polled_city", "payload_id", "_span").checkpoint(eager=True)
-    numbered.repartition("_span").write.mode("append").partitionBy("_span").parquet(target)
+    numbered.hint("rebalance", F.col("_span")).write.mode("append").partitionBy("_span").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -157,8 +163,11 @@ def weather_log(spark: SparkSession, folder: str, out: str | None = None) -> Dat
 
 def two_providers(payloads: DataFrame) -> DataFrame:
     """Both providers' temperatures per (city, hour of the poll); smallest payload_id wins."""
-    ok = valid(payloads).withColumn("poll_hour", utc_hour("polled_at"))
-    wide = side_by_side(ok, ["city", "poll_hour"], "provider", {"feed_a": "a", "feed_b": "b"},
+    return _paired(valid(payloads))
+
+
+def _paired(ok: DataFrame) -> DataFrame:
+    wide = side_by_side(ok.withColumn("poll_hour", utc_hour("polled_at")), ["city", "poll_hour"], "provider", {"feed_a": "a", "feed_b": "b"},
                         ["_temp_exact", "timezone"], pick="payload_id")
     return wide.select(
         "city", "poll_hour",
@@ -168,14 +177,18 @@ def two_providers(payloads: DataFrame) -> DataFrame:
 
 
 def weather_two_providers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Merge the payloads' (city, hour) rows into the two-provider log and return the log.
+    """Merge the payloads' (city, hour) rows into the two-provider log and return the log."""
+    return merge_pairs(spark, two_providers(read_payloads(spark, folder)),
+                       out or job_path(spark, folder, "weather_two_providers"))
+
+
+def merge_pairs(spark: SparkSession, pairs: DataFrame, target: str) -> DataFrame:
+    """Merge (city, hour) rows into the log at ``target`` and return the log.
 
     A provider that lands after the other fills its column of the stored hour. Only the
-    30-day spans that the payloads touch are rewritten.
+    30-day spans that ``pairs`` touches are rewritten.
     """
-    span = F.floor(F.unix_timestamp("poll_hour") / (30 * 86400)).cast("int")
-    rows = two_providers(read_payloads(spark, folder)).withColumn("_span", span)
-    target = out or job_path(spark, folder, "weather_two_providers")
+    rows = pairs.withColumn("_span", F.floor(F.unix_timestamp("poll_hour") / (30 * 86400)).cast("int"))
     existing = read_if_exists(spark, target)
     if existing is not None:
         key, values = ["city", "poll_hour", "_span"], ["temp_a_c", "temp_b_c", "time_zone"]
@@ -206,6 +219,41 @@ def weather_messages(spark: SparkSession, folder: str, out: str | None = None) -
     return spark.read.parquet(target)
 
 
+# One landed line: the response as its provider sent it, inside the poll's own fields. The
+# provider and the landing day come from the folder names.
+LANDED_SCHEMA = ("payload_id long, city string, polled_at timestamp, http_status int, landed_at timestamp, "
+                 "response variant, _broken string, provider string, landed_on date")
+
+
+def load_landed(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """The whole weather job over landed JSON lines in ``path/provider=.../landed_on=...``.
+
+    Writes below ``out``: ``payloads`` (each line with its fields and, where it gives no reading,
+    the reason), ``log`` (both providers side by side) and ``outbox`` (report messages). Returns a
+    load report per folder: its lines (``payloads``), those whose temperature is in the log
+    (``logged``), those that an earlier payload of the same poll had (``repeated``) and the rest
+    (``rejected``, broken lines included). A rerun changes nothing.
+    """
+    lines = read_json_lines(spark, path, LANDED_SCHEMA, broken="_broken").withColumnRenamed("response", "_v")
+    fields = _with_fields(lines, F.when(F.col("_broken").isNotNull(), F.lit("bad_json"))
+                          .when(F.col("_v").isNull(), F.lit("no_body")))
+    payloads = replace_table(fields.drop("_v"), f"{out}/payloads")
+    ok = payloads.where(F.col("reason").isNull())
+    pairs = _paired(ok).checkpoint(eager=True)
+    merge_pairs(spark, pairs, f"{out}/log")
+    replace_table(messages(pairs), f"{out}/outbox")
+
+    folder = ["provider", "landed_on"]
+    first = ok.groupBy("provider", "city", utc_hour("polled_at")).agg(
+        F.min(F.struct("payload_id", "landed_on"))["landed_on"].alias("landed_on"))
+    logged = first.groupBy(*folder).agg(F.count(F.lit(1)).alias("_logged"))
+    folders = payloads.groupBy(*folder).agg(
+        F.count(F.lit(1)).alias("payloads"), F.count("reason").alias("rejected")).join(logged, folder, "left")
+    kept = F.coalesce("_logged", F.lit(0))
+    return folders.select(*folder, "payloads", kept.alias("logged"),
+                          (F.col("payloads") - F.col("rejected") - kept).alias("repeated"), "rejected")
+
+
 def local_days(pairs: DataFrame) -> DataFrame:
     """Per city and day of its own calendar: readings, lowest, highest and mean temperature, and
     the mean distance between the two providers where both have one."""

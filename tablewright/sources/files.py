@@ -33,7 +33,8 @@ def read_csv(spark: SparkSession, path: str, *, sep: str = ",", quote: str = '"'
     if failfast:
         reader = reader.option("mode", "FAILFAST")
     if schema is not None:
-        reader = reader.schema(schema)
+        # Header names must match the schema, so that columns in another order fail, not shift.
+        reader = reader.schema(schema).option("enforceSchema", not header)
     elif infer:
         reader = reader.option("inferSchema", True).option("samplingRatio", 1.0)
     df = reader.csv(path)
@@ -53,7 +54,8 @@ def write_csv(df: DataFrame, path: str, *, sep: str = ";", quote: str = '"', bom
               mode: str = "overwrite") -> None:
     """Write ``df`` as delimited text: header row, every non-NULL field quoted (inner quotes
     doubled), NULL as an empty unquoted field, and a UTF-8 byte-order mark at the start of
-    every file. Each Spark partition writes one file with its own header."""
+    every file. Each Spark partition writes one file with its own header; without rows there is
+    one file with a header only."""
     header = (BOM if bom else "") + sep.join(quote + c.replace(quote, quote * 2) + quote
                                              for c in df.columns)
     lines = df.select(F.concat_ws(sep, *[_quoted(f.name, f.dataType, quote)
@@ -67,18 +69,28 @@ def write_csv(df: DataFrame, path: str, *, sep: str = ";", quote: str = '"', bom
                 first = False
             yield batch
 
-    lines.mapInPandas(with_header, "value string").write.mode(mode).option(
+    if df.isEmpty():
+        text = df.sparkSession.createDataFrame([(header,)], "value string")
+    else:
+        text = lines.mapInPandas(with_header, "value string")
+    text.write.mode(mode).option(
         "lineSep", "\n").text(path)
 
 
-def read_payloads(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Landed JSON documents, one per line, with a declared schema."""
-    return spark.read.schema(schema).json(path)
+def read_payloads(spark: SparkSession, path: str, schema: T.StructType | str,
+                  broken: str | None = None) -> DataFrame:
+    """Landed JSON documents, one per line, with a declared schema. Lines that are no JSON
+    document are kept whole in the column ``broken``, if the schema has one."""
+    reader = spark.read.schema(schema)
+    if broken:
+        reader = reader.option("columnNameOfCorruptRecord", broken)
+    return reader.json(path)
 
 
 def with_position(df: DataFrame, file_col: str = "source_file", pos_col: str = "source_pos") -> DataFrame:
-    """Record where each row was read: its file (``_metadata`` of the file scan) and a
-    position that increases in read order within each split. Take it right at the
-    scan, before any shuffle changes the order."""
-    return df.select("*", F.col("_metadata.file_path").alias(file_col),
-                     F.monotonically_increasing_id().alias(pos_col))
+    """Record where each row was read: its file's name and a position that rises along the file,
+    however many splits it was read in (where the split starts, then the order within it).
+    Take it right at the scan, before any shuffle changes the order."""
+    position = F.struct(F.col("_metadata.file_block_start").alias("split"),
+                        F.monotonically_increasing_id().alias("row"))
+    return df.select("*", F.col("_metadata.file_name").alias(file_col), position.alias(pos_col))

@@ -3,12 +3,12 @@
 An .xlsx file is a zip of XML parts. Executors read each file's cells with ``zipfile``
 and ``xml.etree`` inside ``mapInPandas`` and emit text cells with their file, sheet and
 row position; typing is left to Spark casts afterwards. A workbook cannot be split, so
-parallelism comes from the number of files: the file list is spread over the cluster
-before any file is opened.
+parallelism comes from the number of files, which the file scan deals out by size.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import sys
 import posixpath
@@ -31,6 +31,32 @@ PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 
 
+# Built-in number formats that show a date (ECMA-376, 18.8.30).
+DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+# What a format code shows as is: quoted or escaped text, and colours or conditions in brackets.
+_LITERAL = re.compile(r'"[^"]*"|\\.|\[[^\]]*\]')
+
+
+def _date_styles(z: zipfile.ZipFile) -> set[str]:
+    """Numbers of the cell styles that show a number as a date."""
+    if "xl/styles.xml" not in z.namelist():
+        return set()
+    root = ET.fromstring(z.read("xl/styles.xml"))
+    own = {int(f.get("numFmtId")): _LITERAL.sub("", f.get("formatCode")).lower() for f in root.iter(f"{MAIN}numFmt")}
+    dates = DATE_FORMATS | {i for i, code in own.items() if set(code) & set("ymdhs") and code != "general"}
+    styles = root.find(f"{MAIN}cellXfs")
+    return {str(i) for i, xf in enumerate(styles if styles is not None else [])
+            if int(xf.get("numFmtId") or 0) in dates}
+
+
+def date_text(serial: float, from_1904: bool = False) -> str:
+    """A day number as ISO text, with the time of day only if it has one."""
+    # Day 60 is a 29 February 1900 that never was, so days before it count from one day later.
+    start = dt.datetime(1904, 1, 1) if from_1904 else dt.datetime(1899, 12, 30 if serial >= 60 else 31)
+    moment = start + dt.timedelta(seconds=round(serial * 86400))
+    return moment.isoformat(" ") if moment.time() != dt.time() else moment.date().isoformat()
+
+
 def column_index(letters: str) -> int:
     """'A' -> 0, 'Z' -> 25, 'AA' -> 26."""
     n = 0
@@ -66,9 +92,12 @@ def _sheet_parts(z: zipfile.ZipFile) -> list[tuple[str, str]]:
 
 def sheet_rows(data: bytes, sheets: Sequence[str] | None = None
                ) -> Iterator[tuple[str, int, dict[int, str]]]:
-    """(sheet name, row number, {column index: cell text}) for every non-empty row."""
+    """(sheet name, row number, {column index: cell text}) for every non-empty row. Dates are ISO text."""
     with zipfile.ZipFile(io.BytesIO(data)) as z:
         shared = _shared_strings(z)
+        dates = _date_styles(z)
+        settings = ET.fromstring(z.read("xl/workbook.xml")).find(f"{MAIN}workbookPr")
+        from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
         for name, part in _sheet_parts(z):
             if sheets is not None and name not in sheets:
                 continue
@@ -90,6 +119,8 @@ def sheet_rows(data: bytes, sheets: Sequence[str] | None = None
                         value = shared[int(v.text)]
                     elif kind == "b":
                         value = "true" if v.text == "1" else "false"
+                    elif kind in (None, "n") and v.text and c.get("s", "0") in dates:
+                        value = date_text(float(v.text), from_1904)
                     else:
                         value = v.text if v.text is not None else ""
                     if value is not None:
@@ -114,14 +145,13 @@ def read_workbooks(spark: SparkSession, path: str, columns: Sequence[str],
     after the header) and one string column per name in ``columns``, matched against
     each sheet's header row; a blank cell or a missing column gives NULL. Only the
     named ``sheets`` are read when given; ``cell_range`` (e.g. ``'A1:F361'``) skips
-    cells outside the range, its first row being the header.
+    cells outside the range, its first row being the header, and rows without a cell in it.
     """
     first_col, first_row, last_col, last_row = (parse_range(cell_range) if cell_range
                                                 else (0, 1, 1 << 30, 1 << 62))
     header_row = header_row if header_row is not None else first_row
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-    spread = files.repartition(spark.sparkContext.defaultParallelism, "path")
     wanted = list(columns)
     wanted_sheets = list(sheets) if sheets is not None else None
     schema = "file_name string, sheet string, row_pos int, " + ", ".join(f"`{c}` string" for c in wanted)
@@ -139,7 +169,7 @@ def read_workbooks(spark: SparkSession, path: str, columns: Sequence[str],
                     if r == header_row:
                         positions[sheet] = {v: k for k, v in cells.items()}
                         continue
-                    if r < header_row:
+                    if r < header_row or (cell_range and not cells):
                         continue
                     where = positions.get(sheet, {})
                     out.append([name, sheet, r - header_row] +
@@ -147,4 +177,4 @@ def read_workbooks(spark: SparkSession, path: str, columns: Sequence[str],
                 if out:
                     yield pd.DataFrame(out, columns=["file_name", "sheet", "row_pos", *wanted])
 
-    return spread.mapInPandas(parse, schema)
+    return files.mapInPandas(parse, schema)

@@ -43,8 +43,8 @@ def _span(seconds: F.Column) -> F.Column:
 
 
 def _write_partitions(df: DataFrame, path: str, *by: str) -> None:
-    # One writer per partition folder: no folder collects a file from every task.
-    (df.repartition(*by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Few files per partition folder, and several writers for a large one.
+    (df.hint("rebalance", *[F.col(c) for c in by]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).parquet(path))
 
 

@@ -48,7 +48,7 @@ def run_route_stream(spark: SparkSession, source: str, base: str,
             seen = stored.join(F.broadcast(spans), "_span", "left_semi").select("polled_city", "utc_time")
             new = new.join(seen, ["polled_city", "utc_time"], "left_anti")
         labelled = route(new).select("city", "utc_time", "temperature_c", "polled_city", "label", "_span")
-        (labelled.checkpoint(eager=True).repartition("label", "_span").write.mode("append")
+        (labelled.checkpoint(eager=True).hint("rebalance", F.col("label"), F.col("_span")).write.mode("append")
          .partitionBy("label", "_span").parquet(target))
 
     drain(payloads, handle, f"{base}/_checkpoint", "stream_route")

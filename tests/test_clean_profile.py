@@ -114,10 +114,9 @@ def test_stack_with_label_and_decompose_law(spark):
     parts = decompose(flat, {"employee": ["employee_id", "name", "home_city"],
                              "city": ["home_city", "city_code"],
                              "employee_job": ["employee_id", "job_code", "job"]})
-    emp = parts.where("output = 'employee'").select("employee_id", "name", "home_city")
-    city = parts.where("output = 'city'").select("home_city", "city_code")
-    jobs = parts.where("output = 'employee_job'").select("employee_id", "job_code", "job")
-    back = emp.join(city, "home_city").join(jobs, "employee_id").select(*flat.columns)
+    assert parts["city"].columns == ["home_city", "city_code"]
+    back = parts["employee"].join(parts["city"], "home_city").join(
+        parts["employee_job"], "employee_id").select(*flat.columns)
     assert sorted(back.collect()) == sorted(flat.distinct().collect())
 
 
@@ -143,3 +142,16 @@ def test_isin_ignore_case(spark):
     from tablewright.functions.text import isin_ignore_case
     df = spark.createDataFrame([("GName2",), ("status ",), ("STATUS",)], "f string")
     assert [r[0] for r in df.select(isin_ignore_case("f", ["gname2", "status"])).collect()] == [True, False, True]
+
+
+def test_column_profile(spark):
+    from tablewright.operators.profile import describe, profile_columns
+    rows = spark.createDataFrame(
+        [(1.5, "ё" * 70, 3), (float("nan"), "", 3), (-0.0, None, None), (0.0, "ё" * 70, 4)], "d double, s string, n int")
+    got = {(r.table_name, r.col_name): tuple(r)[2:]
+           for r in profile_columns({"t": rows, "none": rows.limit(0)}).collect()}
+    assert got[("t", "d")] == ("numeric", 1, 2, 0.0, 1.5, 0.5, None, None)
+    assert got[("t", "s")] == ("text", 1, 2, None, None, None, 0, 70)
+    assert got[("t", "n")] == ("numeric", 1, 2, 3.0, 4.0, 10 / 3, None, None)
+    assert got[("none", "s")] == ("text", 0, 0, None, None, None, None, None) and len(got) == 6
+    assert [tuple(r) for r in describe(rows.limit(0), ["d"]).collect()] == [("d", 0) + (None,) * 7]

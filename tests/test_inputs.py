@@ -84,3 +84,38 @@ def test_whole_table_quantiles_do_not_join_rows_on_the_group(spark):
     assert tuple(found.first()) == (1000, 249.75, 499.5)
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join") == 1
+
+
+def test_csv_header_must_match_and_survives_without_rows(spark, scratch):
+    from tablewright.sources.files import read_csv, write_csv
+    rows = spark.createDataFrame([("1", "x")], "a string, b string")
+    write_csv(rows.select("b", "a"), os.path.join(scratch, "swapped"), sep=",", bom=False)
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv(spark, os.path.join(scratch, "swapped"), schema="a string, b string", failfast=True).collect()
+    write_csv(rows.limit(0), os.path.join(scratch, "empty"))
+    empty = read_csv(spark, os.path.join(scratch, "empty"), sep=";")
+    assert empty.columns == ["a", "b"] and empty.count() == 0
+
+
+def test_dates_in_workbooks():
+    from tablewright.sources.workbooks import date_text
+    assert [date_text(n) for n in (1, 59, 61, 45413, 45413.5)] == [
+        "1900-01-01", "1900-02-28", "1900-03-01", "2024-05-01", "2024-05-01 12:00:00"]
+    assert date_text(0, from_1904=True) == "1904-01-01"
+
+
+def test_refresh_keeps_the_table_definition(spark, scratch):
+    columns = "serial_number long, company_name string, employee_markme string, description string, leave int"
+    spark.sql(f"CREATE TABLE refresh_case (leave INT, serial_number BIGINT COMMENT 'key', company_name STRING, "
+              f"employee_markme STRING, description STRING) USING parquet LOCATION '{scratch}/register'")
+    old = spark.createDataFrame([(1, "c", "e", "d", 5), (2, "c", "e", "d", 5)], columns)
+    old.select(*spark.table("refresh_case").columns).write.insertInto("refresh_case")
+    staged = spark.createDataFrame([(1, 2, "new", "e", "d", None), (2, None, "x", "x", "x", 1), (2, 1, "x", "x", "x", 1),
+                                    (3, 3, "c3", "e", "d", 0)], f"batch_no int, {columns}")
+    before = spark.sql("DESCRIBE refresh_case").collect()
+    for _ in range(2):
+        now = employees.refresh_register(spark, "refresh_case", staged)
+        assert sorted((r.serial_number, r.company_name, r.leave) for r in now.collect()) == [
+            (1, "c", 5), (2, "new", None), (3, "c3", 0)]
+    assert spark.sql("DESCRIBE refresh_case").collect() == before
+    spark.sql("DROP TABLE refresh_case")

@@ -104,6 +104,16 @@ def test_scan_positions(spark, scratch):
     rows = with_position(spark.read.parquet(path)).orderBy("source_pos").collect()
     assert [r.id for r in rows] == [0, 1, 2, 3, 4]
     assert all(r.source_file.endswith(".parquet") for r in rows)
+    # A text file read in many splits keeps its order.
+    text = os.path.join(scratch, "lines")
+    spark.range(2000).coalesce(1).select(F.col("id").cast("string")).write.text(text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        lines = with_position(spark.read.text(text))
+        assert lines.rdd.getNumPartitions() > 5
+        assert [int(r.value) for r in lines.orderBy("source_pos").collect()] == list(range(2000))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_truncate_reload_keeps_definition(spark, scratch, small_dir):

@@ -115,3 +115,15 @@ def test_compact_history_null_without_groups(spark):
     internal = timeline_of(changes(spark, rows), keep_seconds=True)
     got = {r.objectid: r.history for r in compact_histories(internal).collect()}
     assert got == {1: "1970 ЗР G1\r\n1970 ПР G1", 2: None}
+
+
+def test_a_burst_is_cut_by_rows(spark):
+    """99 % of a ticket's changes in one hour still give chunks of about the wanted size."""
+    from tablewright.operators.timeline import with_time_chunks
+    quiet = spark.range(100).select(F.lit(1).alias("k"), (F.col("id") * 86400).alias("t"))
+    burst = spark.range(9900).select(F.lit(1).alias("k"), (F.col("id") % 3600 + 500 * 86400).alias("t"))
+    cut = with_time_chunks(quiet.union(burst), "k", "t", 1000)
+    chunks = cut.groupBy("_chunk").agg(F.count("t").alias("n"), F.min("t").alias("a"), F.max("t").alias("b"))
+    chunks = chunks.orderBy("_chunk").collect()
+    assert len(chunks) == 10 and max(c.n for c in chunks) <= 1003
+    assert all(x.b < y.a for x, y in zip(chunks, chunks[1:]))

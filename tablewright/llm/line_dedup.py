@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.session import read_table
+from tablewright.session import checkpoint_root, read_table
 
 MIN_SITES = 10
 SKETCH_BITS = 10
 # Estimates within this share of the limit are counted exactly: four standard errors.
 UNSURE = 4 * 1.04 / 2 ** (SKETCH_BITS / 2)
+# Up to this many widespread lines (8 bytes each) go to every task; beyond it Spark joins by shuffle.
+BROADCAST_LINES = 1_000_000
 
 
 def line_key(line: Column) -> Column:
@@ -48,7 +50,11 @@ def drop_widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES, most: flo
     Columns of ``docs`` named n_lines or n_removed are replaced.
     """
     docs = docs.drop("n_lines", "n_removed")
-    common = widespread_lines(docs, min_sites).select("line_key")
+    checkpoint_root(docs.sparkSession)
+    common = widespread_lines(docs, min_sites).select("line_key").checkpoint(eager=True)
+    if common.count() <= BROADCAST_LINES:
+        # Lines stay with their documents; dealt by line, the most common one would be one task.
+        common = F.broadcast(common)
     keys = docs.select(F.xxhash64("text").alias("_text"), F.explode_outer(F.split("text", "\n")).alias("line")).select(
         "_text", line_key(F.col("line")).alias("line_key"))
     marks = keys.join(common, "line_key").groupBy("_text").agg(F.collect_set("line_key").alias("_common"))

@@ -17,7 +17,7 @@ MIN_SITES = 10
 SKETCH_BITS = 10
 # Estimates within this share of the limit are counted exactly: four standard errors.
 UNSURE = 4 * 1.04 / 2 ** (SKETCH_BITS / 2)
-# Up to this many widespread lines (8 bytes each) go to every task; beyond it Spark joins by shuffle.
+# Up to this many line keys (8 bytes each) go to every task; beyond it Spark joins by shuffle.
 BROADCAST_LINES = 1_000_000
 
 
@@ -27,6 +27,14 @@ def line_key(line: Column) -> Column:
     return F.when(body != "", F.xxhash64(body))
 
 
+def _for_join(keys: DataFrame) -> DataFrame:
+    """Line keys to look lines up in, sent to every task if their number allows it: dealt by line,
+    the most common line would be one task."""
+    checkpoint_root(keys.sparkSession)
+    keys = keys.checkpoint(eager=True)
+    return F.broadcast(keys) if keys.count() <= BROADCAST_LINES else keys
+
+
 def widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """(line_key, sites) of every line that stands on ``min_sites`` sources or more."""
     lines = docs.select("source", F.explode_outer(F.split("text", "\n")).alias("line")).select(
@@ -35,7 +43,7 @@ def widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
         F.hll_sketch_estimate(F.hll_sketch_agg("source", SKETCH_BITS)).alias("sites"))
     near = spread.where(F.col("sites") >= min_sites * (1 - UNSURE))
     sure = F.col("sites") > min_sites * (1 + UNSURE)
-    counted = (lines.join(near.where(~sure).select("line_key"), "line_key", "left_semi").distinct()
+    counted = (lines.join(_for_join(near.where(~sure).select("line_key")), "line_key", "left_semi").distinct()
                .groupBy("line_key").agg(F.count("source").alias("sites")).where(F.col("sites") >= min_sites))
     return near.where(sure).union(counted)
 
@@ -50,11 +58,7 @@ def drop_widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES, most: flo
     Columns of ``docs`` named n_lines or n_removed are replaced.
     """
     docs = docs.drop("n_lines", "n_removed")
-    checkpoint_root(docs.sparkSession)
-    common = widespread_lines(docs, min_sites).select("line_key").checkpoint(eager=True)
-    if common.count() <= BROADCAST_LINES:
-        # Lines stay with their documents; dealt by line, the most common one would be one task.
-        common = F.broadcast(common)
+    common = _for_join(widespread_lines(docs, min_sites).select("line_key"))
     keys = docs.select(F.xxhash64("text").alias("_text"), F.explode_outer(F.split("text", "\n")).alias("line")).select(
         "_text", line_key(F.col("line")).alias("line_key"))
     marks = keys.join(common, "line_key").groupBy("_text").agg(F.collect_set("line_key").alias("_common"))

@@ -124,7 +124,9 @@ def test_equal_suffixes_group_by_fifty_bytes():
     assert len(set(groups.tolist())) == len(first)
 
 
-def test_widespread_lines_go_and_copies_stay_whole(spark):
+@pytest.mark.parametrize("broadcast", [0, line_dedup.BROADCAST_LINES])
+def test_widespread_lines_go_and_copies_stay_whole(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(line_dedup, "BROADCAST_LINES", broadcast)
     # Invented pages: a notice on all sites, a line on two, and one page copied to every site.
     texts = [f"own line number {i} of this page\n  All rights reserved  \n\nseen twice {i // 2}" for i in range(12)]
     texts += ["a page that was copied to every site"] * 12 + [None, "", "All rights reserved"]

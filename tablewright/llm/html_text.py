@@ -3,7 +3,8 @@
 Markup is stripped to one line per block element. A menu, header, footer, side column,
 notice, advert, form or reader comment leaves one blank line. Sums of the text lengths over a
 sliding window of lines rise where the article begins (the surge) and fall to nothing where
-it ends (the dive); the region with most text is kept whole, short lines included.
+it ends (the dive); the region with most text is kept whole, short lines included. Where a
+page marks its article as such, lines outside it count as blank.
 """
 
 from __future__ import annotations
@@ -37,12 +38,16 @@ _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden
 
 class Line(NamedTuple):
     text: str
-    length: int  # of the text outside links; 0 for a blank line, which stands for furniture
+    length: int  # what the line adds to the distribution: nothing if it is all links outside an article
     in_article: bool
 
 
+BLANK = Line("", 0, False)
+
+
 def lines_of(page: str) -> list[Line]:
-    """One line for each block of the page, in order, and a blank one for each piece of furniture."""
+    """One line for each block of the page, in order, and a blank one for each piece of furniture
+    outside an article (an advert between two paragraphs doesn't end the article)."""
     lines: list[Line] = []
     parts: list[str] = []
     plain = 0
@@ -59,7 +64,7 @@ def lines_of(page: str) -> list[Line]:
         text = " ".join(html.unescape("".join(parts)).split())
         _, furniture, article = open_tags[-1]
         if text and not furniture:
-            lines.append(Line(text, len(text) if plain else 0, article))
+            lines.append(Line(text, len(text) if plain or article else 0, article))
         parts.clear()
         plain = 0
 
@@ -78,8 +83,8 @@ def lines_of(page: str) -> list[Line]:
         in_link = False
         if token[2]:
             depth = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == name), len(open_tags))
-            if any(tag[1] for tag in open_tags[depth:]) and not open_tags[depth - 1][1]:
-                lines.append(Line("", 0, False))
+            if any(tag[1] for tag in open_tags[depth:]) and not any(open_tags[depth - 1][1:]):
+                lines.append(BLANK)
             del open_tags[depth:]
             continue
         if name in _CLOSED_BY_NEXT and open_tags[-1][0] == name:
@@ -97,13 +102,10 @@ def lines_of(page: str) -> list[Line]:
 
 
 def main_text(page: str | None) -> str:
-    """The article of a page: its blocks joined by an empty line; empty if it has none.
-
-    Where the page marks its article as such, nothing outside it counts as text.
-    """
+    """The article of a page: its blocks joined by an empty line; empty if it has none."""
     lines = lines_of(page or "")
     if any(line.in_article for line in lines):
-        return "\n\n".join(line.text for line in lines if line.in_article)
+        lines = [line if line.in_article else BLANK for line in lines]
     sums = [sum(line.length for line in lines[i:i + WINDOW]) for i in range(len(lines))]
     best, surge = (0, 0, 0), None
     for i, total in enumerate([*sums, 0]):

@@ -59,11 +59,13 @@ def drop_widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES, most: flo
     """
     docs = docs.drop("n_lines", "n_removed")
     common = _for_join(widespread_lines(docs, min_sites).select("line_key"))
-    keys = docs.select(F.xxhash64("text").alias("_text"), F.explode_outer(F.split("text", "\n")).alias("line")).select(
-        "_text", line_key(F.col("line")).alias("line_key"))
-    marks = keys.join(common, "line_key").groupBy("_text").agg(F.collect_set("line_key").alias("_common"))
+    # Marks return to their documents by id and text: by text alone, the copies of one text would be one task.
+    document = F.xxhash64("doc_id", "text")
+    keys = docs.select(document.alias("_document"), F.explode_outer(F.split("text", "\n")).alias("line")).select(
+        "_document", line_key(F.col("line")).alias("line_key"))
+    marks = keys.join(common, "line_key").groupBy("_document").agg(F.collect_set("line_key").alias("_common"))
     lines = F.split("text", "\n")
-    joined = docs.withColumn("_key", F.xxhash64("text")).join(marks, F.col("_key") == F.col("_text"), "left")
+    joined = docs.withColumn("_key", document).join(marks, F.col("_key") == F.col("_document"), "left")
     kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("_common", line_key(line)), F.lit(False)))
     cut = joined.withColumn("_kept", F.when(F.col("_common").isNotNull(), F.array_join(kept, "\n")))
     removed = F.col("_kept").isNotNull() & (F.length("_kept") >= F.length("text") * (1 - most))

@@ -81,9 +81,9 @@ def _search(index: list[Partition], percent: int):
                         for part in (part for part in index if part.size == size):
                             hits += _hits(part, shingles, ends, percent)
                 row = np.array([h[0] for h in hits], np.int64)
-                columns = [rows.column(c).take(pa.array(row)) for c in ("doc_id", "text_key")]
+                columns = [rows.column(c).take(pa.array(row)) for c in ("doc_id", "doc_key")]
                 columns += [pa.array([h[k] for h in hits], pa.int64()) for k in (1, 2, 3)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "item_id", "found", "item_shingles"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "doc_key", "item_id", "found", "item_shingles"])
     return run
 
 
@@ -124,13 +124,13 @@ def _blocks(benchmark: DataFrame) -> Iterator[tuple[list[int], list[str]]]:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Which documents hold ``percent`` or more of a benchmark item's ``size``-word shingles.
 
-    Returns doc_id, text_key (xxhash64 of the text), item_id, found and item_shingles, a row
+    Returns doc_id, doc_key (xxhash64 of doc_id and text), item_id, found and item_shingles, a row
     for each document and item. Items and documents without a word match nothing. An item of
     fewer than ``size`` words matches where its words stand in this order. Repeated documents
     and items are reported as often as they occur; an item with a NULL id or text is ignored.
     """
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    schema = "doc_id long, text_key long, item_id long, found long, item_shingles long"
+    texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc_key"))
+    schema = "doc_id long, doc_key long, item_id long, found long, item_shingles long"
     leaks = None
     for ids, items in _blocks(benchmark):
         part = texts.mapInArrow(_search(partitions(ids, items, size), percent), schema)
@@ -140,10 +140,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, percent: in
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    leaked = find_leaks(docs, benchmark, size, percent).select(F.col("text_key").alias("_leaked")).distinct()
-    return docs.join(leaked, F.xxhash64("text") == F.col("_leaked"), "left_anti")
+    leaked = find_leaks(docs, benchmark, size, percent).select(F.col("doc_key").alias("_leaked")).distinct()
+    return docs.join(leaked, F.xxhash64("doc_id", "text") == F.col("_leaked"), "left_anti")
 
 
 def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item found in a document."""
-    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")).drop("text_key")
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")).drop("doc_key")

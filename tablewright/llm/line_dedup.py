@@ -48,12 +48,12 @@ def widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     return near.where(sure).union(counted)
 
 
-def drop_widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES, most: float = 0.5) -> DataFrame:
+def drop_widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` without the lines that stand on many sources, and n_lines and n_removed.
 
-    Every occurrence goes. A document of which such lines make up more than the share
-    ``most`` is left whole: it is itself a copy of something widespread, which document
-    deduplication handles without leaving fragments. Blank lines always stay, a NULL text
+    Every occurrence goes from documents that also have text of their own, however little. A
+    document of nothing but such lines is left whole: it is itself a copy of something
+    widespread, which document deduplication handles. Blank lines always stay, a NULL text
     stays NULL, and rows without a source count for no site. Repeated rows are treated alike.
     Columns of ``docs`` named n_lines or n_removed are replaced.
     """
@@ -68,7 +68,7 @@ def drop_widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES, most: flo
     joined = docs.withColumn("_key", document).join(marks, F.col("_key") == F.col("_document"), "left")
     kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("_common", line_key(line)), F.lit(False)))
     cut = joined.withColumn("_kept", F.when(F.col("_common").isNotNull(), F.array_join(kept, "\n")))
-    removed = F.col("_kept").isNotNull() & (F.length("_kept") >= F.length("text") * (1 - most))
+    removed = F.col("_kept").rlike(r"\S")
     result = F.when(removed, F.col("_kept")).otherwise(F.col("text"))
     return cut.select(
         *[result.alias(c) if c == "text" else F.col(c) for c in docs.columns],
@@ -77,6 +77,6 @@ def drop_widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES, most: flo
 
 
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that stand on ten sources or more."""
+    """Every document without the lines that stand on ten sources or more, whole if it has no others."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
     return drop_widespread_lines(docs).drop("source")

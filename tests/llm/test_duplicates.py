@@ -138,6 +138,16 @@ def test_widespread_lines_go_and_copies_stay_whole(spark, monkeypatch, broadcast
     assert line_dedup.drop_widespread_lines(docs.limit(0)).count() == 0
 
 
+def test_widespread_lines_go_however_long_they_are(spark):
+    # Invented pages: a long notice on every site beside a few words of each page's own.
+    notice = "this notice stands on every site " * 10
+    texts = [f"{notice}\nown {i}\n\n{notice}" for i in range(12)] + [f"{notice}\n \t\n{notice}"]
+    docs = documents(spark, texts, source=[f"s{i}" for i in range(13)])
+    rows = {r.doc_id: r for r in line_dedup.drop_widespread_lines(docs).collect()}
+    assert [(rows[i].text, rows[i].n_removed) for i in range(12)] == [(f"own {i}\n", 2) for i in range(12)]
+    assert (rows[12].text, rows[12].n_removed) == (texts[12], 0)
+
+
 @pytest.mark.parametrize("sites", [9, 10, 11, 60])
 def test_line_spread_is_exact_near_the_limit(spark, sites):
     docs = documents(spark, ["on many sites"] * sites * 2, source=[f"s{i % sites}" for i in range(2 * sites)])

@@ -28,31 +28,72 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em f
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
 _FURNITURE = frozenset("nav header footer aside form head button select dialog menu".split())
-_NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-_FURNITURE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsored|promo|banner|nav|navbar|navigation|menu|breadcrumbs?|header|masthead|"
-    r"footer|sidebar|complementary|contentinfo|cookies?|consent|gdpr|notice|alert|popup|modal|newsletter|subscribe|signup|"
-    r"login|search|share|sharing|social|related|recommended|widget|comments?|respond|replies|disqus)(?:$|[\s_-])", re.I)
+_NEVER_BY_NAME = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
+_NAMED = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+_TITLE_NAMES = frozenset("header masthead banner".split())
+_LIST_NAMES = frozenset("comment comments respond replies disqus related recommended".split())
+_FURNITURE_NAMES = _TITLE_NAMES | _LIST_NAMES | frozenset(
+    "ad ads advert adverts advertisement sponsored promo nav navbar navigation menu breadcrumb breadcrumbs footer sidebar "
+    "complementary contentinfo cookie cookies consent gdpr notice alert popup modal newsletter subscribe signup login search "
+    "share sharing social widget".split())
+_BESIDE_NAMES = frozenset("site bar box slot links list buttons form posts".split())  # as in site-footer or share-buttons
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
 
+class Element:
+    """An open block element, and what holds for the text in it."""
+
+    def __init__(self, name: str, around: Element | None = None, furniture: bool = False, named: bool = False) -> None:
+        self.name = name
+        self.around = around
+        self.furniture = furniture or around is not None and around.furniture
+        self.in_article = name in ("article", "main") or around is not None and around.in_article
+        self.holds_article = False
+        # The innermost element here that only its name makes furniture: it is none if it holds an article.
+        self.named: Element | None = self if named else around and around.named
+
+    @property
+    def dropped(self) -> bool:
+        return self.furniture or self.named is not None and not self.named.holds_article
+
+
 class Line(NamedTuple):
     text: str
     length: int  # what the line adds to the distribution: nothing if it is all links outside an article
     in_article: bool
+    element: Element
+
 
+BLANK = Line("", 0, False, Element(""))
 
-BLANK = Line("", 0, False)
+
+def furniture_names(attributes: str) -> set[str]:
+    """The names of furniture among the class, id and role of an element.
+
+    A name counts as a whole: site-footer is a footer, but with-sidebar is no sidebar.
+    """
+    found: set[str] = set()
+    for value in _NAMED.findall(attributes):
+        for name in value.strip("\"'").lower().split():
+            parts = {part for part in re.split("[-_]+", name) if not part.isdigit()}
+            if parts <= _FURNITURE_NAMES | _BESIDE_NAMES:
+                found |= parts & _FURNITURE_NAMES
+    return found
 
 
 def lines_of(page: str) -> list[Line]:
     """One line for each block of the page, in order, and a blank one for each piece of furniture
-    outside an article (an advert between two paragraphs doesn't end the article)."""
+    outside an article (an advert between two paragraphs doesn't end the article).
+
+    Names never make furniture of a heading, an article or what holds one, nor of the title's
+    header in an article. Only lists of comments or related pages, whose items can be articles
+    themselves, are furniture all the same once the article has begun."""
     lines: list[Line] = []
     parts: list[str] = []
     plain = 0
     in_link = False
-    open_tags: list[tuple[str, bool, bool]] = [("", False, False)]  # name, inside furniture, inside the article
+    open_tags = [Element("")]
+    begun = False
 
     def add(piece: str) -> None:
         nonlocal plain
@@ -60,11 +101,12 @@ def lines_of(page: str) -> list[Line]:
         plain += 0 if in_link else len(piece.strip())
 
     def finish() -> None:
-        nonlocal plain
+        nonlocal plain, begun
         text = " ".join(html.unescape("".join(parts)).split())
-        _, furniture, article = open_tags[-1]
-        if text and not furniture:
-            lines.append(Line(text, len(text) if plain or article else 0, article))
+        element = open_tags[-1]
+        if text and not element.furniture:
+            lines.append(Line(text, len(text) if plain or element.in_article else 0, element.in_article, element))
+            begun = begun or element.in_article and not element.dropped
         parts.clear()
         plain = 0
 
@@ -82,23 +124,31 @@ def lines_of(page: str) -> list[Line]:
         finish()
         in_link = False
         if token[2]:
-            depth = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == name), len(open_tags))
-            if any(tag[1] for tag in open_tags[depth:]) and not any(open_tags[depth - 1][1:]):
+            depth = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i].name == name), len(open_tags))
+            outside = open_tags[depth - 1]
+            if any(tag.dropped for tag in open_tags[depth:]) and not outside.dropped and not outside.in_article:
                 lines.append(BLANK)
             del open_tags[depth:]
             continue
-        if name in _CLOSED_BY_NEXT and open_tags[-1][0] == name:
+        if name in _CLOSED_BY_NEXT and open_tags[-1].name == name:
             open_tags.pop()
         if name in _VOID or token[4].endswith("/"):
             continue
-        _, furniture, article = open_tags[-1]
-        names = " ".join(x.strip("\"'") for x in _NAMED.findall(token[4]))
-        own = (name in _FURNITURE and not (article and name == "header") or bool(_HIDDEN.search(token[4]))
-               or name not in ("html", "body", "main") and bool(_FURNITURE_NAME.search(names)))
-        open_tags.append((name, furniture or own, article or name in ("article", "main")))
+        around = open_tags[-1]
+        title = around.in_article and name == "header"
+        names = set() if title or name in _NEVER_BY_NAME else furniture_names(token[4])
+        if around.in_article:
+            names -= _TITLE_NAMES
+        own = name in _FURNITURE and not title or bool(_HIDDEN.search(token[4])) or begun and bool(names & _LIST_NAMES)
+        open_tags.append(Element(name, around, own, bool(names)))
+        if name in ("article", "main"):
+            holder = around.named
+            while holder and not holder.holds_article:
+                holder.holds_article = True
+                holder = holder.around and holder.around.named
     add(page[at:])
     finish()
-    return lines
+    return [line for line in lines if not line.element.dropped]
 
 
 def main_text(page: str | None) -> str:

@@ -100,6 +100,19 @@ def test_main_text(page, text):
     assert html_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<article><header class="entry-header"><h1>Title</h1></header><p>Text</article>', "Title\n\nText"),
+    ('<article><div class="post-header"><h1>Title</h1></div><div class="header">By me</div><p>Text</article>', "Title\n\nBy me\n\nText"),
+    ('<article><p>Text<h2 id="related-work">Related</h2><h2 class="search">Search</h2><p>More</article>', "Text\n\nRelated\n\nSearch\n\nMore"),
+    ('<div class="content with-sidebar"><h1>Title</h1><p>Text</div>', "Title\n\nText"),
+    ('<main><div class="sidebar"><div id="widget"><h1>Title</h1><article class="notice"><p>Text</article></div></div></main>', "Title\n\nText"),
+    ('<article><p>Text<div class="share-buttons">Tell</div><div id="ad-1">Buy</div><p>More</article>', "Text\n\nMore"),
+    ('<main><article><p>Text</article><ol class="comment-list"><li><article><p>I disagree</article></ol></main>', "Text"),
+    ('<div><p>Text</div><div class="site-footer">Imprint</div><div class="cookie-notice">We use cookies</div>', "Text")])
+def test_names_of_furniture_count_as_a_whole(page, text):
+    assert html_text.main_text(page) == text
+
+
 def test_page_table_keeps_its_other_columns(spark):
     pages = spark.createDataFrame([(1, "u", MARKED, "x"), (None, None, None, None)], "page_id long, url string, html string, text string")
     rows = html_text.extract_text(pages).orderBy("page_id").collect()

@@ -3,8 +3,10 @@
 Markup is stripped to one line per block element. A menu, header, footer, side column,
 notice, advert, form or reader comment leaves one blank line. Sums of the text lengths over a
 sliding window of lines rise where the article begins (the surge) and fall to nothing where
-it ends (the dive); the region with most text is kept whole, short lines included. Where a
-page marks its article as such, lines outside it count as blank.
+it ends (the dive); the region with most text is kept whole, short lines included, and so is
+the text of other regions inside the element that holds it, as lists of links or adverts can
+split an article. Where a page marks its article as such, lines outside it count as blank and
+all regions are kept.
 """
 
 from __future__ import annotations
@@ -37,6 +39,9 @@ _FURNITURE_NAMES = _TITLE_NAMES | _LIST_NAMES | frozenset(
     "complementary contentinfo cookie cookies consent gdpr notice alert popup modal newsletter subscribe signup login search "
     "share sharing social widget".split())
 _BESIDE_NAMES = frozenset("site bar box slot links list buttons form posts".split())  # as in site-footer or share-buttons
+_PAGE = frozenset(["", "html", "body"])
+# Elements that are a part of an article and never hold all of it.
+_PARTS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption section".split())
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
 
@@ -46,6 +51,10 @@ class Element:
     def __init__(self, name: str, around: Element | None = None, furniture: bool = False, named: bool = False) -> None:
         self.name = name
         self.around = around
+        self.depth = around.depth + 1 if around else 0
+        self.holds_blocks = False
+        if around:
+            around.holds_blocks = True
         self.furniture = furniture or around is not None and around.furniture
         self.in_article = name in ("article", "main") or around is not None and around.in_article
         self.holds_article = False
@@ -56,6 +65,11 @@ class Element:
     def dropped(self) -> bool:
         return self.furniture or self.named is not None and not self.named.holds_article
 
+    @property
+    def can_hold_all(self) -> bool:
+        """Whether this can hold a whole article: a lone text inside another element is only a paragraph of it."""
+        return self.name not in _PARTS and (self.holds_blocks or self.around is None or self.around.name in _PAGE)
+
 
 class Line(NamedTuple):
     text: str
@@ -151,25 +165,55 @@ def lines_of(page: str) -> list[Line]:
     return [line for line in lines if not line.element.dropped]
 
 
+def inside_article(lines: list[Line], region: slice) -> set[Element]:
+    """The innermost element that holds four fifths of the text of a region, and all elements inside it."""
+    elements: set[Element] = set()
+    for line in lines:
+        element: Element | None = line.element
+        while element and element not in elements:
+            elements.add(element)
+            element = element.around
+    outermost_first = sorted(elements, key=lambda element: element.depth)
+    text = dict.fromkeys(elements, 0)
+    for line in lines[region]:
+        text[line.element] += line.length
+    total = sum(text.values())
+    for element in reversed(outermost_first):
+        if element.can_hold_all and 5 * text[element] >= 4 * total:
+            break
+        if element.around:
+            text[element.around] += text[element]
+    inside = {element}
+    inside.update(other for other in outermost_first if other.around in inside)
+    return inside
+
+
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks joined by an empty line; empty if it has none."""
     lines = lines_of(page or "")
-    if any(line.in_article for line in lines):
+    marked = any(line.in_article for line in lines)
+    if marked:
         lines = [line if line.in_article else BLANK for line in lines]
     sums = [sum(line.length for line in lines[i:i + WINDOW]) for i in range(len(lines))]
-    best, surge = (0, 0, 0), None
+    regions, surge = [], None
     for i, total in enumerate([*sums, 0]):
         if total and surge is None:
             surge = i
         elif not total and surge is not None:
-            best = max(best, (sum(sums[surge:i]), -surge, i))
+            regions.append(slice(surge, i))
             surge = None
-    kept = lines[-best[1]:best[2]]
-    while kept and not kept[0].length:
-        kept.pop(0)
-    while kept and not kept[-1].length:
-        kept.pop()
-    return "\n\n".join(line.text for line in kept if line.text)
+    parts = [lines[region] for region in regions]
+    if len(regions) > 1 and not marked:
+        best = max(regions, key=lambda region: sum(sums[region]))
+        inside = inside_article(lines, best)
+        parts = [part if region is best else [line for line in part if line.element in inside]
+                 for region, part in zip(regions, parts)]
+    for part in parts:
+        while part and not part[0].length:
+            part.pop(0)
+        while part and not part[-1].length:
+            part.pop()
+    return "\n\n".join(line.text for part in parts for line in part if line.text)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -113,6 +113,20 @@ def test_names_of_furniture_count_as_a_whole(page, text):
     assert html_text.main_text(page) == text
 
 
+LINKS = "<ul><li><a href=a>See</a><li><a href=b>this</a><li><a href=c>too</a></ul>"
+ADVERTS = '<div class="ad">Buy</div><div class="share">Tell</div><div class="ad">Buy</div>'
+
+
+@pytest.mark.parametrize("between", [LINKS, ADVERTS])
+@pytest.mark.parametrize("page", [
+    "<body><div><h1>Title</h1><p>First part{0}<p>Last</div>{0}<div>Imprint</div></body>",
+    "<body><div><div>Title</div>{0}<div>First part</div>{0}<div>Last</div></div>{0}<div>Imprint</div></body>",
+    "<body><div><section><h2>Title</h2><p>First part</section>{0}<section><p>Last</section></div>{0}<div><p>Imprint</div></body>",
+    "<article><h1>Title</h1><p>First part</article><p>a<p>b<p>c<p>d{0}<article><p>Last</article>{0}<div>Imprint</div>"])
+def test_article_in_several_regions_is_whole(page, between):
+    assert html_text.main_text(page.format(between)) == "Title\n\nFirst part\n\nLast"
+
+
 def test_page_table_keeps_its_other_columns(spark):
     pages = spark.createDataFrame([(1, "u", MARKED, "x"), (None, None, None, None)], "page_id long, url string, html string, text string")
     rows = html_text.extract_text(pages).orderBy("page_id").collect()

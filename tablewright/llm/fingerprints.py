@@ -2,7 +2,8 @@
 
 Each k-mer of a text is numbered by occurrence, so repeats count. The numbered k-mers are
 dealt into slots by hash and each slot keeps its smallest; two slots form a tuple, hashed in
-the order in which their k-mers stand in the text. Texts share a tuple only if they share
+the order in which their k-mers stand in the text. Short texts leave slots empty: a tuple then
+takes the next two filled slots, so that it has an order too. Texts share a tuple only if they share
 both k-mers in the same order, so moved passages lower the likeness as edits do.
 """
 
@@ -18,14 +19,15 @@ WORDS_PER_KMER = 3
 TUPLES = 64
 _NO_ID = -2 ** 63  # in place of a NULL doc_id
 _PLACE_BITS = 30  # a string of at most 2 GiB has fewer words
+_HASH_BITS = 26
+_SLOT_AT = _PLACE_BITS + _HASH_BITS
 
 
 def fingerprints(texts: DataFrame, keys: list[str], columns: dict[str, str]) -> DataFrame:
     """Fingerprints of text columns: ``columns`` maps each to the name of its fingerprint.
 
     ``keys`` must name each row; partition the input by some of them to avoid a shuffle. A
-    fingerprint is an array of ``TUPLES`` integers, NULL where no k-mer fell into the slots of
-    a tuple. Rows without a word in any of the texts are absent.
+    fingerprint is an array of ``TUPLES`` integers. Rows without a word in any of the texts are absent.
     """
     each = F.explode(F.array(*[F.struct(F.lit(i).alias("part"), F.col(c).alias("text")) for i, c in enumerate(columns)]))
     words = F.filter(F.split("one.text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
@@ -38,28 +40,50 @@ def fingerprints(texts: DataFrame, keys: list[str], columns: dict[str, str]) ->
     repeat = F.row_number().over(Window.partitionBy(*keys, "part", "kmer").orderBy("place"))
     numbered = rows.withColumn("hash", F.xxhash64("kmer", repeat))
     slot = F.pmod("hash", F.lit(2 * TUPLES))
-    ranked = F.shiftleft(F.shiftrightunsigned("hash", _PLACE_BITS + 1), _PLACE_BITS).bitwiseOR(F.col("place").cast("long"))
+    # Slot, hash and place in one number: the smallest in a slot has the smallest hash.
+    ranked = (F.shiftleft(slot, _SLOT_AT).bitwiseOR(F.shiftleft(F.shiftrightunsigned("hash", 64 - _HASH_BITS), _PLACE_BITS))
+              .bitwiseOR(F.col("place").cast("long")))
     least = (numbered.select(*keys, "part", slot.alias("slot"), ranked.alias("ranked"))
              .groupBy(*keys, "part", F.shiftright("slot", 1).cast("int").alias("number"))
              .agg(F.min(F.when(F.col("slot") % 2 == 0, F.col("ranked"))).alias("a"),
-                  F.min(F.when(F.col("slot") % 2 == 1, F.col("ranked"))).alias("b")))
+                  F.min(F.when(F.col("slot") % 2 == 1, F.col("ranked"))).alias("b"), F.max("ranked").alias("last")))
+    by_text = least.groupBy(*keys).agg(*[
+        c for i in range(len(columns)) for c in (
+            F.sort_array(F.concat(*[F.collect_list(F.when(F.col("part") == i, F.col(x))) for x in "ab"])).alias(f"_slots{i}"),
+            F.max(F.when(F.col("part") == i, F.col("last"))).alias(f"_last{i}"))])
+    # All k-mers of a very short text can share a slot: its largest is then the second.
+    filled = by_text.select(*keys, *[
+        F.when(F.size(f"_slots{i}") == 1, F.array_distinct(F.array(F.get(f"_slots{i}", F.lit(0)), f"_last{i}")))
+        .otherwise(F.col(f"_slots{i}")).alias(f"_slots{i}") for i in range(len(columns))])
+    hashed = filled.select(*keys, *[c for i in range(len(columns)) for c in (
+        F.col(f"_slots{i}"), _pairs(F.col(f"_slots{i}")).alias(f"_pairs{i}"))])
+    return hashed.select(*keys, *[
+        _in_tuples(F.col(f"_slots{i}"), F.col(f"_pairs{i}")).alias(name) for i, name in enumerate(columns.values())])
+
+
+def _pairs(slots: Column) -> Column:
+    """For each filled slot the hash of its k-mer and that of the next filled slot, in the order of the text."""
     place = F.lit(2 ** _PLACE_BITS - 1)
-    in_order = F.coalesce(F.col("a").bitwiseAND(place) <= F.col("b").bitwiseAND(place), F.lit(True))
-    hashed = least.select(*keys, "part", F.struct("number", F.hash(
-        in_order, F.shiftright("a", _PLACE_BITS), F.shiftright("b", _PLACE_BITS))).alias("tuple"))
-    by_text = hashed.groupBy(*keys).agg(*[
-        F.map_from_entries(F.collect_list(F.when(F.col("part") == i, F.col("tuple")))).alias(f"_{i}")
-        for i in range(len(columns))])
 
-    def in_slots(tuples: Column) -> Column:
-        return F.when(F.size(tuples) > 0, F.transform(F.sequence(F.lit(0), F.lit(TUPLES - 1)),
-                                                      lambda number: F.element_at(tuples, number)))
+    def pair(a: Column, at: Column) -> Column:
+        b = F.get(slots, (at + 1) % F.size(slots))
+        return F.hash(a.bitwiseAND(place) <= b.bitwiseAND(place), F.shiftright(a, _PLACE_BITS), F.shiftright(b, _PLACE_BITS))
 
-    return by_text.select(*keys, *[in_slots(F.col(f"_{i}")).alias(name) for i, name in enumerate(columns.values())])
+    return F.transform(slots, pair)
+
+
+def _in_tuples(slots: Column, pairs: Column) -> Column:
+    """For each tuple the pair that starts at its first slot or the next filled one; after the last, the first pair."""
+    def number(at: Column) -> Column:
+        return F.coalesce(F.shiftright(F.get(slots, at), _SLOT_AT + 1), F.lit(-1)).cast("int")
+
+    reached = F.transform(pairs, lambda pair, at: F.array_repeat(pair, number(at) - number(at - 1)))
+    rest = F.array_repeat(F.get(pairs, F.lit(0)), TUPLES - 1 - number(F.size(slots) - 1))
+    return F.when(F.size(slots) > 0, F.concat(F.flatten(reached), rest))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of equal tuples among those that either text has: 1 for equal texts, 0 if only one has words."""
+    """Share of equal tuples: 1 for equal texts, 0 if only one has words."""
     none = F.array().cast("array<int>")
     pairs = F.arrays_zip(F.coalesce(a, none).alias("a"), F.coalesce(b, none).alias("b"))
     filled = F.size(F.filter(pairs, lambda p: p["a"].isNotNull() | p["b"].isNotNull()))
@@ -68,9 +92,8 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def as_text(fingerprint: Column) -> Column:
-    """A fingerprint as lowercase hex, eight digits a tuple, with dashes for an empty one."""
-    digits = F.transform(fingerprint, lambda x: F.coalesce(
-        F.lower(F.lpad(F.hex(x.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), F.lit("--------")))
+    """A fingerprint as lowercase hex, eight digits a tuple."""
+    digits = F.transform(fingerprint, lambda x: F.lower(F.lpad(F.hex(x.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")))
     return F.coalesce(F.array_join(digits, ""), F.lit(""))
 
 

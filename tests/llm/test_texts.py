@@ -161,6 +161,17 @@ def test_order_of_passages_counts(spark):
     assert near.moved < near.cut
 
 
+@pytest.mark.parametrize("n", [30, 50, 100])
+def test_order_of_passages_counts_in_short_texts(spark, n):
+    half = n // 2
+    texts = [[f"w{i}_{j}" for j in range(n)] for i in range(100)]
+    rows = spark.createDataFrame([(i, " ".join(t), " ".join(t[half:] + t[:half])) for i, t in enumerate(texts)], "id int, a string, moved string")
+    found = fingerprints.fingerprints(rows, ["id"], {"a": "fa", "moved": "fm"})
+    near, tuples = found.select(F.avg(fingerprints.likeness(F.col("fa"), F.col("fm"))), F.min(F.size("fa"))).first()
+    # Half of all pairs of k-mers change their order, and a few k-mers are new.
+    assert near < 0.55 and tuples == fingerprints.TUPLES
+
+
 def test_mixture_reaches_target_weights(spark):
     docs = documents(spark, ["some text here"] * 6000, source=["big"] * 4000 + ["small"] * 1000 + [None] * 1000)
     rows = mixing.mix_sources(docs.withColumn("copy", F.lit("x")), {"big": 1, "small": 2}, seed=3).collect()

@@ -24,6 +24,8 @@ from tablewright.session import read_table
 
 PROFILE_SIZE = 300
 SAMPLE_PER_LANGUAGE = 3000
+# A language's texts are judged by their scores if so many labelled ones show what its texts reach.
+LEAST_LABELLED = 100
 UNKNOWN = "und"
 _SPACE = 32
 
@@ -82,16 +84,19 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
              pa.array(list(total.values()), pa.int64())], ["lang", "gram", "n"])
 
 
+def _labelled_sample(labelled: DataFrame, per_language: int) -> DataFrame:
+    known = labelled.where("lang is not null and text is not null")
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    return known.where(about(per_language, sizes, F.col("lang"), "doc_id", F.length("text"))).select("lang", "text")
+
+
 def learn_profiles(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Profiles:
     """Profiles from rows of (doc_id, text, lang), on a sample of about ``per_language`` texts each.
 
     Rows without a language are ignored; without any labelled text there are no profiles.
     What reaches the driver is one count and ``PROFILE_SIZE`` n-grams per language.
     """
-    known = labelled.where("lang is not null and text is not null")
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    sample = known.where(about(per_language, sizes, F.col("lang"), "doc_id", F.length("text"))).select("lang", "text")
-    grams = (sample.mapInArrow(_count_by_language, "lang string, gram long, n long")
+    grams = (_labelled_sample(labelled, per_language).mapInArrow(_count_by_language, "lang string, gram long, n long")
              .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")) - 1
     top = grams.withColumn("place", place).where(F.col("place") < PROFILE_SIZE).collect()
@@ -121,16 +126,31 @@ def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
     return docs.mapInArrow(run, extended(docs, "lang_pred string, score double"))
 
 
+def least_scores(labelled: DataFrame, profiles: Profiles, per_language: int = SAMPLE_PER_LANGUAGE) -> dict[str, float]:
+    """Per language the score below which a text is in another one that has no profile.
+
+    It is two thirds of what 99 in 100 labelled texts reach: texts in languages without a
+    profile mostly get less than half. Languages with few labelled texts are absent.
+    """
+    found = identify(_labelled_sample(labelled, per_language), profiles).where("lang = lang_pred")
+    reached = found.groupBy("lang").agg(F.count("*").alias("n"), F.percentile_approx("score", 0.01).alias("score"))
+    return {r["lang"]: r["score"] * 2 / 3 for r in reached.where(F.col("n") >= LEAST_LABELLED).collect()}
+
+
 def keep_identified(docs: DataFrame) -> DataFrame:
     """``docs`` without texts in no recognisable language, NULL ``lang`` filled by prediction.
 
-    Profiles are learned from the documents' own language labels. If there are none, no text
-    can be judged and only texts without a letter go.
+    A text goes if it has no letter, nothing in common with any profile or a score clearly
+    below that of labelled texts in its nearest language. Profiles are learned from the
+    documents' own language labels. If there are none, no text can be judged and only texts
+    without a letter go.
     """
     profiles = learn_profiles(docs)
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    named = identify(docs, profiles).where(F.col("lang_pred") != UNKNOWN)
+    known = [F.lit(x) for pair in least_scores(docs, profiles).items() for x in pair]
+    least = F.coalesce(F.create_map(*known)[F.col("lang_pred")], F.lit(0.0)) if known else F.lit(0.0)
+    named = identify(docs, profiles).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") > least))
     return named.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

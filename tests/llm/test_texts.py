@@ -30,6 +30,17 @@ def test_language_of_odd_texts(spark):
     assert sorted(r.doc_id for r in language_id.keep_identified(docs).collect()) == [0, 1, 5]
 
 
+def test_texts_in_languages_without_a_profile_go(spark, mid_dir):
+    known = spark.read.parquet(os.path.join(mid_dir, "documents.parquet")).select("doc_id", "text", "lang").where("text rlike '[a-z]'")
+    others = ["Это предложение написано по-русски", "日本語の文章はここにあります",
+              "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem."]
+    english = "All human beings are born free and equal in dignity and rights. They are endowed with reason and conscience."
+    new = spark.createDataFrame([(-i, text, None) for i, text in enumerate([english, *others], 1)], "doc_id long, text string, lang string")
+    kept = language_id.keep_identified(known.union(new))
+    assert [(r.doc_id, r.lang) for r in kept.where("doc_id < 0").collect()] == [(-1, "en")]
+    assert kept.count() == known.count() + 1
+
+
 def test_toxicity_of_held_out_documents(spark):
     # Invented texts: nonsense words, and made-up insults that mark the toxic ones.
     draw = random.Random(3)

@@ -24,8 +24,6 @@ from tablewright.session import read_table
 
 PROFILE_SIZE = 300
 SAMPLE_PER_LANGUAGE = 3000
-# A language's texts are judged by their scores if so many labelled ones show what its texts reach.
-LEAST_LABELLED = 100
 UNKNOWN = "und"
 _SPACE = 32
 
@@ -129,12 +127,12 @@ def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
 def least_scores(labelled: DataFrame, profiles: Profiles, per_language: int = SAMPLE_PER_LANGUAGE) -> dict[str, float]:
     """Per language the score below which a text is in another one that has no profile.
 
-    It is two thirds of what 99 in 100 labelled texts reach: texts in languages without a
-    profile mostly get less than half. Languages with few labelled texts are absent.
+    It is two thirds of what 99 in 100 labelled texts reach (all of them where there are fewer):
+    texts in languages without a profile mostly get less than half.
     """
     found = identify(_labelled_sample(labelled, per_language), profiles).where("lang = lang_pred")
-    reached = found.groupBy("lang").agg(F.count("*").alias("n"), F.percentile_approx("score", 0.01).alias("score"))
-    return {r["lang"]: r["score"] * 2 / 3 for r in reached.where(F.col("n") >= LEAST_LABELLED).collect()}
+    reached = found.groupBy("lang").agg(F.percentile_approx("score", 0.01).alias("score"))
+    return {r["lang"]: r["score"] * 2 / 3 for r in reached.collect()}
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:

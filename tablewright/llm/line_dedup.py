@@ -22,8 +22,8 @@ BROADCAST_LINES = 1_000_000
 
 
 def line_key(line: Column) -> Column:
-    """Hash of a line without its outer spaces; NULL for a blank line."""
-    body = F.trim(line)
+    """Hash of a line without the white space around it, the \\r of Windows texts included; NULL for a blank line."""
+    body = F.trim(line, F.lit(" \t\r\x0b\x0c"))
     return F.when(body != "", F.xxhash64(body))
 
 

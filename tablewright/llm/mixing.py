@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from tablewright.llm.sampling import uniform
-from tablewright.session import read_table
+from tablewright.session import checkpoint_root, read_table
 
 # Up to this size the table of sources goes to every task; beyond it Spark joins by shuffle.
 BROADCAST_BYTES = 50_000_000
@@ -44,11 +44,11 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, fla
     Without ``weights`` a source weighs its own number of characters to the power ``flatten``:
     1 keeps the mixture, 0 gives every source the same. ``size`` is the expected length of the
     mixture as a multiple of the input's. A NULL source is a source like any other, named by
-    None. Returns the rows of ``docs`` with copy (1, 2, ...), in random order. Documents
-    without text count as one character, so that a source of such documents has a share.
+    None. Returns the rows of ``docs`` with copy (1, 2, ...), in random order. A source
+    without any text has no share to reach; its documents appear ``size`` times on average.
     """
     docs = docs.drop("copy")
-    length = F.greatest(F.coalesce(F.length("text"), F.lit(0)), F.lit(1)).cast("double")
+    length = F.coalesce(F.length("text"), F.lit(0)).cast("double")
     if weights is None:
         weight = F.pow("chars", F.lit(flatten))
     else:
@@ -56,13 +56,16 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, fla
         for name, value in weights.items():
             weight = F.when(F.col("source").eqNullSafe(F.lit(name)), F.lit(float(value))).otherwise(weight)
     sources = docs.groupBy("source").agg(F.sum(length).alias("chars")).withColumn("weight", weight)
-    totals = sources.agg(F.sum("weight").alias("all_weight"), F.sum("chars").alias("all_chars"),
-                         F.count(F.lit(1)).alias("sources"), F.max(F.length("source")).alias("name")).first()
-    scale = size * (totals["all_chars"] or 0.0) / (totals["all_weight"] or 1.0)
+    filled = F.col("chars") > 0
+    totals = sources.agg(F.sum(F.when(filled, F.col("weight"))).alias("weight"), F.sum("chars").alias("chars")).first()
+    scale = size * (totals["chars"] or 0.0) / (totals["weight"] or 1.0)
+    wanted = F.lit(weights is None) | (F.col("weight") > 0)
+    mean = F.when(filled, F.col("weight") / F.col("chars") * F.lit(scale)).when(wanted, F.lit(float(size))).otherwise(0.0)
     steps = F.udf(poisson_steps, ArrayType(DoubleType()))
-    rates = sources.select(F.col("source").alias("_source"),
-                           steps(F.col("weight") / F.col("chars") * F.lit(scale)).alias("_steps"))
-    if totals["sources"] * (1000 + 4 * (totals["name"] or 0)) <= BROADCAST_BYTES:
+    checkpoint_root(docs.sparkSession)
+    rates = sources.select(F.col("source").alias("_source"), steps(mean).alias("_steps")).checkpoint()
+    taken = rates.agg(F.sum(100 + 8 * F.size("_steps") + 4 * F.coalesce(F.length("_source"), F.lit(0)))).first()[0]
+    if (taken or 0) <= BROADCAST_BYTES:
         # Documents stay where they are; dealt by source, the largest source would be one task.
         rates = F.broadcast(rates)
 

@@ -109,16 +109,17 @@ def _estimated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _linked(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = []
-            for column in ("text_a", "text_b"):
-                sets.append([shingles[i:j] for _, data, offsets in text_slices(batch, column)
-                             for shingles, ends in [distinct_shingles(data, offsets, size)]
-                             for i, j in zip(ends[:-1].tolist(), ends[1:].tolist())])
-            keep = []
-            for x, y in zip(*sets):
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            # Pairs are worked through in slices small on both sides, with the sets of one slice in memory.
+            for part, _, _ in text_slices(batch, "text_a"):
+                for rows, data, offsets in text_slices(part, "text_b"):
+                    (x, x_ends), (y, y_ends) = (distinct_shingles(*texts, size) for texts in (
+                        next(text_slices(rows, "text_a"))[1:], (data, offsets)))
+                    keep = []
+                    for i in range(rows.num_rows):
+                        a, b = x[x_ends[i]:x_ends[i + 1]], y[y_ends[i]:y_ends[i + 1]]
+                        both = len(np.intersect1d(a, b, assume_unique=True))
+                        keep.append(100 * both >= percent * (len(a) + len(b) - both))
+                    yield rows.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
     return run
 
 

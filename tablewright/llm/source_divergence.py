@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablewright.session import checkpoint_root, read_table
 
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"  # all ASCII signs but letters
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LARGEST_VOCABULARY = 2 ** 31 - 1
 BORDER = "\x00"  # between language and term; no term has it
@@ -32,7 +32,7 @@ def term_counts(docs: DataFrame, min_docs: int = 10) -> tuple[DataFrame, DataFra
     """
     spark = docs.sparkSession
     names = [F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")]
-    found = F.regexp_extract_all(F.translate("text", UPPER, LOWER), F.lit(TERM), F.lit(0))
+    found = F.array_remove(F.split(F.translate("text", UPPER, LOWER), BETWEEN_TERMS), "")
     marked = F.transform(found, lambda term: F.concat("lang", F.lit(BORDER), term))
     # Every document has the border itself as a term, so that a vocabulary is never empty.
     texts = docs.select(*names).select("lang", "source", F.array_append(marked, F.lit(BORDER)).alias("terms"))

@@ -21,7 +21,7 @@ from tablewright.llm.schemas import extended
 from tablewright.llm.words import text_slices
 from tablewright.session import read_table
 
-# Texts used for training: confirmed toxic ones, and unlabelled ones.
+# Texts used for training: confirmed toxic ones, and a sample of all texts taken as unlabelled.
 TOXIC_SAMPLE = 4000
 UNLABELLED_SAMPLE = 12000
 FEATURES = 1024
@@ -73,20 +73,29 @@ def _features(feature_of: np.ndarray, data: np.ndarray, offsets: np.ndarray) ->
     return pairs // (FEATURES + 1), pairs % (FEATURES + 1)
 
 
-def train(text: np.ndarray, feature: np.ndarray, toxic: np.ndarray, prior: float, seed: int,
+def clean_risk(loss: np.ndarray, unlabelled: np.ndarray, toxic: np.ndarray, prior: float) -> float:
+    """Estimated risk on clean text: that of all text less the toxic share's. ``unlabelled`` and
+    ``toxic`` are each text's weight in the two samples."""
+    return unlabelled @ loss - prior * (toxic @ loss)
+
+
+def train(text: np.ndarray, feature: np.ndarray, toxic: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int,
           steps: int = 300, rate: float = 0.05, decay: float = 1e-4) -> np.ndarray:
-    """Weights of one logistic classifier; (text, feature) are the features each text has."""
-    draw = np.random.default_rng(seed)
-    times = draw.poisson(1.0, len(toxic)).astype(float)
-    share = {kind: times * (toxic == kind) / max((times * (toxic == kind)).sum(), 1.0) for kind in (0, 1)}
+    """Weights of one logistic classifier; (text, feature) are the features each text has.
+
+    ``toxic`` marks the confirmed toxic texts and ``unlabelled`` those drawn from all texts,
+    whatever is known of them; a text may be in both samples.
+    """
+    times = np.random.default_rng(seed).poisson(1.0, len(toxic)).astype(float)
+    toxic, unlabelled = (times * kind / max((times * kind).sum(), 1.0) for kind in (toxic, unlabelled))
     weights, first, second = (np.zeros(FEATURES + 1) for _ in range(3))
     for step in range(1, steps + 1):
         score = weights[0] + np.bincount(text, weights[feature], len(toxic))
         chance = 1 / (1 + np.exp(-np.clip(score, -30, 30)))
         as_clean = np.logaddexp(0, score)  # loss of calling a text clean
-        clean_risk = share[0] @ as_clean - prior * (share[1] @ as_clean)
-        clean_slope = (share[0] - prior * share[1]) * chance
-        slope = prior * share[1] * (chance - 1) + clean_slope if clean_risk >= 0 else -clean_slope
+        clean_slope = (unlabelled - prior * toxic) * chance
+        fits = clean_risk(as_clean, unlabelled, toxic, prior) >= 0
+        slope = prior * toxic * (chance - 1) + clean_slope if fits else -clean_slope
         gradient = np.bincount(feature, slope[text], FEATURES + 1) + decay * weights
         gradient[0] = slope.sum()
         first = 0.9 * first + 0.1 * gradient
@@ -110,12 +119,13 @@ def learn(texts: DataFrame, labels: DataFrame) -> Model:
     nothing = Model(np.zeros(2 ** _BUCKET_BITS, np.int16), np.array([[-np.inf] + [0.0] * FEATURES]))
     if not toxic:
         return nothing
-    group = F.coalesce("toxic", F.lit(0))
-    drawn = known.select("doc_id", group.alias("toxic")).where(
-        F.when(group == 1, about(TOXIC_SAMPLE, {1: toxic}, group, "doc_id"))
-        .otherwise(about(UNLABELLED_SAMPLE, {0: clean + sizes.get(None, 0)}, group, "doc_id")))
+    confirmed = F.coalesce("toxic", F.lit(0))
+    drawn = known.select(
+        "doc_id", confirmed.alias("toxic"),
+        about(UNLABELLED_SAMPLE, {0: sum(sizes.values())}, F.lit(0), "doc_id").cast("int").alias("unlabelled")).where(
+        (F.col("unlabelled") == 1) | about(TOXIC_SAMPLE, {1: toxic}, F.col("toxic"), "doc_id"))
     # About 16,000 ids at most, so they can go to every task.
-    sample = texts.join(F.broadcast(drawn), "doc_id").select("doc_id", "toxic", "text")
+    sample = texts.join(F.broadcast(drawn), "doc_id").select("doc_id", "toxic", "unlabelled", "text")
     buckets = sample.mapInArrow(_texts_per_bucket, "bucket long, toxic long, other long").groupBy("bucket").agg(
         F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     n_toxic, n_other = min(toxic, TOXIC_SAMPLE), min(sum(sizes.values()) - toxic, UNLABELLED_SAMPLE)
@@ -133,15 +143,16 @@ def learn(texts: DataFrame, labels: DataFrame) -> Model:
                 text, feature = _features(feature_of, data, offsets)
                 ends = np.searchsorted(text, np.arange(rows.num_rows + 1))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), rows.column("toxic"), pa.ListArray.from_arrays(
-                        pa.array(ends, pa.int32()), pa.array(feature, pa.int32()))], ["doc_id", "toxic", "features"])
+                    [*(rows.column(c) for c in ("doc_id", "toxic", "unlabelled")), pa.ListArray.from_arrays(
+                        pa.array(ends, pa.int32()), pa.array(feature, pa.int32()))], ["doc_id", "toxic", "unlabelled", "features"])
 
-    rows = sample.mapInArrow(numbers, "doc_id long, toxic int, features array<int>").toArrow().sort_by("doc_id")
+    rows = sample.mapInArrow(numbers, "doc_id long, toxic int, unlabelled int, features array<int>").toArrow().sort_by("doc_id")
     found = rows.column("features").combine_chunks()
     lengths = found.value_lengths().to_numpy()
     text, feature = np.repeat(np.arange(len(lengths)), lengths), found.flatten().to_numpy()
     prior = toxic / (toxic + clean)
-    weights = [train(text, feature, rows.column("toxic").to_numpy(), prior, seed) for seed in range(CLASSIFIERS)]
+    samples = [rows.column(c).to_numpy() for c in ("toxic", "unlabelled")]
+    weights = [train(text, feature, *samples, prior, seed) for seed in range(CLASSIFIERS)]
     return Model(feature_of, np.array(weights))
 
 

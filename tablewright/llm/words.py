@@ -13,7 +13,7 @@ import pyarrow as pa
 
 # Texts are worked through in slices of about this many bytes, so that the arrays of one
 # slice (about 40 times its size) stay small. A longer text is a slice of its own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _SPACES = [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]

@@ -175,3 +175,11 @@ def test_leaks_equal_exact_containment(spark):
     kept = decontamination.drop_leaked(documents(spark, texts), benchmark)
     assert {r.doc_id for r in kept.collect()} == set(range(len(texts))) - {d for d, _ in expected}
     assert decontamination.find_leaks(documents(spark, texts), benchmark.limit(0)).count() == 0
+
+
+def test_windows_line_ends(spark):
+    notice = "All rights reserved by the made-up press."
+    texts = [f"Own line {i}.\r\n\r\n\t{notice}{end}" for i, end in enumerate(["\r", ""] * 6)]
+    docs = documents(spark, texts, source=[f"site{i}" for i in range(12)])
+    cut = {r.doc_id: r.text for r in line_dedup.drop_widespread_lines(docs).collect()}
+    assert cut == {i: f"Own line {i}.\r\n\r" for i in range(12)}

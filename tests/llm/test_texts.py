@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -207,3 +208,18 @@ def test_pipeline_over_odd_documents(spark, odd_dir):
     assert mixture.where("text is null or lang is null").count() == 0
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), odd_dir).count() == 0
+
+
+def test_risk_on_clean_text_equals_its_definition():
+    # Three of ten texts are toxic; all ten are the unlabelled sample, two toxic ones are confirmed.
+    loss = np.array([5.0, 4.0, 6.0] + [1.0, 2.0] * 3 + [3.0])
+    confirmed = np.array([0.5, 0.5] + [0.0] * 8)
+    risk = toxicity.clean_risk(loss, np.full(10, 0.1), confirmed, 0.3)
+    assert abs(risk - (sum(loss) / 10 - 0.3 * (5.0 + 4.0) / 2)) < 1e-12
+
+
+def test_sources_without_text_are_not_multiplied(spark):
+    docs = documents(spark, ["long text " * 10_000] * 4 + ["", None], source=["a", "a", "b", "b", "c", "c"])
+    mixed = [r.source for r in mixing.mix_sources(docs).collect()]
+    assert mixed.count("c") <= 12
+    assert {r.source for r in mixing.mix_sources(docs, {"a": 1.0}).collect()} <= {"a"}

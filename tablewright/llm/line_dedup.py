@@ -22,8 +22,9 @@ BROADCAST_LINES = 1_000_000
 
 
 def line_key(line: Column) -> Column:
-    """Hash of a line without the white space around it, the \\r of Windows texts included; NULL for a blank line."""
-    body = F.trim(line, F.lit(" \t\r\x0b\x0c"))
+    """Hash of a line without the white space around it, the \\r of Windows texts included; NULL for a
+    blank line. Tabs count as spaces."""
+    body = F.trim(F.replace(F.replace(line, F.lit("\r"), F.lit(" ")), F.lit("\t"), F.lit(" ")))
     return F.when(body != "", F.xxhash64(body))
 
 

@@ -9,6 +9,9 @@ source has terms of each count, so absent terms are never listed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,6 +26,21 @@ BORDER = "\x00"  # between language and term; no term has it
 SCALE = 1_000_000_000
 
 
+def _group_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of the sparse vectors of each language and source within a batch."""
+    for batch in batches:
+        lang, source = (batch.column(c).dictionary_encode() for c in ("lang", "source"))
+        sources = max(len(source.dictionary), 1)
+        group = lang.indices.to_numpy().astype(np.int64) * sources + source.indices.to_numpy()
+        terms = batch.column("terms")
+        keys = np.repeat(group, terms.value_lengths().to_numpy()) << 32 | terms.flatten().to_numpy()
+        found, place = np.unique(keys, return_inverse=True)
+        sums = np.bincount(place, batch.column("counts").flatten().to_numpy(), len(found))
+        yield pa.RecordBatch.from_arrays(
+            [lang.dictionary.take(pa.array((found >> 32) // sources)), source.dictionary.take(pa.array((found >> 32) % sources)),
+             pa.array((found & 2 ** 32 - 1).astype(np.int32)), pa.array(sums.astype(np.int64))], ["lang", "source", "term_no", "count"])
+
+
 def term_counts(docs: DataFrame, min_docs: int = 10) -> tuple[DataFrame, DataFrame]:
     """Terms in at least ``min_docs`` documents of their language, and how often each source has them.
 
@@ -45,10 +63,10 @@ def term_counts(docs: DataFrame, min_docs: int = 10) -> tuple[DataFrame, DataFra
         F.col("marked") != BORDER).select(
         "term_no", F.substring_index("marked", BORDER, 1).alias("lang"), F.substring_index("marked", BORDER, -1).alias("term"))
     vector = F.unwrap_udt("vector")
-    entries = model.transform(texts).select("lang", "source", F.explode(F.arrays_zip(
-        vector["indices"].alias("term_no"), vector["values"].alias("count"))).alias("entry"))
-    counts = (entries.where(F.col("entry.term_no") != model.vocabulary.index(BORDER))
-              .groupBy("lang", "source", "entry.term_no").agg(F.sum("entry.count").cast("long").alias("count")))
+    vectors = model.transform(texts).select("lang", "source", vector["indices"].alias("terms"), vector["values"].alias("counts"))
+    counts = (vectors.mapInArrow(_group_sums, "lang string, source string, term_no int, count long")
+              .where(F.col("term_no") != model.vocabulary.index(BORDER))
+              .groupBy("lang", "source", "term_no").agg(F.sum("count").alias("count")))
     return vocabulary, counts
 
 

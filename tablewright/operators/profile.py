@@ -223,3 +223,21 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         "table_name", "col_name", "kind", F.coalesce("n_missing", F.lit(0)).cast("long").alias("n_missing"),
         F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct"),
         "min_value", "max_value", "mean_value", "min_length", "max_length")
+
+
+def describe_text(df: DataFrame) -> DataFrame:
+    """(col_name, n, n_distinct, top_value, top_count) of every column of ``df``, as text.
+
+    Of equally frequent values the first by code point is the top one. Values are counted first,
+    so a column's summary reads its different values only.
+    """
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("col_name"), F.col(c).cast("string").alias("value")) for c in df.columns]))
+    counts = df.select(cells.alias("c")).groupBy("c.col_name", "c.value").agg(F.count(F.lit(1)).alias("_n"))
+    known = F.col("value").isNotNull()
+    # min over (falling count, value) is the top value.
+    top = F.min(F.when(known, F.struct((-F.col("_n")).alias("_m"), "value")))
+    found = counts.groupBy("col_name").agg(F.sum(F.when(known, F.col("_n"))).alias("_s"), F.count("value").alias("n_distinct"), top.alias("_top"))
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "col_name string")  # an empty table has them too
+    return names.join(found, "col_name", "left").select(
+        "col_name", *[F.coalesce(c, F.lit(0)).alias(n) for c, n in (("_s", "n"), ("n_distinct", "n_distinct"))],
+        F.col("_top.value").alias("top_value"), F.coalesce(-F.col("_top._m"), F.lit(0)).alias("top_count"))

@@ -7,13 +7,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tablewright.operators.clean import dedup_by, fill_median, flag_missing, missing_count
-from tablewright.operators.profile import (box_stats, describe, histogram, key_counts, missing_cells,
+from tablewright.operators.clean import dedup_by, fill_median, flag_missing, missing_count, select_kind
+from tablewright.operators.profile import (box_stats, describe, describe_text, histogram, key_counts, missing_cells,
                                            missing_distribution, missing_map, missing_percent,
                                            top_groups)
 from tablewright.operators.quantiles import exact_quantiles
+from tablewright.operators.reshape import with_subtotals
 from tablewright.session import job_path, read_table
 from tablewright.sources.files import read_csv
 from tablewright.sources.sinks import replace_table
@@ -28,12 +28,6 @@ def listings(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "listings")
 
 
-def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ("id",)) -> list[str]:
-    return [f.name for f in df.schema.fields
-            if isinstance(f.dataType, (T.DoubleType, T.LongType, T.IntegerType, T.FloatType))
-            and f.name not in exclude]
-
-
 def clean(raw: DataFrame) -> DataFrame:
     """Count missing values per row, fill life_sq with its exact median and sub_area with a
     marker, then keep the row with the smallest id per seven-column key."""
@@ -49,16 +43,27 @@ def clean_listings(spark: SparkSession, folder: str, out: str | None = None) ->
                          out or job_path(spark, folder, "listings_clean"))
 
 
+def square_metre_prices(cleaned: DataFrame) -> DataFrame:
+    """(sub_area, product_type, month, sqm_price) of the cleaned listings that have a floor area."""
+    area = F.col("full_sq")
+    return cleaned.where((area > 0) & ~F.isnan(area)).select(
+        "sub_area", "product_type", F.left("deal_date", F.lit(7)).alias("month"), (F.col("price_doc") / area).alias("sqm_price"))
+
+
 def listing_area_prices(spark: SparkSession, folder: str) -> DataFrame:
     """(sub_area, month, deals, median_sqm_price) of the cleaned listings that have a floor area."""
-    area = F.col("full_sq")
-    priced = clean(listings(spark, folder)).where((area > 0) & ~F.isnan(area)).select(
-        F.struct("sub_area", F.left("deal_date", F.lit(7)).alias("month")).alias("place"),
-        (F.col("price_doc") / area).alias("sqm_price"))
+    priced = square_metre_prices(clean(listings(spark, folder))).select(F.struct("sub_area", "month").alias("place"), "sqm_price")
     medians = exact_quantiles(priced, "place", "sqm_price", [0.5], ["median_sqm_price"])
     return medians.select("place.*", F.col("n").alias("deals"), "median_sqm_price")
 
 
+def listing_price_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Median price per square metre by district, product type and month, with all subtotals (NULL: all)."""
+    levels = with_subtotals(square_metre_prices(clean(listings(spark, folder))), ["sub_area", "product_type", "month"])
+    medians = exact_quantiles(levels, "level", "sqm_price", [0.5], ["median_sqm_price"])
+    return medians.select("level.*", F.col("n").alias("deals"), "median_sqm_price")
+
+
 def listing_sparse_rows(spark: SparkSession, folder: str) -> DataFrame:
     """(id, num_missing) of listings missing at most 35 values."""
     raw = listings(spark, folder)
@@ -83,13 +88,18 @@ def listing_missing_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def listing_describe(spark: SparkSession, folder: str) -> DataFrame:
-    raw = listings(spark, folder)
-    return describe(raw, numeric_columns(raw))
+    numbers = select_kind(listings(spark, folder), "numeric").drop("id")
+    return describe(numbers, numbers.columns)
 
 
 def listing_describe_approx(spark: SparkSession, folder: str) -> DataFrame:
-    raw = listings(spark, folder)
-    return describe(raw, numeric_columns(raw), approx=True)
+    numbers = select_kind(listings(spark, folder), "numeric").drop("id")
+    return describe(numbers, numbers.columns, approx=True)
+
+
+def listing_text_describe(spark: SparkSession, folder: str) -> DataFrame:
+    """Values, different values and the most common value of every column that is not numeric."""
+    return describe_text(select_kind(listings(spark, folder), "other"))
 
 
 def life_sq_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,3 +245,13 @@ LISTING_KEY_COUNTS_SQL = f"SELECT {_KEY}, count(id) AS n FROM listings GROUP BY
 LISTING_AREA_PRICES_SQL = f"""
 SELECT sub_area, deal_date[1:7] AS month, count(*) AS deals, median(price_doc / full_sq) AS median_sqm_price
 FROM ({CLEAN_LISTINGS_SQL}) WHERE full_sq > 0 AND NOT isnan(full_sq) GROUP BY ALL"""
+
+LISTING_PRICE_TOTALS_SQL = f"""
+SELECT sub_area, product_type, deal_date[1:7] AS month, count(*) AS deals, median(price_doc / full_sq) AS median_sqm_price
+FROM ({CLEAN_LISTINGS_SQL}) WHERE full_sq > 0 AND NOT isnan(full_sq) GROUP BY CUBE (sub_area, product_type, deal_date[1:7])"""
+
+LISTING_TEXT_DESCRIBE_SQL = " UNION ALL ".join(f"""
+SELECT '{c}' AS col_name, coalesce(sum(n), 0) AS n, count(v) AS n_distinct,
+       arg_max(v, (n, -r)) AS top_value, coalesce(max(n), 0) AS top_count
+FROM (SELECT {c} AS v, count(*) AS n, row_number() OVER (ORDER BY {c}) AS r FROM listings WHERE {c} IS NOT NULL GROUP BY {c})"""
+    for c in ("deal_date", "sub_area", "product_type"))

@@ -204,6 +204,21 @@ def ticket_backlog_daily(spark: SparkSession, folder: str) -> DataFrame:
     return backlog(timeline_of(read_changes(spark, folder), keep_seconds=True))
 
 
+def status_starts(timeline_internal: DataFrame) -> DataFrame:
+    """The timeline rows (objectid, _chunk, _t, status) with which a ticket's stay in a status begins."""
+    rows = timeline_internal.select("objectid", "_chunk", "_t", "status")
+    before = with_previous(rows, ["status"], "objectid", "_t", "_chunk")
+    return before.where(F.col("previous").isNull()
+                        | ~F.col("status").eqNullSafe(F.col("previous.status"))).drop("previous")
+
+
+def status_pairs(timeline_internal: DataFrame) -> DataFrame:
+    """(from_status, to_status) of every kind of move between a ticket's successive stays."""
+    moved = with_previous(status_starts(timeline_internal), ["status"], "objectid", "_t", "_chunk")
+    return moved.where(F.col("previous").isNotNull()).select(
+        F.col("previous.status").alias("from_status"), F.col("status").alias("to_status")).distinct()
+
+
 def status_moves(timeline_internal: DataFrame) -> DataFrame:
     """(from_status, to_status, moves, tickets, median_hours) between a ticket's successive stays.
 
@@ -211,10 +226,7 @@ def status_moves(timeline_internal: DataFrame) -> DataFrame:
     the start of the stay left to the start of the next one.
     """
     checkpoint_root(timeline_internal.sparkSession)
-    rows = timeline_internal.select("objectid", "_chunk", "_t", "status")
-    before = with_previous(rows, ["status"], "objectid", "_t", "_chunk")
-    starts = before.where(F.col("previous").isNull()
-                          | ~F.col("status").eqNullSafe(F.col("previous.status"))).drop("previous")
+    starts = status_starts(timeline_internal)
     moves = (with_previous(starts, ["status"], "objectid", "_t", "_chunk")
              .where(F.col("previous").isNotNull())
              .select("objectid", F.struct(F.col("previous.status").alias("from_status"),

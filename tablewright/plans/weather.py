@@ -9,6 +9,8 @@ missing keys and non-numeric temperatures are told apart without Python.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +20,7 @@ from tablewright.functions.numbers import celsius_from_kelvin
 from tablewright.functions.text import fixed_decimal_text
 from tablewright.operators.ordered import assign_ids
 from tablewright.operators.reshape import side_by_side
+from tablewright.operators.temporal import latest_before, with_trailing
 from tablewright.session import job_path, read_if_exists, table_path
 from tablewright.sources.files import read_payloads as read_json_lines
 from tablewright.sources.sinks import replace_table
@@ -153,9 +156,12 @@ def append_readings(spark: SparkSession, new: DataFrame, target: str) -> DataFra
 
 
 def weather_log(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Append provider A readings to the weather log (rejects written aside) and return the log."""
+    """Append provider A readings to the weather log (rejects written aside) and return the log.
+
+    Without ``out`` a new log is started, which holds exactly the readings of ``folder``.
+    """
     payloads = read_payloads(spark, folder)
-    base = out or job_path(spark, folder, "weather")
+    base = out or job_path(spark, folder, f"weather/{uuid.uuid4().hex}")
     rejects(payloads).write.mode("overwrite").parquet(f"{base}/rejects")
     log = append_readings(spark, readings(payloads), f"{base}/log")
     return log.select(*READING_COLUMNS)
@@ -177,9 +183,12 @@ def _paired(ok: DataFrame) -> DataFrame:
 
 
 def weather_two_providers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Merge the payloads' (city, hour) rows into the two-provider log and return the log."""
+    """Merge the payloads' (city, hour) rows into the two-provider log and return the log.
+
+    Without ``out`` a new log is started.
+    """
     return merge_pairs(spark, two_providers(read_payloads(spark, folder)),
-                       out or job_path(spark, folder, "weather_two_providers"))
+                       out or job_path(spark, folder, f"weather_two_providers/{uuid.uuid4().hex}"))
 
 
 def merge_pairs(spark: SparkSession, pairs: DataFrame, target: str) -> DataFrame:
@@ -264,10 +273,8 @@ def local_days(pairs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("hours"), F.min("temp_a_c").alias("min_c"), F.max("temp_a_c").alias("max_c"),
         F.sum((F.col("temp_a_c") * 100).cast("long")).alias("_cents"),
         F.avg(F.abs(F.col("temp_a_c").cast("double") - F.col("temp_b_c"))).alias("provider_gap_c"))
-    # Whole hundredths divided as integers, so that a half is exactly a half and goes away from zero.
-    mean = F.expr("sign(_cents) * ((2 * abs(_cents) + hours) div (2 * hours))").cast("decimal(18,0)") / 100
     return days.select("city", "local_day", "hours", "min_c", "max_c",
-                       mean.cast("decimal(7,2)").alias("mean_c"), "provider_gap_c")
+                       mean_of_cents("_cents", "hours").alias("mean_c"), "provider_gap_c")
 
 
 def weather_local_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,6 +282,69 @@ def weather_local_days(spark: SparkSession, folder: str) -> DataFrame:
     return local_days(two_providers(read_payloads(spark, folder)))
 
 
+def first_deliveries(payloads: DataFrame) -> DataFrame:
+    """(provider, city, polled_at, temperature) of each reading, from its smallest payload_id."""
+    first = valid(payloads).groupBy("provider", "city", "polled_at").agg(
+        F.min(F.struct("payload_id", "_temp_exact"))["_temp_exact"].alias("temperature"))
+    return first
+
+
+MATCH_SECONDS = 3 * 3600
+
+
+def weather_feed_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feed_a reading with the latest feed_b reading of its city, at most three hours old."""
+    both = first_deliveries(read_payloads(spark, folder))
+    a, b = (both.where(F.col("provider") == feed).drop("provider") for feed in ("feed_a", "feed_b"))
+    return latest_before(a, b, ["city"], "polled_at", MATCH_SECONDS).select(
+        "city", "polled_at", celsius_from_kelvin(F.col("temperature")).alias("temp_a_c"),
+        F.col("match.polled_at").alias("b_polled_at"), F.col("match.temperature").cast("double").alias("temp_b_c"))
+
+
+def mean_of_cents(total: str, count: str) -> Column:
+    """Mean of ``count`` values that sum to ``total`` hundredths, rounded to hundredths with halves away from zero."""
+    cents = F.expr(f"sign({total}) * ((2 * abs({total}) + {count}) div (2 * {count}))")
+    return (cents.cast("decimal(18,0)") / 100).cast("decimal(7,2)")
+
+
+def unusual_readings(pairs: DataFrame, days: int = 7) -> DataFrame:
+    """How far each hour's temperature lies from its city's mean over the ``days`` before it."""
+    rows = pairs.where(F.col("temp_a_c").isNotNull()).select("city", "poll_hour", "temp_a_c")
+    week = with_trailing(rows, ["city"], "poll_hour", days * 86400, {
+        "n_before": F.count(F.lit(1)), "_total": F.sum((F.col("temp_a_c") * 100).cast("long"))})
+    mean = F.when(F.col("n_before") > 0, mean_of_cents("_total", "n_before"))
+    return week.withColumn("mean_before_c", mean).select(
+        "city", "poll_hour", "temp_a_c", "n_before", "mean_before_c",
+        (F.col("temp_a_c") - F.col("mean_before_c")).cast("decimal(8,2)").alias("distance_c"))
+
+
+def weather_unusual_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance of every temperature from its city's week before."""
+    return unusual_readings(two_providers(read_payloads(spark, folder)))
+
+
+def timed_readings(payloads: DataFrame) -> DataFrame:
+    """(city, polled_at, first, _day) of each feed_a reading.
+
+    ``first`` is the smallest payload_id and its temperature among the deliveries that landed at
+    most 24 hours after the end of the reading's UTC day, NULL if all came later.
+    """
+    day = F.floor(F.unix_seconds("polled_at") / 86400).cast("int")
+    timely = F.unix_micros("landed_at") <= (day.cast("long") + 2) * 86400 * 1_000_000
+    return (valid(payloads.where(F.col("provider") == "feed_a")).withColumn("_day", day)
+            .groupBy("city", "polled_at", "_day").agg(F.min(F.when(timely, F.struct("payload_id", "_temp_exact"))).alias("first")))
+
+
+def daily_temperatures(timed: DataFrame) -> DataFrame:
+    """Readings, extremes and mean per city and UTC day, and how many readings came too late."""
+    days = timed.withColumn("_c", celsius_from_kelvin(F.col("first._temp_exact"))).groupBy("city", "_day").agg(
+        F.count("_c").alias("readings"), F.min("_c").alias("min_c"), F.max("_c").alias("max_c"),
+        F.sum((F.col("_c") * 100).cast("long")).alias("_cents"), F.count(F.lit(1)).alias("_all"))
+    return days.select("city", F.date_add(F.lit("1970-01-01").cast("date"), F.col("_day")).alias("day"), "readings", "min_c", "max_c",
+                       F.when(F.col("readings") > 0, mean_of_cents("_cents", "readings")).alias("mean_c"),
+                       (F.col("_all") - F.col("readings")).alias("late_readings"), "_day")
+
+
 def route(readings_df: DataFrame, threshold: int = 15) -> DataFrame:
     """Label a reading 'warm' when its temperature, truncated toward zero, is at least
     ``threshold``, else 'cold'."""
@@ -355,3 +425,36 @@ SELECT city, local_day, count(*) AS hours, min(temp_a_c) AS min_c, max(temp_a_c)
        CAST(sign(sum(cents)) * ((2 * abs(sum(cents)) + count(*)) // (2 * count(*))) AS DECIMAL(18,0)) / 100 AS mean_c,
        avg(abs(CAST(temp_a_c AS DOUBLE) - temp_b_c)) AS provider_gap_c
 FROM l GROUP BY city, local_day"""
+
+WEATHER_FEED_MATCH_SQL = f"""WITH {PARSED_CTE},
+r AS (SELECT provider, city, polled_at, arg_min(temp_exact, payload_id) AS t FROM p WHERE reason IS NULL GROUP BY ALL)
+SELECT a.city, a.polled_at, CAST(round(a.t - 273.15, 2) AS DECIMAL(7,2)) AS temp_a_c,
+       CASE WHEN a.polled_at - b.polled_at <= INTERVAL 3 HOUR THEN b.polled_at END AS b_polled_at,
+       CASE WHEN a.polled_at - b.polled_at <= INTERVAL 3 HOUR THEN CAST(b.t AS DOUBLE) END AS temp_b_c
+FROM (FROM r WHERE provider = 'feed_a') a ASOF LEFT JOIN (FROM r WHERE provider = 'feed_b') b
+  ON a.city = b.city AND a.polled_at >= b.polled_at"""
+
+
+def _mean_sql(total: str, count: str) -> str:
+    return f"CAST(sign({total}) * ((2 * abs({total}) + {count}) // (2 * {count})) AS DECIMAL(18,0)) / 100"
+
+
+WEATHER_UNUSUAL_READINGS_SQL = f"""WITH {TWO_PROVIDERS_CTE},
+u AS (SELECT city, poll_hour, temp_a_c, count(*) OVER s AS n, sum(CAST(temp_a_c * 100 AS BIGINT)) OVER s AS t
+      FROM w WHERE temp_a_c IS NOT NULL
+      WINDOW s AS (PARTITION BY city ORDER BY poll_hour RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 SECOND PRECEDING))
+SELECT city, poll_hour, temp_a_c, n AS n_before, CASE WHEN n > 0 THEN {_mean_sql('t', 'n')} END AS mean_before_c,
+       temp_a_c - CASE WHEN n > 0 THEN {_mean_sql('t', 'n')} END AS distance_c
+FROM u"""
+
+DAILY_TEMPERATURES_SQL = f"""WITH {PARSED_CTE},
+d AS (SELECT city, polled_at, CAST(polled_at AT TIME ZONE 'UTC' AS DATE) AS day, payload_id, temp_exact,
+             epoch_us(landed_at) <= (epoch_us(polled_at) // 86400000000 + 2) * 86400000000 AS timely
+      FROM p WHERE provider = 'feed_a' AND reason IS NULL),
+r AS (SELECT city, day, polled_at,
+             CAST(round(arg_min(temp_exact, payload_id) FILTER (WHERE timely) - 273.15, 2) AS DECIMAL(7,2)) AS c
+      FROM d GROUP BY ALL)
+SELECT city, day, count(c) AS readings, min(c) AS min_c, max(c) AS max_c,
+       CASE WHEN count(c) > 0 THEN {_mean_sql('sum(CAST(c * 100 AS BIGINT))', 'count(c)')} END AS mean_c,
+       count(*) - count(c) AS late_readings
+FROM r GROUP BY city, day"""

@@ -15,11 +15,15 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator, Sequence
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.sources.sinks import replace_table
 
 # Executors run the parsing code of this module; ship it with the task so workers need
 # no installed copy of the package.
@@ -65,6 +69,10 @@ def column_index(letters: str) -> int:
     return n - 1
 
 
+class NumberText(str):
+    """The text of a number cell."""
+
+
 def _text(node: ET.Element) -> str:
     return "".join(t.text or "" for t in node.iter(f"{MAIN}t"))
 
@@ -121,6 +129,8 @@ def sheet_rows(data: bytes, sheets: Sequence[str] | None = None
                         value = "true" if v.text == "1" else "false"
                     elif kind in (None, "n") and v.text and c.get("s", "0") in dates:
                         value = date_text(float(v.text), from_1904)
+                    elif kind in (None, "n") and v.text:
+                        value = NumberText(v.text)
                     else:
                         value = v.text if v.text is not None else ""
                     if value is not None:
@@ -178,3 +188,72 @@ def read_workbooks(spark: SparkSession, path: str, columns: Sequence[str],
                     yield pd.DataFrame(out, columns=["file_name", "sheet", "row_pos", *wanted])
 
     return files.mapInPandas(parse, schema)
+
+
+def plain_number(text: str) -> str:
+    """A number cell in plain digits, as a sheet keeps it (15 digits): '1.7E1' and '17.0' are '17'."""
+    digits = format(Decimal(f"{float(text):.15g}"), "f")
+    digits = digits.rstrip("0").rstrip(".") if "." in digits else digits
+    return "0" if digits in ("-0", "") else digits
+
+
+def read_cells(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+    """Every filled cell of every workbook under ``path``, for sheets without a header row.
+
+    Output: file_name, sheet, row_no and col_no (from 1), value (numbers in plain digits) and
+    is_number. Empty text counts as a blank cell.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
+    names = ["file_name", "sheet", "row_no", "col_no", "value", "is_number"]
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for file_path, content in zip(batch["path"], batch["content"]):
+                cells = [[posixpath.basename(file_path), sheet, row, col + 1,
+                          plain_number(value) if isinstance(value, NumberText) else value, isinstance(value, NumberText)]
+                         for sheet, row, found in sheet_rows(content) for col, value in found.items() if value]
+                yield pd.DataFrame(cells, columns=names)
+
+    return files.select("path", "content").mapInPandas(
+        parse, "file_name string, sheet string, row_no int, col_no int, value string, is_number boolean")
+
+
+NUMBER = "decimal(38,15)"  # holds every number of 15 digits up to its size of 23
+
+
+def cell_columns(cells: DataFrame) -> DataFrame:
+    """(col_no, kind, n_filled, lowest, highest) of each column over all of its cells.
+
+    ``kind`` is whole if every filled cell is a whole number, decimal if every one is a number,
+    else text; numbers are compared as numbers only if the column has nothing else.
+    """
+    number = F.when(F.col("is_number"), F.col("value").try_cast(NUMBER))
+    found = cells.groupBy("col_no").agg(
+        F.count(F.lit(1)).alias("n_filled"), F.count(number).alias("_numbers"), F.count(F.when(number == F.floor(number), 1)).alias("_whole"),
+        *[f(F.struct(number.alias("n"), "value"))["value"].alias(f"_{f.__name__}_number") for f in (F.min, F.max)],
+        *[f("value").alias(f"_{f.__name__}_text") for f in (F.min, F.max)])
+    numeric = F.col("_numbers") == F.col("n_filled")
+    kind = F.when(F.col("_whole") == F.col("n_filled"), "whole").when(numeric, "decimal").otherwise("text")
+    return found.select("col_no", kind.alias("kind"), "n_filled", *[
+        F.when(numeric, F.col(f"_{f}_number")).otherwise(F.col(f"_{f}_text")).alias(name) for f, name in (("min", "lowest"), ("max", "highest"))])
+
+
+def typed_rows(cells: DataFrame, kinds: dict[int, str], names: Sequence[str]) -> DataFrame:
+    """One row per sheet row, column n under ``names[n - 1]`` in the type that ``kinds`` found for it."""
+    types = {"whole": "bigint", "decimal": NUMBER, "text": "string"}
+    return cells.groupBy("file_name", "sheet", "row_no").agg(*[
+        F.max(F.when(F.col("col_no") == i, F.col("value"))).cast(types[kinds.get(i, "text")]).alias(name)
+        for i, name in enumerate(names, 1)])
+
+
+def load_untyped(spark: SparkSession, path: str, names: Sequence[str], target: str) -> DataFrame:
+    """Load workbooks without header and types as one typed table at ``target``; report its columns.
+
+    Column types come from all cells of all workbooks. A column of ``names`` without any cell is text.
+    """
+    cells = replace_table(read_cells(spark, path), f"{target}_cells")
+    found = cell_columns(cells).where(F.col("col_no") <= len(names)).checkpoint(eager=True)
+    replace_table(typed_rows(cells, {r["col_no"]: r["kind"] for r in found.collect()}, names), target)
+    every = spark.range(1, len(names) + 1).select(F.col("id").cast("int").alias("col_no"))
+    return every.join(found, "col_no", "left").select("col_no", F.coalesce("kind", F.lit("text")).alias("kind"),
+                                                      F.coalesce("n_filled", F.lit(0)).alias("n_filled"), "lowest", "highest")

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.plans.weather import (PAYLOAD_SCHEMA, READING_COLUMNS, reading_span,
-                                       append_readings, readings, rejects, route)
+from tablewright.plans.weather import (PAYLOAD_SCHEMA, READING_COLUMNS, append_readings, daily_temperatures,
+                                       reading_span, readings, rejects, route, timed_readings)
 from tablewright.session import read_if_exists
+from tablewright.sources.sinks import replace_table
 from tablewright.streaming.runner import drain, file_stream
 
 
@@ -53,3 +54,32 @@ def run_route_stream(spark: SparkSession, source: str, base: str,
 
     drain(payloads, handle, f"{base}/_checkpoint", "stream_route")
     return spark.read.parquet(target).select("city", "utc_time", "temperature_c", "label")
+
+
+def run_daily_stream(spark: SparkSession, source: str, base: str, files_per_batch: int = 1) -> DataFrame:
+    """Keep daily temperatures per city current; payloads may land a day after the reading's day ends.
+
+    Later readings are only counted; the table ``late`` lists them. Whether a reading is late
+    follows from its landing time, not from the micro-batch that brings it, so neither order nor
+    restarts matter. A micro-batch reads and rewrites the days it touches and no others.
+    """
+    payloads = file_stream(spark, source, PAYLOAD_SCHEMA, files_per_batch)
+
+    def replace_days(rows: DataFrame, name: str) -> None:
+        (rows.hint("rebalance", F.col("_day")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_day").parquet(f"{base}/{name}"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = timed_readings(batch)
+        stored = read_if_exists(spark, f"{base}/readings")
+        if stored is not None:
+            new = new.checkpoint(eager=True)
+            new = new.unionByName(stored.join(new.select("_day").distinct(), "_day", "left_semi").select(*new.columns))
+        merged = new.groupBy("city", "polled_at", "_day").agg(F.min("first").alias("first")).checkpoint(eager=True)
+        replace_days(merged, "readings")
+        replace_days(daily_temperatures(merged), "days")
+
+    drain(payloads, handle, f"{base}/_checkpoint", "weather_daily")
+    late = spark.read.parquet(f"{base}/readings").where(F.col("first").isNull())
+    replace_table(late.select("city", "polled_at"), f"{base}/late")
+    return spark.read.parquet(f"{base}/days").drop("_day")

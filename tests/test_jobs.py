@@ -1,10 +1,12 @@
 """Every job with reference SQL equals DuckDB running that SQL over the same tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.plans import (borrowers, catalog, employees, listings, loans, players, runs, shapes,
                                staff, tickets, timetable, weather)
 
+from tablewright.operators.clean import select_kind
 from tests.oracle import assert_same
 
 JOBS = [
@@ -21,7 +23,7 @@ JOBS = [
                 "listing_null_percent", "listing_missing_map", "listing_missing_flags",
                 "listing_describe", "life_sq_histogram", "life_sq_box_stats",
                 "listing_top_key_groups", "listing_dedup_ignoring_id", "listing_median_fill",
-                "listing_key_counts", "listing_area_prices"]),
+                "listing_key_counts", "listing_area_prices", "listing_price_totals", "listing_text_describe"]),
     (loans, ["loan_progress", "scenario_comparison", "loan_statements", "loan_pay_dates",
              "running_totals_global", "prepayment_savings"]),
     (runs, ["best_score_gate"]),
@@ -29,7 +31,7 @@ JOBS = [
     (staff, ["normalize_2nf", "normalize_3nf"]),
     (shapes, ["table_shapes"]),
     (weather, ["payload_fields", "weather_rejects", "weather_log", "weather_two_providers",
-               "weather_messages", "weather_local_days"]),
+               "weather_messages", "weather_local_days", "weather_feed_match", "weather_unusual_readings"]),
     (employees, ["batch_key_violations", "incremental_load", "load_audit", "register_key_check",
                  "employee_load_notices"]),
 ]
@@ -46,7 +48,8 @@ ODD = ["ticket_timeline", "ticket_history", "mean_time_per_state", "clean_borrow
        "clean_players", "clean_listings", "loan_progress", "incremental_load", "weather_log",
        "split_master_detail", "listing_top_key_groups", "scenario_comparison", "ticket_backlog_daily",
        "ticket_status_moves", "prepayment_savings", "borrower_debt_rates", "listing_area_prices",
-       "weather_local_days", "employee_load_notices", "loan_statements", "normalize_2nf"]
+       "weather_local_days", "weather_feed_match", "weather_unusual_readings", "listing_price_totals",
+       "listing_text_describe", "employee_load_notices", "loan_statements", "normalize_2nf"]
 
 
 @pytest.mark.parametrize("module,name", [c for c in CASES if c[1] in ODD], ids=[n for _, n in CASES if n in ODD])
@@ -76,9 +79,18 @@ def test_incremental_load_rerun_adds_nothing(spark, small_dir):
     assert first == second
 
 
-def test_weather_log_rerun_adds_nothing(spark, small_dir):
-    first = weather.weather_log(spark, small_dir).count()
-    assert weather.weather_log(spark, small_dir).count() == first
+def test_weather_log_rerun_adds_nothing(spark, small_dir, scratch):
+    first = weather.weather_log(spark, small_dir, scratch + "/log").count()
+    assert weather.weather_log(spark, small_dir, scratch + "/log").count() == first
+
+
+def test_weather_follows_a_replaced_table(spark, small_dir, scratch):
+    rows = weather.read_payloads(spark, small_dir)
+    for part in (F.col("payload_id") % 2 == 0, F.col("payload_id") % 2 == 1):
+        rows.where(part).write.mode("overwrite").parquet(scratch + "/weather_payloads.parquet")
+        here = weather.read_payloads(spark, scratch)
+        assert weather.weather_log(spark, scratch).count() == weather.readings(here).count()
+        assert weather.weather_two_providers(spark, scratch).count() == weather.two_providers(here).count()
 
 
 def test_approx_distinct_within_tolerance(spark, mid_dir):
@@ -93,7 +105,7 @@ def test_approx_describe_within_rank_error(spark, mid_dir):
     from tablewright.operators.clean import nan_to_null
     from tablewright.operators.quantiles import exact_quantiles
     raw = listings.listings(spark, mid_dir)
-    cols = listings.numeric_columns(raw)
+    cols = select_kind(raw).drop("id").columns
     exact = {r.col_name: r for r in listings.listing_describe(spark, mid_dir).collect()}
     approx = {r.col_name: r for r in listings.listing_describe_approx(spark, mid_dir).collect()}
     assert set(exact) == set(approx) == set(cols)

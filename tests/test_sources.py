@@ -5,9 +5,12 @@ import zipfile
 
 from pyspark.sql import functions as F
 
+from tablewright.operators.reshape import compare_rows
+from tablewright.plans import database
 from tablewright.sources.files import read_csv, write_csv
 from tablewright.sources.jdbc import read_jdbc, write_jdbc
-from tablewright.sources.workbooks import read_workbooks
+from tablewright.sources.sinks import reload_table
+from tablewright.sources.workbooks import plain_number, read_workbooks
 
 # Made-up rows for the test: quotes, separators, line breaks, empty text vs NULL, Cyrillic.
 ODD_ROWS = [("1", 'he said "hi"; ok', "строка"), ("2", "", None), (None, "line\nbreak", "a;b"),
@@ -128,3 +131,33 @@ def test_truncate_reload_keeps_definition(spark, scratch, small_dir):
     expected = borrowers.clean(spark.read.parquet(os.path.join(small_dir, "borrowers.parquet")))
     assert sorted(map(tuple, again.select(*expected.columns).collect()), key=str) == \
         sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_results_keep_table_definitions(spark, odd_dir, scratch):
+    url = f"jdbc:derby:{scratch}/results;create=true"
+    props = {"pushDownPredicate": "false"}
+    # Made-up earlier row of a table declared with a wider column than its default.
+    earlier = spark.createDataFrame([("made up", 1)], "home_city string, city_code int")
+    write_jdbc(earlier, url, "city", column_types="city_code BIGINT", properties=props)
+    wanted = sorted(map(tuple, database.table_report(database.results(spark, odd_dir)).collect()))
+    for _ in range(2):
+        assert sorted(map(tuple, database.load_results(spark, odd_dir, url).collect())) == wanted
+    assert dict(read_jdbc(spark, url, "city", properties=props).dtypes)["city_code"] == "bigint"
+
+
+def test_declared_table_keeps_its_definition(spark, scratch):
+    rows = spark.createDataFrame([(1, "a")], "id int, name string")
+    reload_table(rows, scratch + "/t", "id INT COMMENT 'key', name STRING")
+    table = reload_table(rows.select("name", (F.col("id") + 1).alias("id")), scratch + "/t", "other INT")
+    assert table.schema["id"].metadata == {"comment": "key"} and [tuple(r) for r in table.collect()] == [(2, "a")]
+
+
+def test_compared_loads_count_copies(spark):
+    before = spark.createDataFrame([("a", None), ("a", None), ("b", "")], "x string, y string")
+    after = spark.createDataFrame([("a", None), ("b", None), ("b", "")], "x string, y string")
+    assert {tuple(r) for r in compare_rows(before, after).collect()} == {("a", None, 1, 1, 0), ("b", "", 1, 0, 0), ("b", None, 0, 0, 1)}
+
+
+def test_numbers_of_cells():
+    assert [plain_number(t) for t in ("1.7E1", "17.0", "-0", "4.50", "0.1", "123456789012345", "1E-3")] == [
+        "17", "17", "0", "4.5", "0.1", "123456789012345", "0.001"]

@@ -23,15 +23,24 @@ from tablewright.llm.schemas import extended
 from tablewright.session import read_table
 
 WINDOW = 3
-_TOKENS = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-                     r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
+# What stands in a tag: values may hold any sign in quotes; a quote without a partner is an ordinary
+# sign. Nothing is tried twice, so the time to read a page grows with its length only.
+_INSIDE = r"(?:[^>\"'=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>]*+)|[\"'])*+"
+_TOKENS = re.compile(r"<!--.*?(?:-->|\Z)"
+                     rf"|<(script|style|noscript|template|svg|iframe|textarea|title)\b{_INSIDE}>.*?(?:</\1\s*>|\Z)"
+                     rf"|<(/?)([a-zA-Z][a-zA-Z0-9-]*+)({_INSIDE})>|<[!?/][^>]*>", re.S | re.I)
+_ATTRIBUTE = re.compile(r"([^\s=/>\"']++)(?:\s*+=\s*+(\"[^\"]*+\"|'[^']*+'|[^\s>]*+))?+")
+_UNFINISHED = re.compile(r"<[a-zA-Z/!?].*", re.S)  # a tag that the page breaks off in
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
                     "small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
-_FURNITURE = frozenset("nav header footer aside form head button select dialog menu".split())
+_FURNITURE = frozenset("nav header footer aside head button select dialog menu".split())
 _NEVER_BY_NAME = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
-_NAMED = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+# A form with one of these is wrapped around a whole page.
+_PAGE_PARTS = frozenset("h1 nav header footer".split())
+# Blocks of an article whose text counts even if it is all link.
+_TEXT_BLOCKS = frozenset("p h1 h2".split())
 _TITLE_NAMES = frozenset("header masthead banner".split())
 _LIST_NAMES = frozenset("comment comments respond replies disqus related recommended".split())
 _FURNITURE_NAMES = _TITLE_NAMES | _LIST_NAMES | frozenset(
@@ -42,7 +51,6 @@ _BESIDE_NAMES = frozenset("site bar box slot links list buttons form posts".spli
 _PAGE = frozenset(["", "html", "body"])
 # Elements that are a part of an article and never hold all of it.
 _PARTS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption section".split())
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
 
 class Element:
@@ -58,7 +66,8 @@ class Element:
         self.furniture = furniture or around is not None and around.furniture
         self.in_article = name in ("article", "main") or around is not None and around.in_article
         self.holds_article = False
-        # The innermost element here that only its name makes furniture: it is none if it holds an article.
+        self.holds_title = False
+        # The innermost form or element that only its name makes furniture: it is none if it holds an article.
         self.named: Element | None = self if named else around and around.named
 
     @property
@@ -81,14 +90,27 @@ class Line(NamedTuple):
 BLANK = Line("", 0, False, Element(""))
 
 
-def furniture_names(attributes: str) -> set[str]:
+def attributes(inside: str) -> dict[str, str]:
+    """Names and values of what stands in a tag; of a repeated name the first counts."""
+    found: dict[str, str] = {}
+    for name, value in _ATTRIBUTE.findall(inside):
+        found.setdefault(name.lower(), value.strip(value[0]) if value[:1] in ("'", '"') else value)
+    return found
+
+
+def is_hidden(given: dict[str, str]) -> bool:
+    style = "".join(given.get("style", "").lower().split())
+    return "hidden" in given or "display:none" in style or given.get("aria-hidden", "").lower() == "true"
+
+
+def furniture_names(given: dict[str, str]) -> set[str]:
     """The names of furniture among the class, id and role of an element.
 
     A name counts as a whole: site-footer is a footer, but with-sidebar is no sidebar.
     """
     found: set[str] = set()
-    for value in _NAMED.findall(attributes):
-        for name in value.strip("\"'").lower().split():
+    for value in (given.get("class", ""), given.get("id", ""), given.get("role", "")):
+        for name in value.lower().split():
             parts = {part for part in re.split("[-_]+", name) if not part.isdigit()}
             if parts <= _FURNITURE_NAMES | _BESIDE_NAMES:
                 found |= parts & _FURNITURE_NAMES
@@ -119,13 +141,15 @@ def lines_of(page: str) -> list[Line]:
         text = " ".join(html.unescape("".join(parts)).split())
         element = open_tags[-1]
         if text and not element.furniture:
-            lines.append(Line(text, len(text) if plain or element.in_article else 0, element.in_article, element))
+            counts = plain or element.in_article or element.name in _TEXT_BLOCKS
+            lines.append(Line(text, len(text) if counts else 0, element.in_article, element))
             begun = begun or element.in_article and not element.dropped
         parts.clear()
         plain = 0
 
     at = 0
-    for token in _TOKENS.finditer(page):
+    last = page.rfind(">") + 1
+    for token in _TOKENS.finditer(page, 0, last):
         add(page[at:token.start()])
         at = token.end()
         name = (token[3] or "").lower()
@@ -150,19 +174,30 @@ def lines_of(page: str) -> list[Line]:
             continue
         around = open_tags[-1]
         title = around.in_article and name == "header"
-        names = set() if title or name in _NEVER_BY_NAME else furniture_names(token[4])
+        given = attributes(token[4])
+        names = set() if title or name in _NEVER_BY_NAME else furniture_names(given)
         if around.in_article:
             names -= _TITLE_NAMES
-        own = name in _FURNITURE and not title or bool(_HIDDEN.search(token[4])) or begun and bool(names & _LIST_NAMES)
-        open_tags.append(Element(name, around, own, bool(names)))
+        own = name in _FURNITURE and not title or is_hidden(given) or begun and bool(names & _LIST_NAMES)
+        open_tags.append(Element(name, around, own, bool(names) or name == "form"))
         if name in ("article", "main"):
             holder = around.named
             while holder and not holder.holds_article:
                 holder.holds_article = True
                 holder = holder.around and holder.around.named
-    add(page[at:])
+        elif name in _PAGE_PARTS:
+            holder = around.named
+            while holder and not (holder.holds_title if name == "h1" else holder.holds_article):
+                holder.holds_article = holder.holds_article or holder.name == "form"
+                holder.holds_title = holder.holds_title or name == "h1"
+                holder = holder.around and holder.around.named
+    add(_UNFINISHED.sub("", page[at:]))
     finish()
-    return [line for line in lines if not line.element.dropped]
+    kept = [line for line in lines if not line.element.dropped]
+    if not any(line.length for line in kept):
+        # Names can mislead: where they leave nothing, what stands with a main heading is the article.
+        kept = [line for line in lines if not line.element.dropped or line.element.named and line.element.named.holds_title]
+    return kept
 
 
 def inside_article(lines: list[Line], region: slice) -> set[Element]:

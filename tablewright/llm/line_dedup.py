@@ -22,9 +22,10 @@ BROADCAST_LINES = 1_000_000
 
 
 def line_key(line: Column) -> Column:
-    """Hash of a line without the white space around it, the \\r of Windows texts included; NULL for a
-    blank line. Tabs count as spaces."""
-    body = F.trim(F.replace(F.replace(line, F.lit("\r"), F.lit(" ")), F.lit("\t"), F.lit(" ")))
+    """Hash of a line without the white space around it, the \\r of Windows texts included; NULL for a blank line."""
+    body = F.trim(line)
+    others = F.endswith(body, F.lit("\r")) | F.endswith(body, F.lit("\t")) | F.startswith(body, F.lit("\t"))
+    body = F.when(others, F.regexp_replace(body, r"^\s+|\s+$", "")).otherwise(body)
     return F.when(body != "", F.xxhash64(body))
 
 

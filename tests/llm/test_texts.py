@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -223,3 +224,34 @@ def test_sources_without_text_are_not_multiplied(spark):
     mixed = [r.source for r in mixing.mix_sources(docs).collect()]
     assert mixed.count("c") <= 12
     assert {r.source for r in mixing.mix_sources(docs, {"a": 1.0}).collect()} <= {"a"}
+
+
+BODY = "<h1>Title here</h1><p>First paragraph of the made-up article, long enough.</p><p>Second paragraph of it.</p>"
+BODY_TEXT = "Title here\n\nFirst paragraph of the made-up article, long enough.\n\nSecond paragraph of it."
+
+
+@pytest.mark.parametrize("page,text", [
+    (f"<body><form action=x><nav>Menu</nav><article>{BODY}</article></form></body>", BODY_TEXT),
+    (f"<body><form action=x><nav>Menu</nav><div>{BODY}</div><input></form></body>", BODY_TEXT),
+    (f'<article data-title="The hidden cost">{BODY}</article>', BODY_TEXT),
+    (f'<div title="A hidden gem" class="relative hidden md:block">{BODY}</div>', BODY_TEXT),
+    (f"<div>{BODY}</div><div hidden>secret</div><div style='display: none'>secret</div>", BODY_TEXT),
+    ("<div>" + BODY.replace("Title here", "<a href=x>Title here</a>") + "</div>", BODY_TEXT),
+    (f"<div>{BODY}<p><a href=x>All link.</a></p></div>", BODY_TEXT + "\n\nAll link."),
+    (f"<div><p><a title=it's href=x>A link</a> and text.</p>{BODY}</div>", "A link and text.\n\n" + BODY_TEXT),
+    (f'<div><img alt="5" screen">{BODY}</div>', BODY_TEXT),
+    (f'<div class="social">{BODY}</div>', BODY_TEXT),
+    (f'<div class="widget"><div>{BODY}</div></div>', BODY_TEXT),
+    (f"<div>{BODY}</div><form><h3>Newsletter</h3><p>Subscribe to our letters.</p><input></form>", BODY_TEXT),
+    ('<div class="cookie">We use cookies.</div>', ""),
+    (f"<div>{BODY}</div><a href='broken", BODY_TEXT),
+])
+def test_articles_on_common_pages(page, text):
+    assert html_text.main_text(page) == text
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a x=\"", "<a x='>", "<", "<!-", "<div>", "<p a=b", "</"])
+def test_broken_pages_take_linear_time(piece):
+    began = time.process_time()
+    html_text.main_text(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - began < 5

@@ -9,6 +9,7 @@ source has terms of each count, so absent terms are never listed.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.session import checkpoint_root, read_table
+from tablewright.session import checkpoint_root, read_table, shared_path
 
 BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"  # all ASCII signs but letters
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -50,13 +51,19 @@ def term_counts(docs: DataFrame, min_docs: int = 10) -> tuple[DataFrame, DataFra
     """
     spark = docs.sparkSession
     names = [F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")]
-    found = F.array_remove(F.split(F.translate("text", UPPER, LOWER), BETWEEN_TERMS), "")
+    # Texts of ASCII signs only, most English ones, can take the much quicker way to small letters.
+    small = F.when(F.octet_length("text") == F.length("text"), F.lower("text")).otherwise(F.translate("text", UPPER, LOWER))
+    found = F.array_remove(F.split(small, BETWEEN_TERMS), "")
     marked = F.transform(found, lambda term: F.concat("lang", F.lit(BORDER), term))
     # Every document has the border itself as a term, so that a vocabulary is never empty.
     texts = docs.select(*names).select("lang", "source", F.array_append(marked, F.lit(BORDER)).alias("terms"))
+    path = shared_path(spark, "terms", uuid.uuid4().hex)
     if len(docs.limit(min_docs).select(F.lit(1)).collect()) < min_docs:
         return (spark.createDataFrame([], "term_no int, lang string, term string"),
                 spark.createDataFrame([], "lang string, source string, term_no int, count long"))
+    # Both passes over the texts, for the vocabulary and for the vectors, read the terms from this table.
+    texts.write.parquet(path)
+    texts = spark.read.parquet(path)
     model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_docs, vocabSize=LARGEST_VOCABULARY).fit(texts)
     terms = pa.array(model.vocabulary, pa.string())
     vocabulary = spark.createDataFrame(pa.table({"term_no": pa.array(range(len(terms)), pa.int32()), "marked": terms})).where(

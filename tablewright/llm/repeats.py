@@ -30,8 +30,8 @@ from tablewright.session import read_table
 LENGTH = 50
 GRAM = 16
 _REACH = LENGTH - GRAM + 1
-_PLACE_BITS = np.uint64(28)  # of a byte in its slice; texts may have up to 256 MiB
-_PLACE = np.uint64(2 ** 28 - 1)
+_PLACE = np.uint64(2 ** 31 - 1)  # of a byte in its slice: no text is longer
+SLICE_BYTES = 1 << 20
 _NEVER = np.uint64(2 ** 64 - 1)
 SHALLOW = (0, 8)  # offsets of the 8-byte keys of the first sorting phase
 DEEP = (16, 24, 32, 40, LENGTH - 8)
@@ -104,7 +104,7 @@ def _emit_grams(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts, targets = [], []
-            for rows, data, offsets in text_slices(batch):
+            for rows, data, offsets in text_slices(batch, size=SLICE_BYTES):
                 place, gram, _, _ = anchors(data, offsets)
                 text = np.searchsorted(offsets, place, "right") - 1
                 targets.append((gram % np.uint64(buckets)).astype(np.int32))
@@ -160,7 +160,7 @@ def _emit_contexts(buckets: int):
         found = []
         texts = texts.append_column("row", pa.array(_row_numbers(texts)))
         for batch in texts.combine_chunks().to_batches() if len(marks) else []:
-            for rows, data, offsets in text_slices(batch):
+            for rows, data, offsets in text_slices(batch, size=SLICE_BYTES):
                 place, gram, first, last = anchors(data, offsets)
                 text = np.searchsorted(offsets, place, "right") - 1
                 doc = rows.column("doc_id").fill_null(0).to_numpy()[text]

@@ -47,7 +47,7 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the hash base, and their inverses modulo 2**64."""
     global _powers, _inverse_powers
     if len(_powers) < n:
-        size = max(n, 2 * SLICE_BYTES)
+        size = max(n, min(2 * n, 1 << 21))
         tables = []
         for base in (_BASE, pow(_BASE, -1, 2 ** 64)):
             table = np.full(size, base, np.uint64)
@@ -57,7 +57,7 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[:n], _inverse_powers[:n]
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut a batch into runs of rows: (rows, their UTF-8 bytes, byte offsets of each text).
 
     A missing text counts as empty.
@@ -68,7 +68,7 @@ def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[p
     data = np.frombuffer(raw, np.uint8) if raw is not None and raw.size else np.zeros(0, np.uint8)
     at = 0
     while at < len(texts):
-        stop = int(np.searchsorted(bounds, bounds[at] + SLICE_BYTES, "right")) - 1
+        stop = int(np.searchsorted(bounds, bounds[at] + size, "right")) - 1
         stop = min(max(stop, at + 1), len(texts))
         yield (batch.slice(at, stop - at), data[bounds[at]:bounds[stop]],
                bounds[at:stop + 1] - bounds[at])

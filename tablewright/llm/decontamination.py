@@ -22,9 +22,11 @@ from tablewright.llm.words import distinct_shingles, mixed, shingle_hashes, text
 from tablewright.session import read_table
 
 HASHES = 64
-# Benchmark items are compared with all documents in blocks of at most this many characters,
-# which is what travels to each task at a time.
-BLOCK_CHARS = 16_000_000
+# Benchmark items are compared with all documents in blocks whose index takes at most this many
+# bytes, which is what travels to each task at a time. An item has a register and an owner for
+# each hash function, and at most one eight-byte shingle for every two characters.
+BLOCK_BYTES = 64_000_000
+ITEM_BYTES = 16 * HASHES
 _SEEDS = mixed(np.arange(501, 501 + HASHES, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -54,7 +56,9 @@ def partitions(ids: list[int], texts: list[str], size: int) -> list[Partition]:
         at += len(counts)
     found = []
     for (width, reach), items in grouped.items():
-        minima = np.array([[(own * seed).min() for _, own in items] for seed in _SEEDS])
+        lengths = np.array([len(own) for _, own in items])
+        together = np.concatenate([own for _, own in items])
+        minima = np.array([np.minimum.reduceat(together * seed, np.cumsum(lengths) - lengths) for seed in _SEEDS])
         order = np.argsort(minima, axis=1)
         found.append(Partition(width, reach, [i for i, _ in items], [own for _, own in items],
                                np.take_along_axis(minima, order, 1), order))
@@ -110,14 +114,15 @@ def _hits(part: Partition, shingles: np.ndarray, ends: np.ndarray, percent: int)
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[tuple[list[int], list[str]]]:
-    ids, texts, chars = [], [], 0
+    ids, texts, taken = [], [], 0
     for row in benchmark.select("item_id", "text").where("text is not null and item_id is not null").distinct().toLocalIterator():
-        if ids and chars + len(row["text"]) > BLOCK_CHARS:
+        needed = ITEM_BYTES + 4 * len(row["text"])
+        if ids and taken + needed > BLOCK_BYTES:
             yield ids, texts
-            ids, texts, chars = [], [], 0
+            ids, texts, taken = [], [], 0
         ids.append(row["item_id"])
         texts.append(row["text"])
-        chars += len(row["text"])
+        taken += needed
     yield ids, texts
 
 

@@ -9,6 +9,8 @@ both k-mers in the same order, so moved passages lower the likeness as edits do.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -17,6 +19,8 @@ from tablewright.session import read_table
 
 WORDS_PER_KMER = 3
 TUPLES = 64
+# Signs of scripts written without spaces: each counts as a word.
+_SIGN = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
 _NO_ID = -2 ** 63  # in place of a NULL doc_id
 _PLACE_BITS = 30  # a string of at most 2 GiB has fewer words
 _HASH_BITS = 26
@@ -29,28 +33,30 @@ def fingerprints(texts: DataFrame, keys: list[str], columns: dict[str, str]) ->
     ``keys`` must name each row; partition the input by some of them to avoid a shuffle. A
     fingerprint is an array of ``TUPLES`` integers. Rows without a word in any of the texts are absent.
     """
-    each = F.explode(F.array(*[F.struct(F.lit(i).alias("part"), F.col(c).alias("text")) for i, c in enumerate(columns)]))
-    words = F.filter(F.split("one.text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    each = F.explode(F.array(*[F.struct(F.lit(i).alias("_part"), F.col(c).alias("text")) for i, c in enumerate(columns)]))
+    text = F.col("_one.text")
+    apart = F.when(text.rlike(_SIGN), F.regexp_replace(text, _SIGN, " $0 ")).otherwise(text)
+    words = F.filter(F.split(apart, r"[\x20\x09-\x0D]+"), lambda w: w != "")
     # A text with fewer words than a k-mer still has one for each word.
-    rows = (texts.select(*keys, each.alias("one")).select(*keys, "one.part", words.alias("words"))
-            .select(*keys, "part", F.transform("words", lambda w, place: F.xxhash64(
-                w, *[F.get("words", place + i) for i in range(1, WORDS_PER_KMER)])).alias("kmers"))
+    rows = (texts.select(*keys, each.alias("_one")).select(*keys, "_one._part", words.alias("_words"))
+            .select(*keys, "_part", F.transform("_words", lambda w, place: F.xxhash64(
+                w, *[F.get("_words", place + i) for i in range(1, WORDS_PER_KMER)])).alias("_kmers"))
             # The outer form, as Spark would otherwise repeat the whole expression in a filter.
-            .select(*keys, "part", F.posexplode_outer("kmers").alias("place", "kmer")).where("kmer is not null"))
-    repeat = F.row_number().over(Window.partitionBy(*keys, "part", "kmer").orderBy("place"))
-    numbered = rows.withColumn("hash", F.xxhash64("kmer", repeat))
-    slot = F.pmod("hash", F.lit(2 * TUPLES))
+            .select(*keys, "_part", F.posexplode_outer("_kmers").alias("_place", "_kmer")).where("_kmer is not null"))
+    repeat = F.row_number().over(Window.partitionBy(*keys, "_part", "_kmer").orderBy("_place"))
+    numbered = rows.withColumn("_hash", F.xxhash64("_kmer", repeat))
+    slot = F.pmod("_hash", F.lit(2 * TUPLES))
     # Slot, hash and place in one number: the smallest in a slot has the smallest hash.
-    ranked = (F.shiftleft(slot, _SLOT_AT).bitwiseOR(F.shiftleft(F.shiftrightunsigned("hash", 64 - _HASH_BITS), _PLACE_BITS))
-              .bitwiseOR(F.col("place").cast("long")))
-    least = (numbered.select(*keys, "part", slot.alias("slot"), ranked.alias("ranked"))
-             .groupBy(*keys, "part", F.shiftright("slot", 1).cast("int").alias("number"))
-             .agg(F.min(F.when(F.col("slot") % 2 == 0, F.col("ranked"))).alias("a"),
-                  F.min(F.when(F.col("slot") % 2 == 1, F.col("ranked"))).alias("b"), F.max("ranked").alias("last")))
+    ranked = (F.shiftleft(slot, _SLOT_AT).bitwiseOR(F.shiftleft(F.shiftrightunsigned("_hash", 64 - _HASH_BITS), _PLACE_BITS))
+              .bitwiseOR(F.col("_place").cast("long")))
+    least = (numbered.select(*keys, "_part", slot.alias("_slot"), ranked.alias("_ranked"))
+             .groupBy(*keys, "_part", F.shiftright("_slot", 1).cast("int").alias("_number"))
+             .agg(F.min(F.when(F.col("_slot") % 2 == 0, F.col("_ranked"))).alias("_a"),
+                  F.min(F.when(F.col("_slot") % 2 == 1, F.col("_ranked"))).alias("_b"), F.max("_ranked").alias("_last")))
     by_text = least.groupBy(*keys).agg(*[
         c for i in range(len(columns)) for c in (
-            F.sort_array(F.concat(*[F.collect_list(F.when(F.col("part") == i, F.col(x))) for x in "ab"])).alias(f"_slots{i}"),
-            F.max(F.when(F.col("part") == i, F.col("last"))).alias(f"_last{i}"))])
+            F.sort_array(F.concat(*[F.collect_list(F.when(F.col("_part") == i, F.col(x))) for x in ("_a", "_b")])).alias(f"_slots{i}"),
+            F.max(F.when(F.col("_part") == i, F.col("_last"))).alias(f"_last{i}"))])
     # All k-mers of a very short text can share a slot: its largest is then the second.
     filled = by_text.select(*keys, *[
         F.when(F.size(f"_slots{i}") == 1, F.array_distinct(F.array(F.get(f"_slots{i}", F.lit(0)), f"_last{i}")))
@@ -97,6 +103,18 @@ def as_text(fingerprint: Column) -> Column:
     return F.coalesce(F.array_join(digits, ""), F.lit(""))
 
 
+def _cuts_up_to(at: Column, cuts: list[int]) -> Column:
+    """How many of the sorted ``cuts`` are at most ``at``, from comparisons with about twice their square root."""
+    stride = max(1, math.isqrt(len(cuts)))
+
+    def count(some: Column) -> Column:
+        return F.size(F.filter(some, lambda cut: cut <= at))
+
+    every, coarse = F.lit(cuts).cast("array<long>"), F.lit(cuts[stride - 1::stride]).cast("array<long>")
+    whole = count(coarse) * stride
+    return whole + count(F.slice(every, whole + 1, F.lit(stride)))
+
+
 def with_next_row(docs: DataFrame, blocks: int) -> DataFrame:
     """(block, row, guest, doc_id, text, next_text): documents in ascending doc_id with the one that follows.
 
@@ -107,8 +125,7 @@ def with_next_row(docs: DataFrame, blocks: int) -> DataFrame:
     # ``at`` stands for doc_id throughout, so that all uses of the rows share one shuffle.
     ordered = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("doc_id", F.lit(_NO_ID)).alias("at"))
     cuts = ordered.select(F.percentile_approx("at", [i / blocks for i in range(1, blocks)] or [0.5], 100 * blocks)).first()[0]
-    cuts = F.array(*[F.lit(c) for c in sorted(set(cuts or []))]).cast("array<long>")
-    placed = ordered.withColumn("block", F.size(F.filter(cuts, lambda c: c <= F.col("at"))))
+    placed = ordered.withColumn("block", _cuts_up_to(F.col("at"), sorted(set(cuts or []))))
     # One row per block from here: at most ``blocks`` of them.
     heads = placed.groupBy("block").agg(F.min("at").alias("at"))
     order = Window.orderBy("block")

@@ -159,9 +159,11 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     checkpoint_root(docs.sparkSession)
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     sketches = texts.mapInArrow(_sketches(size), _SKETCH_SCHEMA).checkpoint()
+    # Copies of a text are told apart by their ids, so that one of them stands for all.
+    row_key = F.xxhash64("doc_id", "text_key")
     nodes = (sketches.where("node is not null").groupBy("node")
              .agg(F.min("n_shingles").alias("n"), F.min("registers").alias("registers"),
-                  F.min("text_key").alias("text_key")))
+                  F.min(row_key).alias("row_key")))
     band = F.explode(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1))).alias("band")
     keys = nodes.select("node", "registers", band).select(
         "node", F.xxhash64("band", F.expr(f"substring(registers, band * {2 * BAND} + 1, {2 * BAND})")).alias("bucket"))
@@ -169,8 +171,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     shared = keys.join(sizes, "bucket").checkpoint()
 
     known = nodes.join(shared.select("node").distinct(), "node", "left_semi").checkpoint()
-    wanted = known.select("node", "text_key")
-    bodies = (texts.join(wanted, "text_key").groupBy("node").agg(F.min("text").alias("text"))).checkpoint()
+    wanted = known.select("node", "row_key")
+    bodies = (texts.withColumn("row_key", row_key).join(wanted, "row_key").groupBy("node").agg(F.min("text").alias("text"))).checkpoint()
 
     central = shared.groupBy("node").agg(F.sum("members").alias("weight"))
     hubs = (shared.join(central, "node").groupBy("bucket")

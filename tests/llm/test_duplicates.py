@@ -183,3 +183,12 @@ def test_windows_line_ends(spark):
     docs = documents(spark, texts, source=[f"site{i}" for i in range(12)])
     cut = {r.doc_id: r.text for r in line_dedup.drop_widespread_lines(docs).collect()}
     assert cut == {i: f"Own line {i}.\r\n\r" for i in range(12)}
+
+
+def test_many_short_items_are_searched_in_blocks(spark, monkeypatch):
+    docs = documents(spark, [(i, f"one text about k{i} k{i + 1} and more") for i in range(30)])
+    benchmark = spark.createDataFrame([(i, f"k{i} k{i + 1}") for i in range(30)], "item_id long, text string")
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 8 * decontamination.ITEM_BYTES)
+    assert len(list(decontamination._blocks(benchmark))) > 3
+    found = decontamination.find_leaks(docs, benchmark).select("doc_id", "item_id").collect()
+    assert sorted(found) == [(i, i) for i in range(30)]

@@ -1,5 +1,6 @@
 """Language, toxicity, token counts, page text, fingerprints, mixing and the corpus pipeline."""
 
+import bisect
 import hashlib
 import os
 import random
@@ -146,6 +147,27 @@ def test_page_table_keeps_its_other_columns(spark):
     assert [(r.page_id, r.n_chars) for r in rows] == [(None, 0), (1, 50)]
 
 
+def test_fingerprints_of_texts_without_spaces(spark):
+    """Made-up texts of random signs: an edited last quarter leaves 0.36 of the tuples by expectation, another text none."""
+    draw = random.Random(5)
+    rows = []
+    for i in range(30):
+        own, other = ("".join(chr(draw.randrange(0x4E00, 0x6E00)) for _ in range(400)) for _ in range(2))
+        rows.append((i, "x", own, own[:300] + other[:100], other))
+    # The keys bear names that the columns in between could clash with.
+    texts = spark.createDataFrame(rows, "part int, kmer string, text string, edited string, other string")
+    found = fingerprints.fingerprints(texts, ["part", "kmer"], {"text": "a", "edited": "b", "other": "c"})
+    edited, unlike = found.select(F.avg(fingerprints.likeness(F.col("a"), F.col("b"))),
+                                  F.max(fingerprints.likeness(F.col("a"), F.col("c")))).first()
+    assert 0.3 < edited < 0.42 and unlike < 0.05
+
+
+def test_blocks_of_ids(spark):
+    for cuts in ([], [4], [-3, 0, 1, 5, 8, 13, 21, 34, 55, 89, 90]):
+        found = spark.range(-5, 100).select("id", fingerprints._cuts_up_to(F.col("id"), cuts)).collect()
+        assert all(block == bisect.bisect_right(cuts, at) for at, block in found)
+
+
 def test_fingerprints_of_edited_copies(spark, tmp_path):
     draw = random.Random(1)
     texts = [" ".join(f"w{draw.randrange(300)}" for _ in range(n)) for n in (400, 90, 90, 30, 5000)]

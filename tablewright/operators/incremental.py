@@ -69,3 +69,33 @@ def audit(status: DataFrame, inserted: DataFrame, rows_at_start: Column, batch:
                       (rows_at_start + prior).cast("long").alias("rows_before"),
                       (rows_at_start + prior + F.col("rows_added")).cast("long").alias("rows_after"),
                       "rows_added")
+
+
+def accepted_rows(staged: DataFrame, key: str, batch: str, cols: Sequence[str]) -> DataFrame:
+    """Distinct rows of the batches that keep the key rule."""
+    loaded = batch_status(staged, key, batch, cols).where(F.col("status") == "loaded").select(batch)
+    return staged_rows(staged, batch, cols).join(loaded, batch, "left_semi")
+
+
+def next_versions(current: DataFrame, accepted: DataFrame, key: str, batch: str, cols: Sequence[str]) -> DataFrame:
+    """Continue each key's versions: its row in ``current`` and one for every later change.
+
+    ``current`` holds ``cols``, ``version`` and ``from_batch`` (NULL for rows older than any batch). A
+    row of ``accepted`` begins a version where it differs from the one before; NULL equals NULL. Rows
+    up to the batch that began the current version are known already, and later ones that were applied
+    before equal it, so batches that are applied again add nothing. ``to_batch`` is the batch that began the next version.
+    """
+    others = [c for c in cols if c != key]
+    rows = current.select(*cols, "version", "from_batch", F.lit(False).alias("_staged")).unionByName(accepted.select(
+        *cols, F.lit(None).cast("int").alias("version"), F.col(batch).alias("from_batch"), F.lit(True).alias("_staged")))
+    by_key = Window.partitionBy(key)
+    order = by_key.orderBy("_staged", F.asc_nulls_first("from_batch"))
+    since = F.max(F.when(~F.col("_staged"), F.col("from_batch"))).over(by_key)
+    later = rows.withColumn("_since", since).where(
+        ~F.col("_staged") | F.col("_since").isNull() | (F.col("from_batch") > F.col("_since")))
+    values = F.struct(*others)
+    begun = later.withColumn("_same", F.lag(values).over(order).eqNullSafe(values)).where(~F.col("_same"))
+    first = F.coalesce(F.first("version").over(order), F.lit(1))
+    return begun.select(*cols, (first + F.row_number().over(order) - 1).cast("int").alias("version"),
+                        F.col("from_batch").cast("int").alias("from_batch"),
+                        F.lead("from_batch").over(order).cast("int").alias("to_batch"))

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.operators.incremental import (audit, batch_status, key_violations, new_rows,
-                                               staged_rows)
+from tablewright.operators.incremental import (accepted_rows, audit, batch_status, key_violations, new_rows,
+                                               next_versions, staged_rows)
 from tablewright.operators.profile import check_key
 from tablewright.session import checkpoint_root, job_path, read_if_exists, table_path
 from tablewright.sources.files import read_csv
@@ -25,6 +25,7 @@ KEY = "serial_number"
 BATCH = "batch_no"
 COLUMNS = ["serial_number", "company_name", "employee_markme", "description", "leave"]
 REGISTER_COLUMNS = COLUMNS + ["loaded_batch"]
+HISTORY_COLUMNS = ["serial_number", "version", *COLUMNS[1:], "from_batch", "to_batch"]
 
 STAGED_SCHEMA = T.StructType([
     T.StructField("batch_no", T.IntegerType()),
@@ -145,6 +146,36 @@ def refresh_register(spark: SparkSession, table: str, staged: DataFrame) -> Data
     return spark.table(table)
 
 
+def extend_history(spark: SparkSession, start: DataFrame, staged: DataFrame, path: str) -> DataFrame:
+    """Bring the table of record versions at ``path`` up to date with ``staged`` and return it.
+
+    ``start`` gives the first versions when there is no table yet. The table is partitioned by the
+    batch that ended a version, with current versions in a partition of their own. A load reads and
+    rewrites only that one and adds the versions it ends, however long the history is. Batches must come
+    whole and in ascending order; applying them again changes nothing. Ended versions are written
+    first, so a load that was cut short can be repeated.
+    """
+    checkpoint_root(spark)
+    history = read_if_exists(spark, path)
+    if history is None:
+        current = start.select(*COLUMNS, F.lit(1).alias("version"), F.lit(None).cast("int").alias("from_batch"))
+    else:
+        current = history.where("to_batch is null")
+    versions = next_versions(current, accepted_rows(staged, KEY, BATCH, COLUMNS), KEY, BATCH, COLUMNS).checkpoint(eager=True)
+    _write_partitions(versions.where("to_batch is not null"), path, "to_batch")
+    _write_partitions(versions.where("to_batch is null"), path, "to_batch")
+    return spark.read.parquet(path).withColumn("to_batch", F.col("to_batch").cast("int")).select(*HISTORY_COLUMNS)
+
+
+def employee_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every version of each employee's record with the batches that began and ended it.
+
+    With ``out`` the history kept there is continued; without it a new one is started.
+    """
+    return extend_history(spark, read_register_start(spark, folder), read_staged(spark, folder),
+                          out or job_path(spark, folder, f"employee_history/{uuid.uuid4().hex}"))
+
+
 def batch_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Staged (batch, serial_number) pairs that break the key, with their distinct row count."""
     return key_violations(read_staged(spark, folder), KEY, BATCH, COLUMNS)
@@ -218,3 +249,15 @@ SELECT * FROM newest
 UNION ALL
 SELECT serial_number, company_name, employee_markme, description, leave FROM employees
 WHERE serial_number NOT IN (SELECT serial_number FROM newest)"""
+
+EMPLOYEE_HISTORY_SQL = f"""WITH {_STATUS},
+rows AS (
+  SELECT serial_number, (company_name, employee_markme, description, leave) AS v, NULL::INTEGER AS b FROM employees
+  UNION ALL
+  SELECT serial_number, (company_name, employee_markme, description, leave), batch_no FROM d
+  WHERE batch_no IN (SELECT batch_no FROM st WHERE status = 'loaded')),
+marked AS (SELECT *, row_number() OVER w = 1 OR v IS DISTINCT FROM lag(v) OVER w AS begins FROM rows
+           WINDOW w AS (PARTITION BY serial_number ORDER BY b NULLS FIRST))
+SELECT serial_number, CAST(row_number() OVER w AS INTEGER) AS version, v[1] AS company_name, v[2] AS employee_markme,
+       v[3] AS description, v[4] AS leave, b AS from_batch, lead(b) OVER w AS to_batch
+FROM marked WHERE begins WINDOW w AS (PARTITION BY serial_number ORDER BY b NULLS FIRST)"""

@@ -22,6 +22,8 @@ from tablewright.sources.sinks import replace_table
 LISTING_KEY = ["deal_date", "full_sq", "life_sq", "floor", "build_year", "num_room", "price_doc"]
 SPARSE_LIMIT = 35
 MISSING_MARKER = "_MISSING_"
+FOLDS = 5
+PRIOR_DEALS = 100
 
 
 def listings(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,6 +66,39 @@ def listing_price_totals(spark: SparkSession, folder: str) -> DataFrame:
     return medians.select("level.*", F.col("n").alias("deals"), "median_sqm_price")
 
 
+def price_estimates(cleaned: DataFrame) -> DataFrame:
+    """(id, price_doc, estimated_price): what each listing would fetch by the prices of others.
+
+    Listings are dealt into ``FOLDS`` parts, and each part is priced from the other parts, so a
+    listing's own price never counts. A square metre costs the geometric mean of the district's
+    median and the median of all districts, in which the latter weighs as much as ``PRIOR_DEALS``
+    deals. An area beyond the outermost thousandths of all areas counts as that thousandth, and a
+    missing one as the median area. Without any price in the other parts the estimate is 0.
+    """
+    fold = F.pmod(F.xxhash64("id"), F.lit(FOLDS)).cast("int")
+    area = F.when((F.col("full_sq") > 0) & ~F.isnan("full_sq"), F.col("full_sq"))
+    rows = cleaned.select("id", "price_doc", "sub_area", area.alias("area"), fold.alias("fold"))
+    deals = rows.where("price_doc > 0 and area is not null").withColumn(
+        "fold", F.explode(F.expr(f"filter(sequence(0, {FOLDS - 1}), other -> other <> fold)")))
+    # NULL stands for all districts; the cleaned listings name a missing one.
+    levels = F.array(*[F.struct("fold", district.alias("sub_area")) for district in (F.col("sub_area"), F.lit(None).cast("string"))])
+    medians = exact_quantiles(deals.select(F.explode(levels).alias("level"), (F.col("price_doc") / F.col("area")).alias("sqm_price")),
+                              "level", "sqm_price", [0.5], ["sqm_price"]).select("level.*", "n", "sqm_price")
+    overall = medians.where("sub_area is null").select("fold", F.col("sqm_price").alias("usual"))
+    local = medians.where("sub_area is not null")
+    areas = exact_quantiles(rows, None, "area", [0.001, 0.5, 0.999], ["least", "middle", "most"]).drop("n")
+    priced = rows.join(local, ["fold", "sub_area"], "left").join(overall, "fold", "left").join(F.broadcast(areas), F.lit(True), "left")
+    deals_here = F.coalesce("n", F.lit(0))
+    sqm_price = F.exp((deals_here * F.log(F.coalesce("sqm_price", "usual")) + PRIOR_DEALS * F.log("usual")) / (deals_here + PRIOR_DEALS))
+    size = F.when(F.col("area").isNull(), F.col("middle")).otherwise(F.least(F.greatest("area", "least"), "most"))
+    return priced.select("id", "price_doc", F.coalesce(size * sqm_price, F.lit(0.0)).alias("estimated_price"))
+
+
+def listing_price_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """The price to expect for every cleaned listing, to find sales far from the usual price."""
+    return price_estimates(clean(listings(spark, folder)))
+
+
 def listing_sparse_rows(spark: SparkSession, folder: str) -> DataFrame:
     """(id, num_missing) of listings missing at most 35 values."""
     raw = listings(spark, folder)

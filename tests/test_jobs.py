@@ -1,5 +1,7 @@
 """Every job with reference SQL equals DuckDB running that SQL over the same tables."""
 
+import statistics
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ JOBS = [
                 "listing_top_key_groups", "listing_dedup_ignoring_id", "listing_median_fill",
                 "listing_key_counts", "listing_area_prices", "listing_price_totals", "listing_text_describe"]),
     (loans, ["loan_progress", "scenario_comparison", "loan_statements", "loan_pay_dates",
-             "running_totals_global", "prepayment_savings"]),
+             "running_totals_global", "prepayment_savings", "loan_cash_flow"]),
     (runs, ["best_score_gate"]),
     (timetable, ["subject_fill_down", "split_master_detail"]),
     (staff, ["normalize_2nf", "normalize_3nf"]),
@@ -33,7 +35,7 @@ JOBS = [
     (weather, ["payload_fields", "weather_rejects", "weather_log", "weather_two_providers",
                "weather_messages", "weather_local_days", "weather_feed_match", "weather_unusual_readings"]),
     (employees, ["batch_key_violations", "incremental_load", "load_audit", "register_key_check",
-                 "employee_load_notices"]),
+                 "employee_load_notices", "employee_history"]),
 ]
 CASES = [(m, n) for m, names in JOBS for n in names]
 
@@ -49,7 +51,8 @@ ODD = ["ticket_timeline", "ticket_history", "mean_time_per_state", "clean_borrow
        "split_master_detail", "listing_top_key_groups", "scenario_comparison", "ticket_backlog_daily",
        "ticket_status_moves", "prepayment_savings", "borrower_debt_rates", "listing_area_prices",
        "weather_local_days", "weather_feed_match", "weather_unusual_readings", "listing_price_totals",
-       "listing_text_describe", "employee_load_notices", "loan_statements", "normalize_2nf"]
+       "listing_text_describe", "employee_load_notices", "loan_statements", "normalize_2nf",
+       "loan_cash_flow", "employee_history"]
 
 
 @pytest.mark.parametrize("module,name", [c for c in CASES if c[1] in ODD], ids=[n for _, n in CASES if n in ODD])
@@ -151,3 +154,43 @@ def test_command_line_runs_a_job(spark, small_dir, capsys):
     assert {"ticket_lifecycle", "clean_borrowers", "loan_progress", "weather_log"} <= set(jobs())
     assert main(["ticket_lifecycle", small_dir]) == 0
     assert "ticket_lifecycle:" in capsys.readouterr().out
+
+
+def test_history_grows_by_changes_only(spark, small_dir, scratch):
+    """Loads in two steps, repeated and overlapping loads all give the versions of one load."""
+    start, staged = employees.read_register_start(spark, small_dir), employees.read_staged(spark, small_dir)
+    half = staged.select(F.median("batch_no")).first()[0]
+    for part in (staged.where(F.col("batch_no") <= half), staged.where(F.col("batch_no") > half), staged):
+        history = employees.extend_history(spark, start, part, scratch + "/history")
+    assert_same(history, small_dir, employees.EMPLOYEE_HISTORY_SQL)
+    current = history.where("to_batch is null").select(*employees.COLUMNS)
+    assert_same(current, small_dir, employees.EMPLOYEE_REGISTER_REFRESH_SQL)
+
+
+def test_history_of_returning_values(spark, scratch):
+    """Invented records: a return to older values is a version, a repeated value is none, a broken batch counts for nothing."""
+    start = spark.createDataFrame([(1, "a", "m", "d", None)], employees.REGISTER_SCHEMA)
+    rows = [(1, 1, "a"), (2, 1, "b"), (3, 1, "b"), (4, 1, "a"), (4, 1, "a"), (5, 1, "x"), (5, 1, "y"), (6, 2, "n")]
+    staged = spark.createDataFrame([(b, k, name, "m", "d", None, None) for b, k, name in rows], employees.STAGED_SCHEMA)
+    for _ in range(2):
+        history = employees.extend_history(spark, start, staged, scratch + "/history")
+        found = sorted((r.serial_number, r.version, r.company_name, r.from_batch, r.to_batch) for r in history.collect())
+        assert found == [(1, 1, "a", None, 2), (1, 2, "b", 2, 4), (1, 3, "a", 4, None), (2, 1, "n", 6, None)]
+
+
+def test_price_estimates_come_from_other_listings(spark, mid_dir):
+    cleaned = listings.clean(listings.listings(spark, mid_dir)).select("id", "price_doc", "sub_area", "full_sq").checkpoint()
+    found = {r.id: r for r in listings.price_estimates(cleaned).collect()}
+    area = {r.id: r.full_sq for r in cleaned.where("full_sq > 0 and not isnan(full_sq) and price_doc > 0").collect()}
+    assert len(found) == cleaned.count() and all(r.estimated_price > 0 for r in found.values())
+
+    plain = statistics.median(found[i].price_doc / size for i, size in area.items())
+    error = statistics.median(abs(found[i].estimated_price / found[i].price_doc - 1) for i in area)
+    assert error < 1.1 * statistics.median(abs(plain * size / found[i].price_doc - 1) for i, size in area.items())
+
+    one = next(iter(area))
+    changed = cleaned.withColumn("price_doc", F.when(F.col("id") == one, F.lit(1)).otherwise(F.col("price_doc")))
+    again = {r.id: r.estimated_price for r in listings.price_estimates(changed).collect()}
+    assert again[one] == found[one].estimated_price and again != {i: r.estimated_price for i, r in found.items()}
+    assert listings.price_estimates(cleaned.limit(1)).first().estimated_price == 0
+    assert listings.price_estimates(cleaned.limit(0)).count() == 0

@@ -18,12 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.sampling import about
 from tablewright.llm.schemas import extended
 from tablewright.session import read_table
 
 PROFILE_SIZE = 300
-SAMPLE_PER_LANGUAGE = 3000
+HELD_GRAMS = 4_000_000
 UNKNOWN = "und"
 _SPACE = 32
 
@@ -69,32 +68,37 @@ def classify(text: str | None, profiles: Profiles) -> tuple[str, float]:
     return profiles.languages[best], float(1 - away[best] / (PROFILE_SIZE * len(own)))
 
 
+def _gram_sums(found: dict[str, list[tuple[np.ndarray, np.ndarray]]]) -> Iterator[pa.RecordBatch]:
+    for lang, texts in found.items():
+        codes, place = np.unique(np.concatenate([codes for codes, _ in texts]), return_inverse=True)
+        sums = np.bincount(place, np.concatenate([counts for _, counts in texts]), len(codes)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(codes), pa.string()), pa.array(codes), pa.array(sums)], ["lang", "gram", "n"])
+
+
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals: dict[str, dict[int, int]] = defaultdict(lambda: defaultdict(int))
+    """How often each n-gram occurs in each language, in parts: a task holds about ``HELD_GRAMS`` at a time."""
+    found, held = defaultdict(list), 0
     for batch in batches:
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-            total = totals[lang]
-            for code, count in zip(*(x.tolist() for x in gram_counts(text or ""))):
-                total[code] += count
-    for lang, total in totals.items():
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(total), pa.string()), pa.array(list(total), pa.int64()),
-             pa.array(list(total.values()), pa.int64())], ["lang", "gram", "n"])
+            found[lang].append(gram_counts(text))
+            held += len(found[lang][-1][0])
+            if held >= HELD_GRAMS:
+                yield from _gram_sums(found)
+                found, held = defaultdict(list), 0
+    yield from _gram_sums(found)
 
 
-def _labelled_sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    known = labelled.where("lang is not null and text is not null")
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    return known.where(about(per_language, sizes, F.col("lang"), "doc_id", F.length("text"))).select("lang", "text")
+def _labelled(docs: DataFrame) -> DataFrame:
+    return docs.where("lang is not null and text is not null").select("lang", "text")
 
 
-def learn_profiles(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Profiles:
-    """Profiles from rows of (doc_id, text, lang), on a sample of about ``per_language`` texts each.
+def learn_profiles(labelled: DataFrame) -> Profiles:
+    """Profiles from all rows of (text, lang).
 
     Rows without a language are ignored; without any labelled text there are no profiles.
-    What reaches the driver is one count and ``PROFILE_SIZE`` n-grams per language.
+    What reaches the driver is ``PROFILE_SIZE`` n-grams per language.
     """
-    grams = (_labelled_sample(labelled, per_language).mapInArrow(_count_by_language, "lang string, gram long, n long")
+    grams = (_labelled(labelled).mapInArrow(_count_by_language, "lang string, gram long, n long")
              .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")) - 1
     top = grams.withColumn("place", place).where(F.col("place") < PROFILE_SIZE).collect()
@@ -124,13 +128,13 @@ def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
     return docs.mapInArrow(run, extended(docs, "lang_pred string, score double"))
 
 
-def least_scores(labelled: DataFrame, profiles: Profiles, per_language: int = SAMPLE_PER_LANGUAGE) -> dict[str, float]:
+def least_scores(labelled: DataFrame, profiles: Profiles) -> dict[str, float]:
     """Per language the score below which a text is in another one that has no profile.
 
     It is two thirds of what 99 in 100 labelled texts reach (all of them where there are fewer):
     texts in languages without a profile mostly get less than half.
     """
-    found = identify(_labelled_sample(labelled, per_language), profiles).where("lang = lang_pred")
+    found = identify(_labelled(labelled), profiles).where("lang = lang_pred")
     reached = found.groupBy("lang").agg(F.percentile_approx("score", 0.01).alias("score"))
     return {r["lang"]: r["score"] * 2 / 3 for r in reached.collect()}
 

@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import time
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -44,6 +45,23 @@ def test_texts_in_languages_without_a_profile_go(spark, mid_dir):
     assert kept.count() == known.count() + 1
 
 
+def test_profiles_count_every_labelled_text(spark, monkeypatch):
+    # Invented words; frequencies lie so close together that leaving out any texts changes the order.
+    draw = random.Random(5)
+    texts = ["".join(draw.choice("abcdefgh") for _ in range(12)) for _ in range(9000)]
+    counts = Counter(gram for text in texts for size in (1, 2, 3) for gram in (
+        f" {text} "[i:i + size] for i in range(15 - size)) if gram != " ")
+    monkeypatch.setattr(language_id, "HELD_GRAMS", 10_000)
+    profiles = language_id.learn_profiles(documents(spark, texts, lang=["xx"] * len(texts)))
+    place = dict(zip(profiles.grams.tolist(), profiles.ranks[:, 0].tolist()))
+
+    def code(gram):
+        return sum(ord(c) << 21 * i for i, c in enumerate(reversed(gram)))
+
+    best = sorted(counts, key=lambda gram: (-counts[gram], code(gram)))[:language_id.PROFILE_SIZE]
+    assert place == {code(gram): i for i, gram in enumerate(best)}
+
+
 def test_toxicity_of_held_out_documents(spark):
     # Invented texts: nonsense words, and made-up insults that mark the toxic ones.
     draw = random.Random(3)

@@ -82,32 +82,3 @@ def sessions(events: DataFrame, entity: str, time: str, gap: int, chunk_rows: in
     seconds = chunked.groupBy(entity, "_chunk", time).agg(F.count(F.lit(1)).alias("_n"), F.max("_split").alias("_split"))
     runs = with_run_start(seconds, F.col(time) - F.col(f"previous.{time}") > gap, [], entity, time)
     return runs.groupBy(entity, F.col("run_start").alias("started")).agg(F.max(time).alias("ended"), F.sum("_n").alias("events"))
-
-
-def with_overlaps(spans: DataFrame, by: str, owner: str, start: str, end: str) -> DataFrame:
-    """Add ``others`` and ``longest``: how many other owners have a span of the same ``by`` that
-    overlaps a row's span, and for how many seconds the longest of these overlaps lasts.
-
-    Times are epoch seconds; spans that only touch don't overlap. Spans meet in time bins about as
-    long as the average span, so a busy group is spread over its bins. Only spans that share a bin are
-    compared: the work follows the number of overlaps, not the square of the group.
-    """
-    long = spans.where(F.col(end) > F.col(start))
-    average = long.agg(F.avg(F.col(end) - F.col(start))).first()[0]
-    width = F.lit(max(1, int(average or 1)))
-
-    def bin_of(time: Column) -> Column:
-        return F.floor(time / width)
-
-    bins = long.select(by, F.col(owner).alias("_o"), F.col(start).alias("_s"), F.col(end).alias("_e"),
-                       F.explode(F.sequence(bin_of(F.col(start)), bin_of(F.col(end) - 1))).alias("_bin"))
-    other = bins.select(by, "_bin", F.col("_o").alias("_oo"), F.col("_s").alias("_os"), F.col("_e").alias("_oe"))
-    later = F.greatest("_s", "_os")
-    met = (bins.join(other, [by, "_bin"])
-           # A pair shares several bins; it counts in the one where its overlap begins.
-           .where((F.col("_o") != F.col("_oo")) & (later < F.least("_e", "_oe")) & (F.col("_bin") == bin_of(later)))
-           .groupBy(by, "_o", "_s", "_oo").agg(F.max(F.least("_e", "_oe") - later).alias("_l"))
-           .groupBy(by, "_o", "_s").agg(F.count(F.lit(1)).alias("_n"), F.max("_l").alias("_l")))
-    found = met.select(by, F.col("_o").alias(owner), F.col("_s").alias(start), "_n", "_l")
-    return spans.join(found, [by, owner, start], "left").select(
-        *spans.columns, F.coalesce("_n", F.lit(0)).alias("others"), F.coalesce("_l", F.lit(0)).alias("longest"))

@@ -8,9 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablewright.operators.overlaps import with_overlaps
 from tablewright.operators.quantiles import exact_quantiles
 from tablewright.operators.reach import reachable
-from tablewright.operators.temporal import sessions, with_overlaps, with_run_start
+from tablewright.operators.temporal import sessions, with_run_start
 from tablewright.operators.timeline import DEFAULT_CHUNK_ROWS, carry_forward, with_time_chunks
 from tablewright.plans.tickets import TIMELINE_CTE, read_changes, status_pairs, timeline_of
 from tablewright.session import job_path

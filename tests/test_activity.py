@@ -1,8 +1,11 @@
 """Ticket activity jobs against reference SQL, with busy tickets cut into chunks too."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.operators.overlaps import with_overlaps
 from tablewright.operators.reach import reachable
 from tablewright.plans import activity, tickets
 from tests.oracle import assert_same, duckdb_rows
@@ -42,3 +45,27 @@ def test_chains_with_cycles_and_nulls(spark):
     assert found[("a", "a")] == 3 and found[("a", "d")] == 4 and found[(None, "d")] == 1
     assert ("d", "a") not in found and len(found) == 3 * 5 + 1
     assert reachable(links.where(F.lit(False)), "x", "y").count() == 0
+
+
+@pytest.mark.parametrize("chunk_rows", [40, 1_000_000])
+def test_overlaps_of_a_busy_group(spark, chunk_rows):
+    # Made-up stays: tickets come back to a group, some stays are equal and some have no length.
+    draw, rows = random.Random(7), []
+    for group, tickets_in_group in (("busy", 60), ("calm", 3)):
+        for ticket in range(tickets_in_group):
+            times = sorted(draw.sample(range(80), 2 * draw.randint(1, 4)))
+            rows += [(group, ticket, a, b) for a, b in zip(times[::2], times[1::2])] + [(group, ticket, 90, 90)]
+    found = with_overlaps(spark.createDataFrame(rows, "g string, o long, a long, b long"), "g", "o", "a", "b", chunk_rows)
+
+    def expected(g, o, a, b):
+        met = [(p, min(b, d) - max(a, c)) for h, p, c, d in rows if h == g and p != o and min(b, d) > max(a, c)]
+        return len({p for p, _ in met}), max((length for _, length in met), default=0)
+
+    assert sorted(map(tuple, found.collect())) == sorted((*row, *expected(*row)) for row in rows)
+
+
+def test_work_follows_the_stays_and_not_their_overlaps(spark):
+    # 100,000 made-up stays of one group, each of which overlaps almost all others.
+    stays = spark.range(100_000).selectExpr("'g' AS g", "id AS o", "id AS a", "id + 90000 AS b")
+    found = with_overlaps(stays, "g", "o", "a", "b").agg(F.sum("others"), F.min("longest"), F.max("longest")).first()
+    assert tuple(found) == (2 * sum(min(99_999 - i, 89_999) for i in range(100_000)), 89_999, 89_999)

@@ -16,6 +16,7 @@ import re
 import zipfile
 from collections.abc import Iterator, Sequence
 from decimal import Decimal
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -32,6 +33,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+HELD_ROWS = 20_000  # rows of a workbook that a task holds at a time
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 
 
@@ -109,7 +111,11 @@ def sheet_rows(data: bytes, sheets: Sequence[str] | None = None
         for name, part in _sheet_parts(z):
             if sheets is not None and name not in sheets:
                 continue
-            for _, row in ET.iterparse(io.BytesIO(z.read(part))):
+            table = None
+            for event, row in ET.iterparse(z.open(part), ("start", "end")):
+                if event == "start":
+                    table = row if row.tag == f"{MAIN}sheetData" else table
+                    continue
                 if row.tag != f"{MAIN}row":
                     continue
                 cells: dict[int, str] = {}
@@ -136,7 +142,7 @@ def sheet_rows(data: bytes, sheets: Sequence[str] | None = None
                     if value is not None:
                         cells[col] = value
                 yield name, int(row.get("r")), cells
-                row.clear()
+                table.clear()  # a read row would otherwise stay in memory
 
 
 def parse_range(cell_range: str) -> tuple[int, int, int, int]:
@@ -184,6 +190,9 @@ def read_workbooks(spark: SparkSession, path: str, columns: Sequence[str],
                     where = positions.get(sheet, {})
                     out.append([name, sheet, r - header_row] +
                                [cells.get(where[c]) if c in where else None for c in wanted])
+                    if len(out) == HELD_ROWS:
+                        yield pd.DataFrame(out, columns=["file_name", "sheet", "row_pos", *wanted])
+                        out = []
                 if out:
                     yield pd.DataFrame(out, columns=["file_name", "sheet", "row_pos", *wanted])
 
@@ -209,10 +218,11 @@ def read_cells(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFram
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for file_path, content in zip(batch["path"], batch["content"]):
-                cells = [[posixpath.basename(file_path), sheet, row, col + 1,
+                cells = ([posixpath.basename(file_path), sheet, row, col + 1,
                           plain_number(value) if isinstance(value, NumberText) else value, isinstance(value, NumberText)]
-                         for sheet, row, found in sheet_rows(content) for col, value in found.items() if value]
-                yield pd.DataFrame(cells, columns=names)
+                         for sheet, row, found in sheet_rows(content) for col, value in found.items() if value)
+                while part := list(islice(cells, HELD_ROWS)):
+                    yield pd.DataFrame(part, columns=names)
 
     return files.select("path", "content").mapInPandas(
         parse, "file_name string, sheet string, row_no int, col_no int, value string, is_number boolean")

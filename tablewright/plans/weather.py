@@ -78,8 +78,11 @@ def parsed(payloads: DataFrame) -> DataFrame:
     ``reason`` (NULL for a valid payload) and the extracted fields."""
     # Parsed as the only element of a list: on its own, text after the document would pass.
     listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
-    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
-    with_v = payloads.withColumn("_v", F.when(alone, F.try_variant_get(listed, "$[0]", "variant")))
+    # A generated column is computed once for each row; a filter on a plain one would parse the
+    # body again for every field that it looks at.
+    once = payloads.select("*", F.explode(F.array(listed)).alias("_listed"))
+    alone = F.try_variant_get("_listed", "$[1]", "variant").isNull()
+    with_v = once.withColumn("_v", F.when(alone, F.try_variant_get("_listed", "$[0]", "variant"))).drop("_listed")
     return _with_fields(with_v, F.when(F.col("body").isNull(), F.lit("no_body"))
                         .when(F.col("_v").isNull(), F.lit("bad_json")))
 
@@ -107,8 +110,12 @@ def payload_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejects(payloads: DataFrame) -> DataFrame:
-    return (parsed(payloads).where(F.col("reason").isNotNull())
-            .select("payload_id", "provider", "city", "polled_at", "reason"))
+    return rejects_of(parsed(payloads))
+
+
+def rejects_of(fields: DataFrame) -> DataFrame:
+    """The rejects among payloads that ``parsed`` has read."""
+    return fields.where(F.col("reason").isNotNull()).select("payload_id", "provider", "city", "polled_at", "reason")
 
 
 def weather_rejects(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -122,7 +129,12 @@ def weather_rejects(spark: SparkSession, folder: str, out: str | None = None) ->
 def readings(payloads: DataFrame) -> DataFrame:
     """One reading per (city, poll time) from valid feed_a payloads, smallest payload_id
     first; ``polled_city`` keeps the polled city for idempotent appends."""
-    a = valid(payloads.where(F.col("provider") == "feed_a"))
+    return readings_of(parsed(payloads.where(F.col("provider") == "feed_a")))
+
+
+def readings_of(fields: DataFrame) -> DataFrame:
+    """The readings among payloads that ``parsed`` has read."""
+    a = fields.where((F.col("provider") == "feed_a") & F.col("reason").isNull())
     first = (a.groupBy("city", "polled_at")
              .agg(F.min(F.struct("payload_id", "name", "timezone", "_temp_exact")).alias("_r")))
     return first.select(

@@ -1,7 +1,7 @@
 """Plan shape: no whole-table single-partition windows, no Python in the hot paths,
 filters and projections reaching the scan."""
 
-from tablewright.plans import borrowers, listings, loans, tickets, timetable
+from tablewright.plans import borrowers, listings, loans, tickets, timetable, weather
 
 
 def plan_of(df):
@@ -32,3 +32,11 @@ def test_cleaning_jobs_stay_in_the_jvm(spark, small_dir):
                listings.clean(spark.read.parquet(f"{small_dir}/listings.parquet"))):
         plan = plan_of(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_payload_bodies_are_parsed_once(spark):
+    # A made-up payload.
+    body = '{"name": "Town", "timezone": 0, "main": {"temp": 280.5}}'
+    payloads = spark.createDataFrame([(1, "feed_a", "town", None, 200, body, None)], weather.PAYLOAD_SCHEMA)
+    for df in (weather.readings(payloads), weather.rejects(payloads), weather.timed_readings(payloads)):
+        assert plan_of(df).count("parseJson") == 1

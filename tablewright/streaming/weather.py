@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.plans.weather import (PAYLOAD_SCHEMA, READING_COLUMNS, append_readings, daily_temperatures,
-                                       reading_span, readings, rejects, route, timed_readings)
-from tablewright.session import read_if_exists
+                                       parsed, reading_span, readings, readings_of, rejects_of, route,
+                                       timed_readings)
+from tablewright.session import checkpoint_root, read_if_exists
 from tablewright.sources.sinks import replace_table
 from tablewright.streaming.runner import drain, file_stream
 
@@ -22,13 +23,16 @@ def run_readings_stream(spark: SparkSession, source: str, base: str,
                         files_per_batch: int = 1) -> DataFrame:
     """Append readings from every payload file available in ``source``; rejects go to
     ``rejects`` keyed by batch. Returns the reading log."""
+    checkpoint_root(spark)
     payloads = file_stream(spark, source, PAYLOAD_SCHEMA, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        (rejects(batch).withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
+        # Rejects and readings both come from the fields, so the bodies are parsed once.
+        fields = parsed(batch).drop("body", "_v").checkpoint(eager=True)
+        (rejects_of(fields).withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("_batch")
          .parquet(f"{base}/rejects"))
-        append_readings(spark, readings(batch), f"{base}/log")
+        append_readings(spark, readings_of(fields), f"{base}/log")
 
     drain(payloads, handle, f"{base}/_checkpoint", "stream_readings")
     return spark.read.parquet(f"{base}/log").select(*READING_COLUMNS)

@@ -119,6 +119,8 @@ def apply_changes(spark: SparkSession, batch: DataFrame, batch_id: int, base: st
     if current is None:
         merged = recomputed
     else:
+        # Read four times below, so the timeline is worked out once.
+        recomputed = recomputed.checkpoint(eager=True)
         bounds = starts.join(carry.select("objectid", "_tprev"), "objectid", "left").select(
             "objectid", "_tmin", F.coalesce("_tprev", "_tmin").alias("_from"))
         # The previous row now runs until the first recomputed row.
@@ -129,7 +131,7 @@ def apply_changes(spark: SparkSession, batch: DataFrame, batch_id: int, base: st
                  .where(F.col("_t") == F.col("_tprev"))
                  .join(firsts, "objectid")
                  .withColumn("hours", (F.col("_tnext") - F.col("_t")).cast("double") / F.lit(3600.0))
-                 .select(*TIMELINE_COLUMNS, "_t"))
+                 .select(*TIMELINE_COLUMNS, "_t").checkpoint(eager=True))
         changed = recomputed.unionByName(fixed)
         touched_parts = (changed.select(_bucket().alias("_bucket"), _span(F.col("_t")).alias("_span"))
                          .distinct())

@@ -120,3 +120,28 @@ def test_incremental_timeline_without_index(spark, scratch):
         "objectid", "restime", "hours", "status", "group_name", "assigned")
     batch = timeline_of(spark.createDataFrame([(*r, None) for r in rows], CHANGES_SCHEMA))
     assert sorted(streamed.collect()) == sorted(batch.collect())
+
+
+def test_changed_part_of_a_timeline_is_worked_out_once(spark, scratch, monkeypatch):
+    from tablewright.streaming import tickets as stream
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    def counted(*args, **options):
+        timeline = timeline_of(*args, **options)
+        return timeline.mapInArrow(count, timeline.schema)
+
+    monkeypatch.setattr(stream, "timeline_of", counted)
+    # Made-up changes: each ticket gets a status every hour, three in the first arrival and two in the second.
+    rows = [(10 * ticket + hour, ticket, 3600 * hour, "Status", f"s{hour}", None) for hour in range(5) for ticket in range(1, 5)]
+    base = os.path.join(scratch, "job")
+    stream.apply_changes(spark, spark.createDataFrame(rows[:12], CHANGES_SCHEMA), 0, base)
+    first = made.value
+    stream.apply_changes(spark, spark.createDataFrame(rows[12:], CHANGES_SCHEMA), 1, base)
+    assert made.value - first == 8
+    streamed = spark.read.parquet(os.path.join(base, "timeline")).select("objectid", "restime", "hours", "status", "group_name", "assigned")
+    assert sorted(streamed.collect()) == sorted(timeline_of(spark.createDataFrame(rows, CHANGES_SCHEMA)).collect())

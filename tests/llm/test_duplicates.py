@@ -78,6 +78,20 @@ def test_components_of_chain_and_star(spark):
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 120)}
 
 
+def test_few_links_stay_in_few_partitions(spark):
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = connected_components(spark.createDataFrame([(i, i + 1) for i in range(20)], "a long, b long"))
+        assert found.where("node > component").rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        assert dict(found.collect()) == {i: 0 for i in range(21)}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def without_repeats(rows):
     """The definition: cut every 50-byte string that starts in a document with a smaller id."""
     earlier, out = set(), {}

@@ -1,8 +1,9 @@
 """How far the word use of each source lies from the other sources of its language.
 
-Texts become sparse vectors of exact term counts. Terms carry their language, so one vectorizer
-keeps a vocabulary of its own for every language. Group sums of the vectors give each source's
-counts, and every source gets a smoothed probability for every kept term of its language. Two
+Texts become sparse vectors of exact term counts, texts of one source that lie together in a
+common one. Terms carry their language, so one vectorizer keeps a vocabulary of its own for every
+language. Group sums of the vectors give each source's counts, and every source gets a smoothed
+probability for every kept term of its language. Two
 sources are compared on the terms that both have; what the others add follows from how often a
 source has terms of each count, so absent terms are never listed.
 """
@@ -14,32 +15,73 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablewright.llm.words import text_slices
 from tablewright.session import checkpoint_root, read_table, shared_path
 
-BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"  # all ASCII signs but letters
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LARGEST_VOCABULARY = 2 ** 31 - 1
 BORDER = "\x00"  # between language and term; no term has it
 SCALE = 1_000_000_000
-
-
-def _group_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of the sparse vectors of each language and source within a batch."""
+# Texts of about this many bytes are counted together.
+SLICE_BYTES = 1 << 23
+# Terms in a row of the stored table at most, so that readers can take many rows at once.
+ROW_TERMS = 500
+
+_SMALL = np.arange(256, dtype=np.uint8)
+_SMALL[65:91] += 32
+_IN_TERM = np.ones(256, bool)  # all signs but the ASCII ones that are no letters
+_IN_TERM[:128] = [chr(i).isalpha() for i in range(128)]
+
+
+def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All terms of some texts in order, with A-Z as small letters, and the text of each."""
+    inside = _IN_TERM[data]
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    heads = offsets[:-1][offsets[:-1] < offsets[1:]]
+    begins[heads] = inside[heads]
+    first = np.searchsorted(np.flatnonzero(begins), offsets)
+    letters = _SMALL[data[inside]]
+    bounds = np.append(np.flatnonzero(begins[inside]), len(letters)).astype(np.int64)
+    terms = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(letters)])
+    return terms.dictionary_encode(), np.repeat(np.arange(len(offsets) - 1), np.diff(first))
+
+
+def _counted_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Term counts of each language and source within a slice of texts, as lists of different terms.
+
+    The count of a term is the sum of ``weight`` over the rows that list it. Rows of ``docs`` list
+    every term once, with the number of texts that have it; the others, whose weights are powers of
+    two, make up the rest of the counts.
+    """
     for batch in batches:
-        lang, source = (batch.column(c).dictionary_encode() for c in ("lang", "source"))
-        sources = max(len(source.dictionary), 1)
-        group = lang.indices.to_numpy().astype(np.int64) * sources + source.indices.to_numpy()
-        terms = batch.column("terms")
-        keys = np.repeat(group, terms.value_lengths().to_numpy()) << 32 | terms.flatten().to_numpy()
-        found, place = np.unique(keys, return_inverse=True)
-        sums = np.bincount(place, batch.column("counts").flatten().to_numpy(), len(found))
-        yield pa.RecordBatch.from_arrays(
-            [lang.dictionary.take(pa.array((found >> 32) // sources)), source.dictionary.take(pa.array((found >> 32) % sources)),
-             pa.array((found & 2 ** 32 - 1).astype(np.int32)), pa.array(sums.astype(np.int64))], ["lang", "source", "term_no", "count"])
+        for rows, data, offsets in text_slices(batch, size=SLICE_BYTES):
+            terms, text = _terms(data, offsets)
+            lang, source = (rows.column(c).dictionary_encode() for c in ("lang", "source"))
+            sources = len(source.dictionary)
+            group = lang.indices.to_numpy().astype(np.int64) * sources + source.indices.to_numpy()
+            in_text, times = np.unique(text << 32 | terms.indices.to_numpy(), return_counts=True)
+            found, place = np.unique(group[in_text >> 32] << 32 | in_text & 2 ** 32 - 1, return_inverse=True)
+            docs = np.bincount(place, minlength=len(found))
+            more = np.bincount(place, times, len(found)).astype(np.int64) - 1
+            langs = lang.dictionary.take(pa.array((found >> 32) // max(sources, 1))).cast(pa.large_string())
+            marked = pc.binary_join_element_wise(langs, terms.dictionary.take(pa.array(found & 2 ** 32 - 1)),
+                                                 pa.scalar(BORDER, pa.large_string())).cast(pa.string())
+            for bit in range(-1, int(more.max(initial=0)).bit_length()):
+                listed = np.flatnonzero(more >> bit & 1) if bit >= 0 else np.arange(len(found))
+                owner = found[listed] >> 32
+                starts = np.union1d(np.flatnonzero(np.diff(owner, prepend=-1)), np.arange(0, len(listed), ROW_TERMS))
+                bounds = pa.array(np.append(starts, len(listed)).astype(np.int32))
+                owner = owner[starts]
+                yield pa.RecordBatch.from_arrays(
+                    [lang.dictionary.take(pa.array(owner // max(sources, 1))), source.dictionary.take(pa.array(owner % max(sources, 1))),
+                     pa.array(np.full(len(owner), 1 << max(bit, 0), np.int64)), pa.ListArray.from_arrays(bounds, marked.take(pa.array(listed))),
+                     pa.ListArray.from_arrays(bounds, pa.array(docs)) if bit < 0 else pa.nulls(len(owner), pa.list_(pa.int64()))],
+                    ["lang", "source", "weight", "terms", "docs"])
 
 
 def term_counts(docs: DataFrame, min_docs: int = 10) -> tuple[DataFrame, DataFrame]:
@@ -50,30 +92,23 @@ def term_counts(docs: DataFrame, min_docs: int = 10) -> tuple[DataFrame, DataFra
     words of the languages, not with the documents.
     """
     spark = docs.sparkSession
-    names = [F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")]
-    # Texts of ASCII signs only, most English ones, can take the much quicker way to small letters.
-    small = F.when(F.octet_length("text") == F.length("text"), F.lower("text")).otherwise(F.translate("text", UPPER, LOWER))
-    found = F.array_remove(F.split(small, BETWEEN_TERMS), "")
-    marked = F.transform(found, lambda term: F.concat("lang", F.lit(BORDER), term))
-    # Every document has the border itself as a term, so that a vocabulary is never empty.
-    texts = docs.select(*names).select("lang", "source", F.array_append(marked, F.lit(BORDER)).alias("terms"))
     path = shared_path(spark, "terms", uuid.uuid4().hex)
-    if len(docs.limit(min_docs).select(F.lit(1)).collect()) < min_docs:
-        return (spark.createDataFrame([], "term_no int, lang string, term string"),
-                spark.createDataFrame([], "lang string, source string, term_no int, count long"))
-    # Both passes over the texts, for the vocabulary and for the vectors, read the terms from this table.
-    texts.write.parquet(path)
+    # Both passes over the terms, for the vocabulary and for the vectors, read them from this table.
+    (docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
+     .mapInArrow(_counted_terms, "lang string, source string, weight long, terms array<string>, docs array<long>").write.parquet(path))
     texts = spark.read.parquet(path)
-    model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_docs, vocabSize=LARGEST_VOCABULARY).fit(texts)
+    frequent = (texts.where("docs is not null").select(F.inline(F.arrays_zip("terms", "docs"))).groupBy("terms")
+                .agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs).select(F.array("terms").alias("terms")))
+    # The border itself is a term too, so that a vocabulary is never empty.
+    border = spark.range(1).select(F.array(F.lit(BORDER)).alias("terms"))
+    model = CountVectorizer(inputCol="terms", outputCol="vector", vocabSize=LARGEST_VOCABULARY).fit(frequent.union(border))
     terms = pa.array(model.vocabulary, pa.string())
     vocabulary = spark.createDataFrame(pa.table({"term_no": pa.array(range(len(terms)), pa.int32()), "marked": terms})).where(
         F.col("marked") != BORDER).select(
         "term_no", F.substring_index("marked", BORDER, 1).alias("lang"), F.substring_index("marked", BORDER, -1).alias("term"))
-    vector = F.unwrap_udt("vector")
-    vectors = model.transform(texts).select("lang", "source", vector["indices"].alias("terms"), vector["values"].alias("counts"))
-    counts = (vectors.mapInArrow(_group_sums, "lang string, source string, term_no int, count long")
-              .where(F.col("term_no") != model.vocabulary.index(BORDER))
-              .groupBy("lang", "source", "term_no").agg(F.sum("count").alias("count")))
+    # A row lists different terms, so its vector has a 1 for each that is kept.
+    counts = (model.transform(texts).select("lang", "source", "weight", F.explode(F.unwrap_udt("vector")["indices"]).alias("term_no"))
+              .groupBy("lang", "source", "term_no").agg(F.sum("weight").alias("count")))
     return vocabulary, counts
 
 

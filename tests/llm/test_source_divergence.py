@@ -4,9 +4,10 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tablewright.llm.source_divergence import divergence_audit
+from tablewright.llm.source_divergence import _counted_terms, divergence_audit
 from tests.llm.helpers import documents
 
 
@@ -55,3 +56,15 @@ def test_small_and_empty_tables(spark):
     assert [r.value for r in divergence_audit(docs, min_docs=1).where("part = 'pair'").collect()] == [
         r[4] for r in sorted(plain([("a b", "en", "x"), ("a " * 500_000, "en", "y")], 1)) if r[2] == "pair"]
     assert divergence_audit(docs.limit(0)).count() == 0
+
+
+def test_repeated_terms_of_a_source_are_listed_a_few_times():
+    docs = pa.RecordBatch.from_pydict({"lang": ["en"] * 1000, "source": ["a"] * 1000, "text": ["The cat, the"] * 1000})
+    counts, listed, texts = Counter(), Counter(), Counter()
+    for row in (row for batch in _counted_terms(iter([docs])) for row in batch.to_pylist()):
+        counts.update({term: row["weight"] for term in row["terms"]})
+        listed.update(row["terms"])
+        texts.update(dict(zip(row["terms"], row["docs"] or [])))
+    assert counts == {"en\x00the": 2000, "en\x00cat": 1000}
+    assert texts == {"en\x00the": 1000, "en\x00cat": 1000}
+    assert max(listed.values()) <= 12

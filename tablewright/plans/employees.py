load_audit: stop shuffling staged rows by batch

Symptom: load_audit shuffles several times as much as it reads; every staged row is shuffled by batch to learn whether its batch was loaded.
Evidence: over 0.03 GB the measuring tool gives 170 MB written and 170 MB read in shuffles, and 18 exchanges in the plans.
Fix: the status of the batches, one row per batch, is broadcast while it has at most 100,000 rows. Staged rows are then filtered where they are read, and Spark leaves out a deduplication that the smallest row per key does not need. Longer tables are left to the planner.
Effect: at 1 GB of input CPU 342 -> 338 s, shuffle 2.26 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 185 -> 147 MB; at 6 GB of input CPU 855 -> 840 s, shuffle 13.23 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 3.95 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 336 -> 268 MB; with hot keys, at 1 GB of input CPU 303 -> 284 s, shuffle 1.80 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.48 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 117 -> 185 MB.

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from tablewright.operators.incremental import (accepted_rows, audit, batch_status, key_violations, new_rows,
                                                next_versions, staged_rows)
 from tablewright.operators.profile import check_key
+from tablewright.operators.timeline import BROADCAST_ROWS
 from tablewright.session import checkpoint_root, job_path, read_if_exists, table_path
 from tablewright.sources.files import read_csv
 from tablewright.sources.sinks import replace_table
@@ -74,12 +75,14 @@ def merge_batches(spark: SparkSession, start: DataFrame, staged: DataFrame, base
     existing = register.where(F.col("loaded_batch").isNull() | (F.col("loaded_batch") < first))
 
     status = batch_status(staged, KEY, BATCH, COLUMNS).checkpoint(eager=True)
-    inserted = new_rows(existing.select(KEY), staged, status, KEY, BATCH, COLUMNS).checkpoint(eager=True)
+    # With the status broadcast, staged rows are filtered where they are read and not shuffled by batch.
+    decided = F.broadcast(status) if status.count() <= BROADCAST_ROWS else status
+    inserted = new_rows(existing.select(KEY), staged, decided, KEY, BATCH, COLUMNS).checkpoint(eager=True)
     report = audit(status, inserted, existing.select(F.count(F.lit(1))).scalar(), BATCH)
     report = report.checkpoint(eager=True)
 
     rejected = (staged_rows(staged, BATCH, COLUMNS)
-                .join(status.where(F.col("status") == "rejected").select(BATCH), BATCH, "left_semi")
+                .join(decided.where(F.col("status") == "rejected").select(BATCH), BATCH, "left_semi")
                 .withColumn("reason", F.lit("batch breaks the serial_number key")))
     _write_partitions(rejected, rejects_path, BATCH)
     _write_partitions(inserted, register_path, "loaded_batch")

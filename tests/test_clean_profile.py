@@ -9,6 +9,7 @@ from tablewright.operators.clean import (dedup_by, fill_group_mean, fill_median,
 from tablewright.operators.incremental import audit, batch_status, key_violations, new_rows
 from tablewright.operators.profile import (box_stats, describe, histogram, missing_percent,
                                            null_counts_long, top_groups)
+from tablewright.plans.employees import REGISTER_COLUMNS, REGISTER_SCHEMA, STAGED_SCHEMA, merge_batches
 
 
 def test_group_mean_fill(spark):
@@ -102,6 +103,21 @@ def test_dirty_batches(spark):
     assert status == {1: "rejected", 2: "rejected", 3: "loaded"}
 
 
+def test_copies_and_missing_values_in_staged_batches(spark, scratch):
+    # Made-up rows: batch 1 has copies and a missing value, batch 2 a missing key, batch 3 a key of batch 1.
+    start = spark.createDataFrame([(1, "A", "a", "old", 1)], REGISTER_SCHEMA)
+    rows = [(1, 2, "B", None, "x", None, None), (1, 2, "B", None, "x", None, None), (1, 1, "A", "a", "new", 1, None),
+            (2, None, "C", "c", "y", 2, None), (2, None, "C", "c", "y", 2, None), (2, 5, "C", "c", "y", 2, None),
+            (3, 2, "B", "b", "x", 3, None), (3, 6, "D", "d", None, 0, None)]
+    report = merge_batches(spark, start, spark.createDataFrame(rows, STAGED_SCHEMA), scratch)
+    assert sorted(tuple(r) for r in report.collect()) == [(1, "loaded", 1, 2, 1), (2, "rejected", 2, 2, 0), (3, "loaded", 2, 3, 1)]
+    register = spark.read.parquet(f"{scratch}/register").orderBy("serial_number")
+    assert [tuple(r) for r in register.select(*REGISTER_COLUMNS).collect()] == [
+        (1, "A", "a", "old", 1, None), (2, "B", None, "x", None, 1), (6, "D", "d", None, 0, 3)]
+    rejects = spark.read.parquet(f"{scratch}/rejects").orderBy("serial_number")
+    assert [(r.batch_no, r.serial_number) for r in rejects.collect()] == [(2, None), (2, 5)]
+
+
 def test_stack_with_label_and_decompose_law(spark):
     from tablewright.operators.reshape import decompose, stack
     a = spark.createDataFrame([(1, "x")], "id int, v string")

@@ -1,7 +1,7 @@
 """Plan shape: no whole-table single-partition windows, no Python in the hot paths,
 filters and projections reaching the scan."""
 
-from tablewright.plans import borrowers, listings, loans, tickets, timetable, weather
+from tablewright.plans import borrowers, employees, listings, loans, tickets, timetable, weather
 
 
 def plan_of(df):
@@ -40,3 +40,17 @@ def test_payload_bodies_are_parsed_once(spark):
     payloads = spark.createDataFrame([(1, "feed_a", "town", None, 200, body, None)], weather.PAYLOAD_SCHEMA)
     for df in (weather.readings(payloads), weather.rejects(payloads), weather.timed_readings(payloads)):
         assert plan_of(df).count("parseJson") == 1
+
+
+def test_staged_rows_are_not_shuffled_by_batch(spark, scratch, monkeypatch):
+    find, found = employees.new_rows, []
+    monkeypatch.setattr(employees, "new_rows", lambda *args: found.append(find(*args)) or found[-1])
+    start = spark.createDataFrame([(1, "A", "a", "x", 1)], employees.REGISTER_SCHEMA)
+    staged = spark.createDataFrame([(1, 2, "B", "b", "x", 1, None)], employees.STAGED_SCHEMA)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        employees.merge_batches(spark, start, staged, scratch)
+        assert "hashpartitioning(batch_no" not in plan_of(found[0])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

@@ -58,12 +58,12 @@ def _last_rows(timeline: DataFrame) -> DataFrame:
 def apply_changes(spark: SparkSession, batch: DataFrame, batch_id: int, base: str) -> None:
     """Fold one micro-batch of exported changes into the log and the timeline."""
     log_path, timeline_path, index_path = f"{base}/log", f"{base}/timeline", f"{base}/last_rows"
-    fresh = (batch.dropDuplicates(["change_id"])
-             .withColumn("_bucket", _bucket()).withColumn("_span", _span(F.col("restime"))))
-    # At most BUCKETS x spans pairs: a bounded broadcast used to prune every read.
-    pairs = fresh.select("_bucket", "_span").distinct().checkpoint(eager=True)
+    placed = batch.withColumn("_bucket", _bucket()).withColumn("_span", _span(F.col("restime")))
+    fresh = placed.dropDuplicates(["change_id"])
     prior = read_if_exists(spark, log_path)
     if prior is not None:
+        # At most BUCKETS x spans pairs: a bounded broadcast used to prune the read of the log.
+        pairs = placed.select("_bucket", "_span").distinct()
         # Copies of a change share its ticket and time, hence its bucket and span.
         earlier = (prior.where(F.col("_batch") < batch_id)
                    .join(F.broadcast(pairs), ["_bucket", "_span"], "left_semi")
@@ -119,27 +119,22 @@ def apply_changes(spark: SparkSession, batch: DataFrame, batch_id: int, base: st
     if current is None:
         merged = recomputed
     else:
-        # Read four times below, so the timeline is worked out once.
+        # Read three times below, so the timeline is worked out once.
         recomputed = recomputed.checkpoint(eager=True)
-        bounds = starts.join(carry.select("objectid", "_tprev"), "objectid", "left").select(
-            "objectid", "_tmin", F.coalesce("_tprev", "_tmin").alias("_from"))
-        # The previous row now runs until the first recomputed row.
         firsts = recomputed.groupBy("objectid").agg(F.min("_t").alias("_tnext"))
-        prev_parts = carry.select(_bucket().alias("_bucket"), _span(F.col("_tprev")).alias("_span")).distinct()
-        fixed = (current.join(F.broadcast(prev_parts), ["_bucket", "_span"], "left_semi")
-                 .join(carry.select("objectid", "_tprev"), "objectid")
-                 .where(F.col("_t") == F.col("_tprev"))
-                 .join(firsts, "objectid")
-                 .withColumn("hours", (F.col("_tnext") - F.col("_t")).cast("double") / F.lit(3600.0))
-                 .select(*TIMELINE_COLUMNS, "_t").checkpoint(eager=True))
-        changed = recomputed.unionByName(fixed)
-        touched_parts = (changed.select(_bucket().alias("_bucket"), _span(F.col("_t")).alias("_span"))
-                         .distinct())
-        untouched = (current.join(F.broadcast(touched_parts), ["_bucket", "_span"], "left_semi")
-                     .join(bounds, "objectid", "left")
-                     .where(F.col("_from").isNull() | (F.col("_t") < F.col("_from")))
-                     .select(*TIMELINE_COLUMNS, "_t"))
-        merged = untouched.unionByName(changed)
+        bounds = (starts.select("objectid", "_tmin").join(carry.select("objectid", "_tprev"), "objectid", "left")
+                  .join(firsts, "objectid", "left"))
+        parts = [rows.select(_bucket().alias("_bucket"), _span(F.col(t)).alias("_span"))
+                 for rows, t in ((recomputed, "_t"), (carry, "_tprev"))]
+        # Stored rows up to the previous row stay; that one now runs until the first recomputed row.
+        previous = F.col("_t") == F.col("_tprev")
+        hours = (F.col("_tnext") - F.col("_t")).cast("double") / F.lit(3600.0)
+        kept = (current.join(F.broadcast(parts[0].union(parts[1]).distinct()), ["_bucket", "_span"], "left_semi")
+                .join(bounds, "objectid", "left")
+                .where(F.col("_tmin").isNull() | (F.col("_t") < F.coalesce("_tprev", "_tmin")) | previous)
+                .withColumn("hours", F.when(previous, hours).otherwise(F.col("hours")))
+                .select(*TIMELINE_COLUMNS, "_t"))
+        merged = kept.unionByName(recomputed)
     out = (merged.withColumn("_bucket", _bucket()).withColumn("_span", _span(F.col("_t")))
            .checkpoint(eager=True))  # materialized before its own partitions are overwritten
     _write_partitions(out, timeline_path, "_bucket", "_span")

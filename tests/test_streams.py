@@ -145,3 +145,30 @@ def test_changed_part_of_a_timeline_is_worked_out_once(spark, scratch, monkeypat
     assert made.value - first == 8
     streamed = spark.read.parquet(os.path.join(base, "timeline")).select("objectid", "restime", "hours", "status", "group_name", "assigned")
     assert sorted(streamed.collect()) == sorted(timeline_of(spark.createDataFrame(rows, CHANGES_SCHEMA)).collect())
+
+
+def test_stored_timeline_is_read_twice(spark, scratch, monkeypatch):
+    """Once to find the row before the first change, once to keep the stored rows up to it."""
+    from tablewright.streaming import tickets as stream
+    find, read = stream.read_if_exists, spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def counted(spark, path):
+        table = find(spark, path)
+        return table.mapInArrow(count, table.schema) if table is not None and path.endswith("/timeline") else table
+
+    monkeypatch.setattr(stream, "read_if_exists", counted)
+    # Made-up changes: ticket 1 gets a later one, ticket 2 one before all others, ticket 3 none and ticket 4 is new.
+    first = [(1, 1, 3600, "Status", "a", None), (2, 2, 3600, "Status", None, None), (3, 3, 3600, "gname2", "g", None)]
+    later = [(4, 1, 7200, "gname2", "g", None), (5, 2, 0, "Status", "b", None), (6, 4, 0, "Status", "a", None), first[2]]
+    base = os.path.join(scratch, "job")
+    for i, rows in enumerate((first, later)):
+        stream.apply_changes(spark, spark.createDataFrame(rows, CHANGES_SCHEMA), i, base)
+    assert read.value == 2 * len(first)
+    streamed = spark.read.parquet(os.path.join(base, "timeline")).select("objectid", "restime", "hours", "status", "group_name", "assigned")
+    batch = timeline_of(spark.createDataFrame(first + later, CHANGES_SCHEMA))
+    assert sorted(map(str, streamed.collect())) == sorted(map(str, batch.collect()))
